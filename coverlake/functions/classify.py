@@ -40,7 +40,6 @@ EVENT_GROUP_TYPES = {
     DIAGNOSTIC: ("EXAME", "EXAME DE IMAGEM"),
     HOSPITAL: (ADMISSION, SURGERY),
 }
-EVENT_GROUPS = (*EVENT_GROUP_TYPES, ELECTIVE)
 
 # Specialties that an outpatient clinic can handle, which makes an emergency visit avoidable.
 OUTPATIENT_SPECIALTIES = (

@@ -98,12 +98,12 @@ def clean_money(column: str) -> Column:
     Without a comma the dot is the decimal point, so ``R$ 1.234`` is 1.23.
     """
     text = quoted(column)
-    number = rf"if(contains({text}, 'R$'), regexp_replace({text}, r'R\$\s*', ''), {text})"
-    return F.expr(
-        f"""try_cast(
-            if(contains({text}, ','), replace(replace({number}, '.', ''), ',', '.'), {number})
-            AS DECIMAL(18, 2))"""
-    )
+    bare = rf"if(contains({text}, 'R$'), regexp_replace({text}, r'R\$\s*', ''), {text})"
+    number = f"if(contains({text}, ','), replace(replace({bare}, '.', ''), ',', '.'), {bare})"
+    # Even try_cast fails on an exponent in the millions; 9999 gives the same zero or overflow.
+    tamed = rf"regexp_replace({number}, r'(?<=[eE][+-]?)0*[1-9]\d{{4,}}', '9999')"
+    has_exponent = f"contains({text}, 'e') OR contains({text}, 'E')"
+    return F.expr(f"try_cast(if({has_exponent}, {tamed}, {number}) AS DECIMAL(18, 2))")
 
 
 def clean_code(column: str) -> Column:

@@ -29,7 +29,7 @@ from coverlake.plans.portfolio import (
     parquet_extract,
 )
 from coverlake.session import run_together
-from coverlake.sources.csv_files import READ_OPTIONS, extract_schema
+from coverlake.sources.csv_files import extract_layout
 from coverlake.sources.layer import Layer
 from coverlake.sources.storage import join_path, scratch_folder
 
@@ -102,8 +102,8 @@ class Lakehouse:
 
         def register(entity: Entity) -> None:
             folder = join_path(input_root, entity.name)
-            schema = extract_schema(self.spark, folder, entity.columns)
-            self.bronze.register_external(entity.raw_table, folder, "csv", schema, **READ_OPTIONS)
+            schema, options = extract_layout(self.spark, folder, entity.columns)
+            self.bronze.register_external(entity.raw_table, folder, "csv", schema, **options)
 
         with _stage("bronze"):
             run_together(self.spark, register, ENTITIES)

@@ -10,7 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverlake.functions.dates import Period, month_index
-from coverlake.functions.measures import MONEY, MONEY_TOTAL, count_sum, money_ratio, money_sum, named
+from coverlake.functions.measures import (
+    MONEY,
+    MONEY_TOTAL,
+    count_sum,
+    money_ratio,
+    money_sum,
+    named,
+)
 from coverlake.operators.intervals import expand_months, in_month_range, with_month_range
 from coverlake.operators.summaries import stack
 from coverlake.plans.entities import CLAIMS

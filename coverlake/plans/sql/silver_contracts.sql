@@ -1,6 +1,6 @@
 SELECT
     try_cast(regexp_replace(COLUMNS('_id$'), '[^0-9]', '', 'g') AS BIGINT),
-    CASE WHEN regexp_full_match(COLUMNS('^data|^vig'), '\d{4}-\d\d-\d\d|\d\d-\d\d-\d{4}|\d\d/\d\d/\d{4}')
+    CASE WHEN regexp_full_match(COLUMNS('^data|^vig'), '\d{4}-\d\d-\d\d|\d\d(-\d\d-|/\d\d/)\d{4}')
         THEN try_strptime(COLUMNS('^data|^vig'), ['%d-%m-%Y', '%d/%m/%Y', '%Y-%m-%d'])::DATE
     END,
     try_cast(regexp_replace(

@@ -122,7 +122,8 @@ def value_at_risk(spark: SparkSession, source: Source, days: int = 30) -> DataFr
         }
 
     directions = {direction: F.col("direction") == direction for direction in ("past", "next")}
-    return by_scope(expiring_contracts(spark, source, days), "direction", directions, totals).select(
+    contracts = expiring_contracts(spark, source, days)
+    return by_scope(contracts, "direction", directions, totals).select(
         "*",
         *named(
             pct_lost=percent("premium_lost", "premium_at_risk"),

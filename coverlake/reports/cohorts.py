@@ -141,8 +141,9 @@ def cohort_age_mix(
     spark: SparkSession, source: Source, settings: CohortSettings = STANDARD_COHORTS
 ) -> DataFrame:
     """How each cohort is spread over the ten age bands, empty cells included."""
+    members = _members_in_cohorts(spark, source, settings, ["faixa_etaria"])
     cells = by_scope(
-        _members_in_cohorts(spark, source, settings, ["faixa_etaria"]).dropna(subset="faixa_etaria"),
+        members.dropna(subset="faixa_etaria"),
         "faixa_etaria",
         {band: F.col("faixa_etaria") == band for band in AGE_BANDS},
         lambda in_band: {"members": F.count_if(in_band)},

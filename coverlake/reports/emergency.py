@@ -21,7 +21,9 @@ def er_usage_summary(spark: SparkSession, source: Source) -> DataFrame:
         .claims.groupBy(_is_visit().alias("is_visit"), "flag_ps_evitavel")
         .agg(
             *named(
-                rows=F.count("*"), priced=F.count("valor_sinistro"), cost=money_sum("valor_sinistro")
+                rows=F.count("*"),
+                priced=F.count("valor_sinistro"),
+                cost=money_sum("valor_sinistro"),
             )
         )
     )

@@ -154,11 +154,12 @@ def loss_ratio_company_month(spark: SparkSession, source: Source, months: int =
     premiums = expand_months(with_term_months(portfolio.contracts, period))
     claims = portfolio.claims.where(period.contains("data_evento"))
     claims = portfolio.link(claims, CLAIMS, portfolio.members, "beneficiario_id", "inner")
+    month_of_care = month_index("data_evento").alias("month")
     company = Window.partitionBy("empresa_id")
     return (
         stack(
             premiums.select("empresa_id", "month", "valor_mensal"),
-            claims.select("empresa_id", month_index("data_evento").alias("month"), "valor_sinistro"),
+            claims.select("empresa_id", month_of_care, "valor_sinistro"),
         )
         .groupBy("empresa_id", "month")
         .agg(*named(earned_premium=money_sum("valor_mensal"), cost=money_sum("valor_sinistro")))

@@ -168,7 +168,8 @@ def insurer_tests(spark: SparkSession, source: Source) -> DataFrame:
 def _insured_members(spark: SparkSession, source: Source) -> DataFrame:
     attributes = ("operadora_nome", "preco_vida_mes", "idade")
     members = member_usage(open_portfolio(spark, source), *attributes)
-    return materialize(members.dropna(subset="operadora_nome").select("cost", "claims", *attributes))
+    insured = members.dropna(subset="operadora_nome")
+    return materialize(insured.select("cost", "claims", *attributes))
 
 
 def _insurer_means(members: DataFrame) -> DataFrame:

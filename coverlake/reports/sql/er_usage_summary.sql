@@ -1,5 +1,6 @@
 WITH visits AS (
-    SELECT valor_sinistro, unnest(['er', if(flag_ps_evitavel, 'avoidable', 'not_avoidable')]) AS scope
+    SELECT valor_sinistro,
+        unnest(['er', if(flag_ps_evitavel, 'avoidable', 'not_avoidable')]) AS scope
     FROM classified_claims WHERE tipo_evento = 'PRONTO-SOCORRO'
 )
 SELECT scope, count(v.scope) AS visits, coalesce(sum(valor_sinistro), 0)::DECIMAL(28, 2) AS cost,

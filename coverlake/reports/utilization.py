@@ -144,7 +144,9 @@ def _cost_by(spark: SparkSession, source: Source, label: str) -> DataFrame:
         .claims.groupBy(label)
         .agg(
             *named(
-                rows=F.count("*"), claims=F.count("valor_sinistro"), cost=money_sum("valor_sinistro")
+                rows=F.count("*"),
+                claims=F.count("valor_sinistro"),
+                cost=money_sum("valor_sinistro"),
             )
         )
     )

@@ -6,15 +6,29 @@ breaks survive. Only empty text changes: it is read as null.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-_DIALECT = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"'}
+_DIALECT = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "quote": '"',
+    "escape": '"',
+    # Left to guess the line end, the reader would also rewrite line breaks inside values.
+    "lineSep": "\n",
+}
 
-# With ``enforceSchema`` off, a file whose header differs is an error, not a shift of columns.
-READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false"}
+READ_OPTIONS = {
+    **_DIALECT,
+    "multiLine": "true",
+    # By default the NUL character has this role, and is dropped from quoted values.
+    "charToEscapeQuoteEscaping": '"',
+    # A file whose header differs is then an error, not a silent shift of columns.
+    "enforceSchema": "false",
+}
 
 WRITE_OPTIONS = {
     **_DIALECT,
@@ -36,13 +50,23 @@ def write_csv(df: DataFrame, folder: str) -> None:
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read a CSV folder with a declared schema."""
+    """Read a folder that :func:`write_csv` wrote, with a declared schema."""
     return spark.read.options(**READ_OPTIONS).schema(schema).csv(folder)
 
 
-def extract_schema(spark: SparkSession, folder: str, required: Sequence[str]) -> StructType:
-    """The text schema of an extract: ``required`` and any extra columns, in the header's order."""
-    header = spark.read.options(**READ_OPTIONS).csv(folder).columns or required
-    if missing := [column for column in required if column not in header]:
+def extract_layout(
+    spark: SparkSession, folder: str, required: Sequence[str]
+) -> tuple[StructType, dict[str, str]]:
+    """The text schema and the reader options for an extract, going by one header line.
+
+    The ``required`` columns may come in any order and among others, and lines may end in LF or in
+    CRLF, but all files of the folder must agree.
+    """
+    first = spark.read.text(folder, lineSep="\n").first()
+    if first is None:
+        return text_schema(required), READ_OPTIONS
+    columns = next(csv.reader([first.value]))
+    if missing := [column for column in required if column not in columns]:
         raise ValueError(f"The extract in {folder} lacks the columns {', '.join(missing)}.")
-    return text_schema(header)
+    line_end = "\r\n" if first.value.endswith("\r") else "\n"
+    return text_schema(columns), {**READ_OPTIONS, "lineSep": line_end}

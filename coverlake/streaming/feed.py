@@ -21,6 +21,7 @@ class ClaimFeed:
 
     Attributes:
         file_format: ``parquet`` or ``csv``.
+        line_end: how the lines of CSV files end.
         files_per_batch: the most files that one batch takes; by default, all that are waiting.
         poll_every: an interval such as ``5 minutes``. Without one, a query works off the waiting
             files and then stops, which suits a scheduled job.
@@ -29,6 +30,7 @@ class ClaimFeed:
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
+    line_end: str = "\n"
     files_per_batch: int | None = None
     poll_every: str | None = None
 
@@ -45,7 +47,7 @@ class ClaimFeed:
         """
         reader = self.spark.readStream.format(self.file_format).schema(text_schema(CLAIMS.columns))
         if self.file_format == "csv":
-            reader = reader.options(**READ_OPTIONS)
+            reader = reader.options(**READ_OPTIONS).option("lineSep", self.line_end)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return CLAIMS.silver(reader.load(self.folder))

@@ -2,21 +2,42 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from coverlake.definitions import with_definitions
 from coverlake.plans.entities import ENTITIES, Entity
 from coverlake.plans.portfolio import parquet_extract
 
 Rows = Sequence[Sequence[str | None]]
 
 
+def frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A DataFrame of the given rows, built through Arrow so that reading it needs no Python."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def evaluate(spark: SparkSession, expression: Column, values: Iterable, kind="string") -> dict:
+    """What an expression over a column named ``value`` gives for each value."""
+    # The shuffle keeps the optimizer from computing the result without generated code.
+    column = frame(spark, [(value,) for value in values], f"value {kind}").repartition(1)
+    return dict(column.select("value", expression.alias("result")).collect())
+
+
 def write_extracts(folder: Path, rows: Mapping[Entity, Rows]) -> str:
     """Write all seven extracts as Parquet; those without rows are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -25,6 +46,20 @@ def write_extracts(folder: Path, rows: Mapping[Entity, Rows]) -> str:
     return str(folder)
 
 
+def write_csv_extracts(folder: Path, rows: Mapping[Entity, Rows]) -> str:
+    """Write one CSV folder per given entity, as another system would: with CRLF line ends."""
+    for entity, entity_rows in rows.items():
+        write_csv_file(folder / entity.name / "extract.csv", [entity.columns, *entity_rows])
+    return str(folder)
+
+
+def write_csv_file(file: Path, lines: Rows) -> None:
+    """Write a CSV file with Python's own writer."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    with file.open("w", encoding="utf-8", newline="") as stream:
+        csv.writer(stream).writerows(lines)
+
+
 def text_table(entity: Entity, rows: Rows) -> pa.Table:
     """Rows of one extract as an Arrow table of nullable text."""
     schema = pa.schema([(column, pa.string()) for column in entity.columns])
@@ -39,6 +74,20 @@ def run_in_duckdb(sql: str, folder: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def defined_rows(query: str, folder: str) -> pd.DataFrame:
+    """The result of a query over the SQL definitions, with money as doubles."""
+    table = run_in_duckdb(with_definitions(query), folder)
+    money = [field.name for field in table.schema if pa.types.is_decimal(field.type)]
+    return table.to_pandas().astype(dict.fromkeys(money, float))
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
     """Check columns, types and rows against those that DuckDB computes."""
     found, expected = actual.toArrow(), run_in_duckdb(sql, folder)
@@ -56,6 +105,12 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
         assert same, f"{tuple(row)}, expected {tuple(wanted_row)}"
 
 
+def raw_row(entity: Entity, **values: object) -> tuple:
+    """One row of an extract in which every column that is not given is null."""
+    assert set(values) <= set(entity.columns)
+    return tuple(None if values.get(c) is None else str(values[c]) for c in entity.columns)
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
