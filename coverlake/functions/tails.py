@@ -1,105 +1,45 @@
 """Tail probabilities that turn a finished test statistic into a p-value.
 
-Spark SQL has no gamma or beta function, so these two run in Python, on one row per test. The
-expansions are those of Abramowitz and Stegun, Handbook of Mathematical Functions, 6.5.29, 6.5.31
-and 26.5.8.
+Spark SQL has no gamma or beta function, but Spark ships with Apache Commons Math, which has both.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator
-from itertools import count
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coverlake.session import ship_with_tasks
-
-ship_with_tasks(__name__)
+from coverlake.functions.measures import as_column
 
 # Smaller probabilities are reported as 0.
 SMALLEST_P_VALUE = 1e-300
 
-_CONVERGED = 1e-15
-_NEAR_ZERO = 1e-300
-
 
 def chi_square_p_value(statistic: Column | str, dof: Column | str) -> Column:
-    """The upper chi-square tail; null where either argument is null."""
-    return _as_udf(chi_square_tail)(statistic, dof)
+    """The upper chi-square tail: 1 without degrees of freedom, null for a null argument."""
+    statistic, dof = as_column(statistic), as_column(dof)
+    tail = _special("Gamma", "regularizedGammaQ", dof / 2, statistic / 2)
+    return F.when(dof == 0, 1.0).when((dof > 0) & (statistic >= 0), _reported(tail))
 
 
 def correlation_p_value(correlation: Column | str, dof: Column | str) -> Column:
-    """The two-sided Student's t tail of a correlation; null where either argument is null."""
-    return _as_udf(correlation_tail)(correlation, dof)
-
-
-def chi_square_tail(statistic: float, dof: float) -> float:
-    """The probability that a chi-square variable is at least ``statistic``."""
-    if statistic <= 0 or dof <= 0:
-        return 1.0
-    a, x = dof / 2, statistic / 2
-    scale = math.exp(a * math.log(x) - x - math.lgamma(a))
-    if x > a + 1:
-        terms = ((n * (a - n), x + 2 * n + 1 - a) for n in count(1))
-        return scale / _continued_fraction(x + 1 - a, terms)
-    term = series = 1 / a
-    while term > series * _CONVERGED:
-        a += 1
-        term *= x / a
-        series += term
-    return 1 - scale * series
-
-
-def correlation_tail(correlation: float, dof: float) -> float:
-    """The probability of a correlation at least this strong between unrelated variables."""
-    if dof <= 0:
-        return math.nan
-    explained = correlation * correlation
-    if explained == 0 or explained >= 1:
-        return float(explained == 0)
-    a = dof / 2
-    scale = math.exp(
-        _log_gamma_half_step(a) + a * math.log1p(-explained) + math.log(explained / math.pi) / 2
+    """The two-sided Student's t tail of a correlation; null without degrees of freedom."""
+    explained, half_dof = F.pow(correlation, 2), as_column(dof) / 2
+    tail = _special("Beta", "regularizedBeta", 1 - explained, half_dof, F.lit(0.5))
+    # For a faint correlation, 1 - explained loses the digits that matter; its complement does not.
+    body = _special("Beta", "regularizedBeta", explained, F.lit(0.5), half_dof)
+    return F.when(
+        half_dof > 0,
+        F.when(explained >= 1, 0.0)
+        .when(explained * (half_dof + 2) < 1, 1 - body)
+        .when(explained < 1, _reported(tail)),
     )
-    if explained > 1.5 / (a + 2.5):
-        return scale / a / _continued_fraction(1, _beta_terms(a, 0.5, 1 - explained))
-    return 1 - 2 * scale / _continued_fraction(1, _beta_terms(0.5, a, explained))
-
-
-def _log_gamma_half_step(a: float) -> float:
-    """``ln(gamma(a + 1/2) / gamma(a))``, without the cancellation that sets in for large ``a``."""
-    if a < 1e4:
-        return math.lgamma(a + 0.5) - math.lgamma(a)
-    return math.log(a) / 2 - 1 / (8 * a)
-
-
-def _beta_terms(a: float, b: float, x: float) -> Iterator[tuple[float, float]]:
-    for m in count():
-        yield -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1)), 1
-        yield (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2)), 1
-
 
-def _continued_fraction(lead: float, terms: Iterable[tuple[float, float]]) -> float:
-    """``lead + a1 / (b1 + a2 / (b2 + ...))`` for terms ``(a, b)``, by Lentz's method."""
-    value, above, below, settled = lead, lead, 0.0, 0
-    for numerator, denominator in terms:
-        above = denominator + numerator / above or _NEAR_ZERO
-        below = 1 / (denominator + numerator * below or _NEAR_ZERO)
-        value *= above * below
-        settled = 0 if abs(above * below - 1) > _CONVERGED else settled + 1
-        if settled == 2:
-            break
-    return value
 
+def _special(family: str, function: str, *arguments: Column) -> Column:
+    java_class = F.lit(f"org.apache.commons.math3.special.{family}")
+    doubles = (argument.cast("double") for argument in arguments)
+    return F.java_method(java_class, F.lit(function), *doubles).cast("double")
 
-def _as_udf(tail: Callable[[float, float], float]) -> Callable[..., Column]:
-    def p_value(statistics: pd.Series, dofs: pd.Series) -> pd.Series:
-        known = statistics.notna() & dofs.notna()
-        values = pd.Series(math.nan, index=statistics.index)
-        values[known] = [tail(float(s), float(d)) for s, d in zip(statistics[known], dofs[known])]
-        return values.mask(values < SMALLEST_P_VALUE, 0.0)
 
-    return F.pandas_udf(p_value, "double")
+def _reported(probability: Column) -> Column:
+    return F.when(probability < SMALLEST_P_VALUE, 0.0).otherwise(probability)

@@ -28,6 +28,9 @@ _SEED_CANDIDATES = 3
 _SETTLED_SHIFT = 1e-3
 _MAX_PASSES = 300
 
+# Starts leave the histogram all but converged. One that trails the best by more stops there.
+_CONTENDING = 1.005
+
 # Statistics are cut to this many decimals, which removes the effect of the order of additions.
 _DECIMALS = 11
 
@@ -96,11 +99,14 @@ def fit_kmeans(
     settled: list[KMeansModel] = []
     for passes_left in reversed(range(_MAX_PASSES)):
         previous, moving = moving, []
-        for before, model in zip(previous, _lloyd_pass(df, features, previous)):
+        models = _lloyd_pass(df, features, previous)
+        best = min(model.inertia for model in models + settled)
+        for before, model in zip(previous, models):
             after = model.centres
             if len(after) < k:
                 after = np.vstack([after, *_farthest_point(df, features, model)])
-            if passes_left and _has_moved(before, after):
+            can_win = len(after) > len(model.centres) or model.inertia <= best * _CONTENDING
+            if passes_left and can_win and _has_moved(before, after):
                 moving.append(after)
             else:
                 settled.append(model)

@@ -6,21 +6,14 @@ its status. A claim belongs to its member's contract and to the month of care.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.functions.dates import Period, month_index
-from coverlake.functions.measures import (
-    MONEY,
-    MONEY_TOTAL,
-    count_sum,
-    money_ratio,
-    money_sum,
-    named,
-)
+from coverlake.functions.measures import MONEY, MONEY_TOTAL, money_ratio, money_sum, named
 from coverlake.operators.intervals import expand_months, in_month_range, with_month_range
 from coverlake.operators.summaries import stack
-from coverlake.plans.entities import CLAIMS
+from coverlake.plans.entities import CLAIMS, MEMBERS
 from coverlake.plans.portfolio import Portfolio
 
 
@@ -50,7 +43,7 @@ def monthly_claims(portfolio: Portfolio, within: Period | None = None) -> DataFr
     The contract need not exist or be in force in that month.
     """
     is_dated = within.contains("data_evento") if within else F.isnotnull("data_evento")
-    contract_of_member = portfolio.members.select("beneficiario_id", "contrato_id").dropna()
+    contract_of_member = portfolio.registry(MEMBERS, "contrato_id").dropna()
     claims = portfolio.claims.where(is_dated)
     return (
         portfolio.link(claims, CLAIMS, contract_of_member, "beneficiario_id", "inner")
@@ -59,32 +52,21 @@ def monthly_claims(portfolio: Portfolio, within: Period | None = None) -> DataFr
     )
 
 
-def contract_months(portfolio: Portfolio, claims: bool = True) -> DataFrame:
-    """Per ``contrato_id`` and ``month`` of its term: the ``premium`` and the ``lives`` covered.
+def contract_months(portfolio: Portfolio, contracts: DataFrame) -> DataFrame:
+    """One row per contract and ``month`` of its term, with ``lives``, ``claim_cost``, ``events``.
 
     Members are never paired with months. Each adds one life in the month of enrolment and takes it
-    away in the month after cancellation, and a running sum over the contract's months does the
-    rest. A contract with millions of members thus reaches the window as one row per month.
-
-    Args:
-        claims: whether to add the ``claim_cost`` and ``events`` of :func:`monthly_claims`.
+    away in the month after cancellation, so even millions of members come down to one list of net
+    changes per contract. Spark skips the members or the claims if their columns go unused.
     """
-    term_months = expand_months(with_term_months(portfolio.contracts)).select(
-        "contrato_id", "month", *named(premium="valor_mensal", in_term=F.lit(True))
-    )
-    entries = [term_months, _life_changes(portfolio.members)]
-    measures = named(in_term=F.max("in_term"), premium=F.max("premium"), lives=count_sum("change"))
-    if claims:
-        entries.append(monthly_claims(portfolio))
-        measures += named(claim_cost=money_sum("claim_cost"), events=count_sum("events"))
-    so_far = Window.partitionBy("contrato_id").orderBy("month")
+    terms = with_term_months(contracts).join(_life_changes(portfolio), "contrato_id", "left")
+    lives = F.expr("aggregate(changes, 0L, (n, step) -> n + if(step.month <= month, step.net, 0))")
     return (
-        stack(*entries)
-        .groupBy("contrato_id", "month")
-        .agg(*measures)
-        .withColumn("lives", F.sum("lives").over(so_far))
-        .where("in_term")
-        .drop("in_term")
+        expand_months(terms)
+        .withColumn("lives", lives)
+        .drop("changes")
+        .join(monthly_claims(portfolio), ["contrato_id", "month"], "left")
+        .withColumns({name: F.zeroifnull(name) for name in ("lives", "claim_cost", "events")})
     )
 
 
@@ -121,11 +103,16 @@ def company_results(portfolio: Portfolio, period: Period) -> DataFrame:
     )
 
 
-def _life_changes(members: DataFrame) -> DataFrame:
-    joined, left = month_index("data_adesao"), month_index("data_cancelamento") + 1
+def _life_changes(portfolio: Portfolio) -> DataFrame:
+    """Per contract, ``changes``: one entry for each month in which lives come or go."""
+    joined, gone = month_index("data_adesao"), month_index("data_cancelamento") + 1
     return (
-        members.select("contrato_id", *named(joined=joined, gone=left))
+        portfolio.members.select("contrato_id", *named(joined=joined, gone=gone))
         .where("joined IS NOT NULL AND (gone IS NULL OR gone > joined)")
         .selectExpr("contrato_id", "stack(2, joined, 1, gone, -1) AS (month, change)")
         .dropna()
+        .groupBy("contrato_id", "month")
+        .agg(F.sum("change").alias("net"))
+        .groupBy("contrato_id")
+        .agg(F.collect_list(F.struct("month", "net")).alias("changes"))
     )

@@ -17,10 +17,9 @@ from coverlake.operators.joins import lookup
 from coverlake.operators.ranking import with_row_number
 from coverlake.plans.entities import CLAIMS, CONTRACTS, MEMBERS
 from coverlake.plans.exposure import contract_months, premium_per_life
-from coverlake.plans.portfolio import Portfolio, with_event_classes
+from coverlake.plans.portfolio import EVENT_LABELS, Portfolio, with_event_classes
 from coverlake.session import run_together
 
-EVENT_LABELS = ("tipo_evento", "especialidade")
 EVENT_ATTRIBUTES = (*EVENT_LABELS, "grupo_evento", "flag_ps_evitavel")
 MEMBER_ATTRIBUTES = (
     "sexo",
@@ -139,8 +138,7 @@ class GoldModel:
 
     def fact_contract_month(self) -> DataFrame:
         """One row per contract and calendar month that its term touches."""
-        months = contract_months(self.portfolio)
-        return months.join(self._keyed_contracts(), "contrato_id").select(
+        return contract_months(self.portfolio, self._keyed_contracts()).select(
             month_key("month").alias("sk_mes_competencia"),
             "sk_empresa",
             "sk_plano",
@@ -148,7 +146,7 @@ class GoldModel:
             "contrato_id",
             *named(
                 ano_mes=month_label("month"),
-                premio_competencia="premium",
+                premio_competencia="valor_mensal",
                 vidas_ativas="lives",
                 valor_sinistros_mes=F.col("claim_cost").try_cast(MONEY),
                 qtd_eventos_mes="events",
@@ -163,12 +161,12 @@ class GoldModel:
         """
         self._number_together("_members", "_event_kinds", "_companies", "_plans")
         link = self.portfolio.link
-        contracts = self.portfolio.contracts.select("contrato_id", "plano_id")
-        contracts = link(contracts, CONTRACTS, self._plans, "plano_id")
-        members = link(self._members, MEMBERS, contracts, "contrato_id")
+        plans = self.portfolio.contract_plans(self._plans)
+        members = link(self._members, MEMBERS, plans, "contrato_id")
         members = link(members, MEMBERS, self._companies, "empresa_id")
+        claims = self._with_event_key(self.portfolio.claims)
         return (
-            link(self._with_event_key(self.portfolio.claims), CLAIMS, members, "beneficiario_id")
+            with_event_classes(link(claims, CLAIMS, members, "beneficiario_id"))
             .withColumn("sk_data_evento", date_key("data_evento"))
             .select(
                 *CLAIM_FACT_COLUMNS,
@@ -197,7 +195,7 @@ class GoldModel:
 
     @cached_property
     def _event_kinds(self) -> DataFrame:
-        kinds = self.portfolio.scan(CLAIMS).select(*EVENT_LABELS).distinct()
+        kinds = self.portfolio.event_kinds()
         return with_event_classes(with_row_number(kinds, EVENT_LABELS, "sk_evento_saude"))
 
     def _with_key(self, registry: DataFrame, natural_id: str, key: str) -> DataFrame:

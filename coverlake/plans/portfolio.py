@@ -31,6 +31,8 @@ from coverlake.sources.storage import join_path, materialize
 DEFAULT_AS_OF = date(2025, 6, 30)
 DEFAULT_CALENDAR = Period(date(2021, 1, 1), date(2027, 12, 31))
 
+EVENT_LABELS = ("tipo_evento", "especialidade")
+
 
 class Portfolio(ABC):
     """What every report reads. All its tables are lazy plans.
@@ -57,9 +59,13 @@ class Portfolio(ABC):
     def scan(self, entity: Entity) -> DataFrame:
         """The cleaned rows of an entity, perhaps with copies, but without any shuffle."""
 
-    @abstractmethod
     def reusable(self, claims: DataFrame) -> DataFrame:
         """A selection of ``claims`` in a form that is cheap to read more than once."""
+        return claims
+
+    def event_kinds(self) -> DataFrame:
+        """The distinct pairs of event type and specialty among the claims."""
+        return self.scan(CLAIMS).select(*EVENT_LABELS).distinct()
 
     @cached_property
     def claims(self) -> DataFrame:
@@ -98,10 +104,21 @@ class Portfolio(ABC):
         plans = self.registry(PLANS).withColumn("flag_coparticipacao", has_copay("coparticipacao"))
         return self.link(plans, PLANS, self.registry(INSURERS), "operadora_id")
 
-    def registry(self, entity: Entity) -> DataFrame:
-        """One row per id. The source cannot tell which is newest, so the first in order wins."""
-        key, *others = entity.columns
-        return first_per_key(self.scan(entity).select(*entity.columns), key, others)
+    def registry(self, entity: Entity, *columns: str) -> DataFrame:
+        """One row per id, with the given columns or else all of them.
+
+        The source cannot tell which row of an id is newest, so the one that sorts first wins.
+        Columns after the last one asked for could only break ties between rows that give the same
+        answer, so they are not even read.
+        """
+        key, *order = entity.columns
+        columns = columns or order
+        order = order[: max(map(order.index, columns)) + 1]
+        return first_per_key(self.scan(entity), key, order).select(key, *columns)
+
+    def contract_plans(self, plans: DataFrame) -> DataFrame:
+        """Each ``contrato_id`` with the columns of its plan."""
+        return self.link(self.registry(CONTRACTS, "plano_id"), CONTRACTS, plans, "plano_id")
 
     def ids(self, entity: Entity) -> DataFrame:
         """The distinct ids of an entity; cheaper than its registry when only existence matters."""
@@ -162,6 +179,11 @@ class RawPortfolio(Portfolio):
     def reusable(self, claims: DataFrame) -> DataFrame:
         return materialize(claims)
 
+    def event_kinds(self) -> DataFrame:
+        # Each spelling is cleaned once, instead of once for every claim.
+        spellings = self.raw(CLAIMS, extra_columns=False).select(*EVENT_LABELS).distinct()
+        return spellings.withColumns({c: CLAIMS.rules[c](c) for c in EVENT_LABELS}).distinct()
+
 
 class StoredPortfolio(Portfolio):
     """A portfolio that reads stored silver tables, given by their ``silver_<entity>`` name."""
@@ -182,9 +204,6 @@ class StoredPortfolio(Portfolio):
     def scan(self, entity: Entity) -> DataFrame:
         return self.silver(entity)
 
-    def reusable(self, claims: DataFrame) -> DataFrame:
-        return claims
-
 
 # What a report accepts: a folder of Parquet extracts, or a portfolio with its own settings.
 Source = str | PathLike | Portfolio

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coverlake.functions.classify import ADMISSION, DIAGNOSTIC, ELECTIVE, URGENT
 from coverlake.functions.measures import money_ratio, money_sum, named
 from coverlake.operators.ranking import rank_rows
-from coverlake.plans.entities import CONTRACTS, MEMBERS
+from coverlake.plans.entities import MEMBERS
 from coverlake.plans.gold import COMPANY_ATTRIBUTES, PLAN_ATTRIBUTES
 from coverlake.plans.portfolio import Portfolio
 
@@ -54,8 +54,7 @@ def with_member_attributes(
     if set(attributes) & set(COMPANY_ATTRIBUTES):
         rows = portfolio.link(rows, MEMBERS, portfolio.companies, "empresa_id")
     if set(attributes) & set(PLAN_ATTRIBUTES):
-        contracts = portfolio.contracts.select("contrato_id", "plano_id")
-        plans = portfolio.link(contracts, CONTRACTS, portfolio.plans, "plano_id")
+        plans = portfolio.contract_plans(portfolio.plans)
         rows = portfolio.link(rows, MEMBERS, plans, "contrato_id")
     return rows.select(*per_member.columns, *attributes)
 

@@ -22,7 +22,7 @@ from coverlake.operators.intervals import expand_months
 from coverlake.operators.joins import join_on
 from coverlake.operators.ranking import exact_quantiles, with_row_number
 from coverlake.operators.summaries import by_dimension, stack
-from coverlake.plans.entities import CLAIMS, COMPANIES
+from coverlake.plans.entities import CLAIMS, COMPANIES, MEMBERS
 from coverlake.plans.exposure import (
     company_results,
     contract_ledger,
@@ -153,7 +153,8 @@ def loss_ratio_company_month(spark: SparkSession, source: Source, months: int =
     period = portfolio.accounting_months(months)
     premiums = expand_months(with_term_months(portfolio.contracts, period))
     claims = portfolio.claims.where(period.contains("data_evento"))
-    claims = portfolio.link(claims, CLAIMS, portfolio.members, "beneficiario_id", "inner")
+    employers = portfolio.registry(MEMBERS, "empresa_id")
+    claims = portfolio.link(claims, CLAIMS, employers, "beneficiario_id", "inner")
     month_of_care = month_index("data_evento").alias("month")
     company = Window.partitionBy("empresa_id")
     return (
@@ -208,12 +209,12 @@ def monthly_portfolio_trend(spark: SparkSession, source: Source) -> DataFrame:
     measures = {
         "contracts": F.count("*"),
         "lives": count_sum("lives"),
-        "earned_premium": money_sum("premium"),
+        "earned_premium": money_sum("valor_mensal"),
         "claim_cost": money_sum("claim_cost"),
         "claims": count_sum("events"),
     }
     monthly = materialize(
-        contract_months(portfolio)
+        contract_months(portfolio, portfolio.contracts)
         .where(F.col("month") <= portfolio.accounting_months(1).last_month)
         .groupBy("month")
         .agg(*named(**measures))

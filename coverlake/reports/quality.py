@@ -24,7 +24,7 @@ from coverlake.plans.entities import (
     MEMBERS,
     PLANS,
 )
-from coverlake.plans.gold import EVENT_LABELS, UnnumberedModel
+from coverlake.plans.gold import UnnumberedModel
 from coverlake.plans.portfolio import Source, open_extracts, open_portfolio, with_event_classes
 from coverlake.plans.usage import with_member_attributes
 from coverlake.sources.storage import materialize
@@ -106,9 +106,8 @@ def dependency_check(spark: SparkSession, source: Source) -> DataFrame:
     answer, so only distinct event kinds and claiming members are examined.
     """
     portfolio = open_portfolio(spark, source)
-    claims = portfolio.scan(CLAIMS)
-    kinds = with_event_classes(claims.select(*EVENT_LABELS).distinct())
-    claimants = claims.select("beneficiario_id").distinct()
+    kinds = with_event_classes(portfolio.event_kinds())
+    claimants = portfolio.scan(CLAIMS).select("beneficiario_id").distinct()
     members = with_member_attributes(portfolio, claimants, "contrato_id", "empresa_id")
     employers = materialize(
         portfolio.link(members, MEMBERS, portfolio.companies, "empresa_id", "inner")

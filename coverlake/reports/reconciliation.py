@@ -99,7 +99,7 @@ def claims_without_exposure(spark: SparkSession, source: Source, months: int = 1
         portfolio.claims.where(period.contains("data_evento"))
         .groupBy("beneficiario_id")
         .agg(*named(claims=F.count("*"), cost=money_sum("valor_sinistro")))
-        .join(portfolio.members, "beneficiario_id")
+        .join(portfolio.registry(MEMBERS, "empresa_id"), "beneficiario_id")
         .groupBy("empresa_id")
         .agg(*named(claims=F.sum("claims"), claimants=F.count("*"), cost=money_sum("cost")))
         .join(exposed, "empresa_id", "left_anti")
@@ -127,7 +127,7 @@ def renewal_chains(spark: SparkSession, source: Source) -> DataFrame:
 
 def _claims_with_term(portfolio: Portfolio, period: Period) -> DataFrame:
     """The claims of a period, each with the term of its member's contract, if there is one."""
-    members = portfolio.members.select("beneficiario_id", "contrato_id")
+    members = portfolio.registry(MEMBERS, "contrato_id")
     terms = portfolio.link(members, MEMBERS, with_term_months(portfolio.contracts), "contrato_id")
     claims = portfolio.claims.where(period.contains("data_evento"))
     return portfolio.link(claims, CLAIMS, terms, "beneficiario_id")

@@ -43,9 +43,7 @@ def start_monthly_claims(
     feed: ClaimFeed, portfolio: Portfolio, table: KeyedTable, checkpoint: str
 ) -> StreamingQuery:
     """Upsert the contract months that each batch changes. A late claim updates its own month."""
-    contract_of_member = materialize(
-        portfolio.members.select("beneficiario_id", "contrato_id").dropna()
-    )
+    contract_of_member = materialize(portfolio.registry(MEMBERS, "contrato_id").dropna())
     totals = (
         member_month_subtotals(feed.claims())
         .join(contract_of_member, "beneficiario_id")
@@ -84,7 +82,7 @@ def start_loss_ratio_alerts(
     """
     period = portfolio.accounting_months(months)
     earning = with_earnings(portfolio.contracts, period)
-    members = portfolio.members.select("beneficiario_id", "contrato_id")
+    members = portfolio.registry(MEMBERS, "contrato_id")
     terms = portfolio.link(members, MEMBERS, earning, "contrato_id", "inner").select(
         "beneficiario_id", "empresa_id", "first_month", "last_month"
     )

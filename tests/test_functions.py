@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -146,24 +147,26 @@ def test_display_text(spark, render, kind, expected):
     assert evaluate(spark, render("value"), expected, kind) == expected
 
 
-@pytest.mark.parametrize("dof", [1, 2, 3, 10, 27, 400])
-@pytest.mark.parametrize("statistic", [0.001, 1, 5.4, 30, 390, 1200])
-def test_chi_square_tail(statistic, dof):
-    expected = brute_force.chi_square_tail(statistic, dof)
-    assert math.isclose(tails.chi_square_tail(statistic, dof), expected, rel_tol=1e-10)
+def p_values(spark, p_value, cases):
+    return frame(spark, cases, "x double, dof long").select("*", p_value("x", "dof")).collect()
 
 
-@pytest.mark.parametrize("dof", [1, 2, 3, 30, 1422])
-@pytest.mark.parametrize("correlation", [0, 0.001, -0.038, 0.3, 0.7])
-def test_correlation_tail(correlation, dof):
-    expected = brute_force.correlation_tail(correlation, dof)
-    assert math.isclose(tails.correlation_tail(correlation, dof), expected, rel_tol=1e-9)
+def test_chi_square_tail(spark):
+    cases = product([0.001, 1, 5.4, 30, 390, 1200], [1, 2, 3, 10, 27, 400])
+    for statistic, dof, found in p_values(spark, tails.chi_square_p_value, cases):
+        assert math.isclose(found, brute_force.chi_square_tail(statistic, dof), rel_tol=1e-10)
 
 
-@pytest.mark.parametrize("z", [0.5, 1.7, 1.8, 6])
-def test_correlation_tail_becomes_normal_for_a_hundred_billion_rows(z):
-    found = tails.correlation_tail(z / math.sqrt(1e11), 1e11)
-    assert math.isclose(found, math.erfc(z / math.sqrt(2)), rel_tol=1e-4)
+def test_correlation_tail(spark):
+    cases = product([0, 0.001, -0.038, 0.3, 0.7], [1, 2, 3, 30, 1422])
+    for correlation, dof, found in p_values(spark, tails.correlation_p_value, cases):
+        assert math.isclose(found, brute_force.correlation_tail(correlation, dof), rel_tol=1e-9)
+
+
+def test_correlation_tail_becomes_normal_for_a_hundred_billion_rows(spark):
+    cases = [(z / math.sqrt(10**11), 10**11) for z in (0.5, 1.7, 1.8, 6)]
+    for correlation, dof, found in p_values(spark, tails.correlation_p_value, cases):
+        assert math.isclose(found, math.erfc(correlation * math.sqrt(dof / 2)), rel_tol=1e-4)
 
 
 def test_p_values_keep_nulls_and_give_tiny_values_as_zero(spark):
