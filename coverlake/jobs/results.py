@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from contextlib import ExitStack
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,18 +48,16 @@ def run_sql(
 ) -> DataFrame:
     """Answer a Spark SQL query over named tables, store the answer as Parquet and return it.
 
-    The names exist only while the statement is being resolved. A temporary view that already has
-    one of them is an error, and is never replaced.
+    The tables are exposed as common table expressions around the query. So their names clash with
+    nothing in the session, and a statement that would change data is a syntax error.
 
     Args:
         parameters: values for the statement's ``:name`` markers.
         result_folder: a folder that does not exist yet; by default, one in scratch space.
     """
-    with ExitStack() as views:
-        for name, table in tables.items():
-            table.createTempView(name)
-            views.callback(spark.catalog.dropTempView, name)
-        answer = spark.sql(statement, args=dict(parameters or {}))
+    exposed = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    query = statement.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    answer = spark.sql(f"WITH {exposed} (\n{query}\n)", args=dict(parameters or {}), **tables)
     folder = result_folder or scratch_folder(spark, "results")
     answer.write.parquet(folder)
     return spark.read.schema(answer.schema).parquet(folder)

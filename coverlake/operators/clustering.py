@@ -8,6 +8,7 @@ fixed size, and then all of them are refined together, on every row, in a few ag
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -56,8 +57,11 @@ def fit_log_scales(df: DataFrame, columns: Sequence[str]) -> list[LogScale]:
         deviation = F.when(F.min(logged) < F.max(logged), F.stddev_pop(logged))
         return F.array(F.zeroifnull(F.avg(logged)), F.zeroifnull(deviation))
 
-    fitted = np.round(df.agg(*map(moments, columns)).first(), _DECIMALS)
-    return [LogScale(mean, deviation) for mean, deviation in fitted.tolist()]
+    def scale(mean: float, deviation: float) -> LogScale:
+        decimals = _DECIMALS - math.ceil(math.log10(deviation or 1))
+        return LogScale(round(mean, decimals), round(deviation, decimals))
+
+    return [scale(*fitted) for fitted in df.agg(*map(moments, columns)).first()]
 
 
 @dataclass(frozen=True)

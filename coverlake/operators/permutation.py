@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,29 +118,31 @@ def _permuted_block_sums(
     # With fewer blocks than cores, several tasks take the same block and share its resamples.
     lanes = min(math.ceil(cores / blocks), math.ceil(resamples / batch))
 
-    def resample_block(task_key: tuple[int], frame: pd.DataFrame) -> pd.DataFrame:
-        block, lane = divmod(int(task_key[0]), lanes)
-        frame = frame.sort_values("key")
-        numbers = np.ascontiguousarray(frame[values].to_numpy())
-        unlabelled = [np.flatnonzero(frame[label].to_numpy()) for label in labels]
-        parts = []
+    def resample_block(
+        task: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        block, lane = divmod(task[0].as_py(), lanes)
+        table = pa.Table.from_batches(batches).sort_by("key")
+        numbers = np.column_stack([table[value].to_numpy() for value in values])
+        unlabelled = [np.flatnonzero(table[label].to_numpy()) for label in labels]
         for first in range(lane * batch, resamples, lanes * batch):
             size = min(batch, resamples - first)
             drawn = permuted_sums(numbers, unlabelled, margins, block, size, (seed, first))
             for dimension, sums in enumerate(drawn):
                 resample, group = np.indices(sums.shape[:2]).reshape(2, -1)
-                columns = {
-                    "dimension": dimension,
-                    "resample": first + resample,
-                    "group": group,
-                    "size": margins[dimension].group_sizes[group],
-                    **dict(zip(values, sums.reshape(-1, len(values)).T)),
-                }
-                parts.append(pd.DataFrame(columns))
-        return pd.concat(parts)
+                yield pa.record_batch(
+                    {
+                        "dimension": np.full(len(group), dimension, dtype=np.int32),
+                        "resample": first + resample,
+                        "group": group,
+                        "size": margins[dimension].group_sizes[group],
+                        **dict(zip(values, sums.reshape(-1, len(values)).T)),
+                    }
+                )
 
     first_task = (F.col("block") * lanes).cast("int")
-    sums_schema = ", ".join(f"{value} double" for value in values)
+    schema = "dimension int, resample bigint, group bigint, size bigint, "
+    schema += ", ".join(f"{value} double" for value in values)
     return (
         blocked.select(
             F.explode(F.sequence(first_task, first_task + lanes - 1)).alias("task"),
@@ -150,9 +152,7 @@ def _permuted_block_sums(
         )
         .repartitionById(blocks * lanes, "task")
         .groupBy("task")
-        .applyInPandas(
-            resample_block, f"dimension int, resample int, group bigint, size bigint, {sums_schema}"
-        )
+        .applyInArrow(resample_block, schema)
     )
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.functions.cleaning import quoted, sql_text
@@ -60,6 +60,21 @@ def infer_column_types(df: DataFrame) -> DataFrame:
     )
 
 
+def find_unreadable(raw: DataFrame, rules: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+    """Each ``raw_value`` that its column's rule turns into null, with its ``occurrences``."""
+    lost = (
+        F.when(rule(column).isNull(), F.col(quoted(column))).alias(column)
+        for column, rule in rules.items()
+    )
+    return (
+        raw.select(*lost)
+        .unpivot([], None, "column_name", "raw_value")
+        .dropna()
+        .groupBy("column_name", "raw_value")
+        .agg(F.count("*").alias("occurrences"))
+    )
+
+
 def count_repeats(
     raw: DataFrame, clean: Callable[[DataFrame], DataFrame], id_column: str
 ) -> DataFrame:

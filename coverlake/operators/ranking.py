@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coverlake.functions.measures import count_sum, named
-from coverlake.operators.joins import join_on
+from coverlake.operators.summaries import stack
 from coverlake.sources.storage import materialize
 
 Amount = Decimal | int | float
@@ -83,7 +83,7 @@ def rank_rows(
     total = 0
     if accumulating:
         total_before, total = _carried({row[_SLICE]: row["total"] for row in slices})
-        so_far = _rows_so_far([_SLICE], _POSITION)
+        sliced, so_far = _by_slice(sliced, len(slices)), _rows_so_far([_SLICE], _POSITION)
         added["running_total"] = total_before + F.zeroifnull(F.sum(accumulating).over(so_far))
     return Ranking(sliced.withColumns(added).drop(_SLICE, _POSITION), count, total)
 
@@ -124,24 +124,28 @@ def value_positions(
             {_SLICE: F.spark_partition_id(), "_whole": F.lit(True)}
         )
     )
-    # A group has at most one row per slice here, so these windows are small.
+    # Each slice of a group gets an opening row, whose null value sorts first. It carries the rows
+    # of the earlier slices and the group's size, from windows over one row per slice.
     group = list(by) or ["_whole"]
-    carried = (
+    openings = (
         sliced.groupBy(_SLICE, *group)
-        .agg(F.sum("ties").alias("ties"))
+        .agg(F.sum("ties").alias("rows"))
         .select(
             _SLICE,
             *group,
             *named(
-                _carried=F.sum("ties").over(_rows_so_far(group, _SLICE)) - F.col("ties"),
-                size=F.sum("ties").over(Window.partitionBy(*group)),
+                ties=F.sum("rows").over(_rows_so_far(group, _SLICE)) - F.col("rows"),
+                size=F.sum("rows").over(Window.partitionBy(*group)),
             ),
         )
     )
-    in_slice = F.sum("ties").over(_rows_so_far([_SLICE, *group], value)) - F.col("ties")
-    return join_on(
-        sliced.withColumn("below", in_slice), carried, [_SLICE, *group], "inner", null_safe=True
-    ).select(*by, value, "ties", (F.col("below") + F.col("_carried")).alias("below"), "size")
+    so_far = _rows_so_far([_SLICE, *group], value)
+    below, size = F.sum("ties").over(so_far) - F.col("ties"), F.max("size").over(so_far)
+    return (
+        _by_slice(stack(sliced, openings), len(sliced.inputFiles()))
+        .select(*by, value, "ties", *named(below=below, size=size))
+        .where(F.isnotnull(value))
+    )
 
 
 def midrank() -> Column:
@@ -179,6 +183,11 @@ def exact_quantiles(
     return value_positions(df, value, by).groupBy(*by).agg(*named(**quantiles))
 
 
+def _by_slice(df: DataFrame, slices: int) -> DataFrame:
+    """Give each slice a task of its own; hashing the slice numbers would pile several into one."""
+    return df.repartitionById(max(slices, 2), _SLICE)
+
+
 def _rows_so_far(partition: Sequence[str], order: str) -> WindowSpec:
     return (
         Window.partitionBy(*partition)

@@ -93,10 +93,10 @@ def permuted_sums(
     sums = [np.zeros((*quota.shape, values.shape[1])) for quota in quotas]
     rng = np.random.default_rng([_SHUFFLE_STREAM, *seed, block])
     positions = np.arange(len(values))
-    landed_at = np.empty_like(positions)
+    order, landed_at = positions.copy(), positions.copy()
     has_gaps = any(len(rows) for rows in unlabelled)
     for resample in range(resamples):
-        order = rng.permutation(positions)
+        rng.shuffle(order)
         shuffled = values.take(order, axis=0)
         if has_gaps:
             landed_at[order] = positions

@@ -13,7 +13,7 @@ from coverlake.functions.dates import Period, month_index
 from coverlake.functions.measures import MONEY, MONEY_TOTAL, money_ratio, money_sum, named
 from coverlake.operators.intervals import expand_months, in_month_range, with_month_range
 from coverlake.operators.summaries import stack
-from coverlake.plans.entities import CLAIMS, MEMBERS
+from coverlake.plans.entities import CLAIMS, COMPANIES, MEMBERS
 from coverlake.plans.portfolio import Portfolio
 
 
@@ -37,6 +37,30 @@ def with_earnings(contracts: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def company_premiums(portfolio: Portfolio, period: Period) -> DataFrame:
+    """Known companies that earn in a period, each with its ``earned_premium``."""
+    return (
+        with_earnings(portfolio.contracts, period)
+        .groupBy("empresa_id")
+        .agg(money_sum("earned_premium").alias("earned_premium"))
+        .join(portfolio.ids(COMPANIES), "empresa_id")
+    )
+
+
+def member_terms(portfolio: Portfolio, within: Period | None = None) -> DataFrame:
+    """Each ``beneficiario_id`` whose contract earns premium, with that contract and its months."""
+    members = portfolio.registry(MEMBERS, "contrato_id")
+    terms = with_term_months(portfolio.contracts, within)
+    return portfolio.link(members, MEMBERS, terms, "contrato_id", "inner")
+
+
+def claims_with_term(portfolio: Portfolio, period: Period) -> DataFrame:
+    """The claims of a period with their ``month`` and, if there is one, their member's term."""
+    claims = portfolio.claims.where(period.contains("data_evento"))
+    dated = claims.withColumn("month", month_index("data_evento"))
+    return portfolio.link(dated, CLAIMS, member_terms(portfolio), "beneficiario_id")
+
+
 def monthly_claims(portfolio: Portfolio, within: Period | None = None) -> DataFrame:
     """Per ``contrato_id`` and ``month``: ``claim_cost``, and ``events`` (claims with an id).
 
@@ -74,12 +98,12 @@ def contract_ledger(portfolio: Portfolio, period: Period) -> DataFrame:
     """What contracts earned and cost in a period, as entries that are meant to be added up.
 
     Each earning contract has one entry with ``months``, ``valor_mensal`` and ``earned_premium``,
-    and one with ``claim_cost`` for each of those months that has claims. All carry ``contrato_id``
-    and the contract's ``empresa_id``. The sums equal those of the monthly snapshot, but no term is
+    and one with ``claim_cost`` for each of those months that has claims. All carry the contract's
+    ``empresa_id`` and ``plano_id``. The sums equal those of the monthly snapshot, but no term is
     expanded into months.
     """
     earning = with_earnings(portfolio.contracts, period)
-    keys = ["contrato_id", "empresa_id"]
+    keys = ["empresa_id", "plano_id"]
     allocated = monthly_claims(portfolio, period).join(earning, "contrato_id")
     return stack(
         earning.select(*keys, "months", "valor_mensal", "earned_premium"),

@@ -156,6 +156,7 @@ class RawPortfolio(Portfolio):
     ) -> None:
         super().__init__(spark, as_of, calendar)
         self._extracts = extracts
+        self._silver: dict[Entity, DataFrame] = {}
         self._scans: dict[Entity, DataFrame] = {}
 
     def raw(self, entity: Entity, extra_columns: bool = True) -> DataFrame:
@@ -169,7 +170,9 @@ class RawPortfolio(Portfolio):
         return reader.parquet(parquet_extract(self._extracts, entity))
 
     def silver(self, entity: Entity) -> DataFrame:
-        return entity.silver(self.raw(entity))
+        if entity not in self._silver:
+            self._silver[entity] = entity.silver(self.raw(entity))
+        return self._silver[entity]
 
     def scan(self, entity: Entity) -> DataFrame:
         if entity not in self._scans:

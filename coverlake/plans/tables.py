@@ -10,7 +10,7 @@ from coverlake.functions.measures import MONEY, named
 from coverlake.operators.summaries import stack
 from coverlake.plans import entities
 from coverlake.plans.exposure import contract_months, monthly_claims
-from coverlake.plans.gold import GoldModel
+from coverlake.plans.gold import COMPANY_ATTRIBUTES, PLAN_ATTRIBUTES, GoldModel
 from coverlake.plans.portfolio import Source, open_portfolio
 
 
@@ -89,6 +89,11 @@ def fact_contract_month(spark: SparkSession, source: Source) -> DataFrame:
     return GoldModel(open_portfolio(spark, source)).fact_contract_month()
 
 
+def claims_with_member(spark: SparkSession, source: Source) -> DataFrame:
+    """The claim fact flattened with event and member attributes only."""
+    return claims_wide(spark, source).drop(*COMPANY_ATTRIBUTES, *PLAN_ATTRIBUTES)
+
+
 def claims_wide(spark: SparkSession, source: Source) -> DataFrame:
     """The claim fact flattened with event, member, company and plan attributes."""
     return GoldModel(open_portfolio(spark, source)).claims_wide()

@@ -44,7 +44,9 @@ from coverlake.reports.loss_ratio import (
     company_risk_bands,
     earned_vs_annualized,
     loss_ratio_by_company,
+    loss_ratio_by_plan,
     loss_ratio_company_month,
+    loss_ratio_without_top_claimant,
     monthly_portfolio_trend,
     portfolio_risk_summary,
     prorated_premium,
@@ -57,6 +59,7 @@ from coverlake.reports.quality import (
     duplicate_audit,
     missingness_audit,
     orphan_audit,
+    unreadable_values,
 )
 from coverlake.reports.reconciliation import (
     claim_reconciliation,
@@ -64,6 +67,7 @@ from coverlake.reports.reconciliation import (
     post_term_claims,
     reassign_post_term_claims,
     renewal_chains,
+    repaired_loss_ratio,
 )
 from coverlake.reports.sales import (
     best_selling_plans,
@@ -133,7 +137,9 @@ __all__ = [
     "kmeans_cohorts",
     "lorenz_curve",
     "loss_ratio_by_company",
+    "loss_ratio_by_plan",
     "loss_ratio_company_month",
+    "loss_ratio_without_top_claimant",
     "member_features",
     "missingness_audit",
     "monthly_portfolio_trend",
@@ -144,6 +150,7 @@ __all__ = [
     "prorated_premium",
     "reassign_post_term_claims",
     "renewal_chains",
+    "repaired_loss_ratio",
     "revenue_concentration",
     "revenue_mix",
     "sales_mix",
@@ -152,6 +159,7 @@ __all__ = [
     "surgery_kruskal_wallis",
     "technical_loss",
     "top_share",
+    "unreadable_values",
     "usage_spearman",
     "value_at_risk",
 ]

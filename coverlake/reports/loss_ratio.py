@@ -12,18 +12,21 @@ from coverlake.functions.measures import (
     MONEY,
     MONEY_TOTAL,
     count_sum,
+    money_ratio,
     money_sum,
     named,
     percent,
     ratio,
     reaches_percent,
 )
-from coverlake.operators.intervals import expand_months
+from coverlake.operators.intervals import expand_months, in_month_range
 from coverlake.operators.joins import join_on
 from coverlake.operators.ranking import exact_quantiles, with_row_number
 from coverlake.operators.summaries import by_dimension, stack
 from coverlake.plans.entities import CLAIMS, COMPANIES, MEMBERS
 from coverlake.plans.exposure import (
+    claims_with_term,
+    company_premiums,
     company_results,
     contract_ledger,
     contract_months,
@@ -121,6 +124,63 @@ def technical_loss(
     return with_row_number(at_risk, [F.desc("technical_loss"), "empresa_id"], "priority")
 
 
+def loss_ratio_without_top_claimant(
+    spark: SparkSession,
+    source: Source,
+    months: int = 12,
+    thresholds: RiskThresholds = STANDARD_THRESHOLDS,
+) -> DataFrame:
+    """Flagged companies, rated again without their costliest member (the lowest id among equals).
+
+    A company that turns acceptable has one catastrophic case to manage, not a wrong price.
+    """
+    portfolio = open_portfolio(spark, source)
+    period = portfolio.accounting_months(months)
+    costliest = F.min(F.struct(*named(rank=-F.col("cost")), "beneficiario_id", "cost"))
+    costs = (
+        claims_with_term(portfolio, period)
+        .where(in_month_range())
+        .groupBy("empresa_id", "beneficiario_id")
+        .agg(money_sum("valor_sinistro").alias("cost"))
+        .groupBy("empresa_id")
+        .agg(*named(claim_cost=money_sum("cost"), top=costliest))
+        .withColumn("other_cost", F.expr("claim_cost - top.cost"))
+    )
+    return (
+        costs.join(company_premiums(portfolio, period), "empresa_id")
+        .select(
+            "empresa_id",
+            *named(
+                loss_ratio=money_ratio("claim_cost", "earned_premium"),
+                risk_band=risk_band("claim_cost", "earned_premium", thresholds),
+                top_beneficiario_id="top.beneficiario_id",
+                top_cost="top.cost",
+                ratio_without_top=money_ratio("other_cost", "earned_premium"),
+                band_without_top=risk_band("other_cost", "earned_premium", thresholds),
+            ),
+        )
+        .where("risk_band != 'acceptable'")
+    )
+
+
+def loss_ratio_by_plan(spark: SparkSession, source: Source, months: int = 12) -> DataFrame:
+    """Claims against earned premium per plan, which shows the plans whose price misses the risk."""
+    portfolio = open_portfolio(spark, source)
+    sums = {
+        "contracts": F.count("months"),
+        "claim_cost": money_sum("claim_cost"),
+        "earned_premium": money_sum("earned_premium"),
+    }
+    return (
+        contract_ledger(portfolio, portfolio.accounting_months(months))
+        .groupBy("plano_id")
+        .agg(*named(**sums))
+        .join(portfolio.plans, "plano_id")
+        .select("plano_id", "plano_nome", "operadora_nome", "preco_vida_mes", *sums)
+        .withColumn("loss_ratio", money_ratio("claim_cost", "earned_premium"))
+    )
+
+
 def earned_vs_annualized(spark: SparkSession, source: Source, months: int = 12) -> DataFrame:
     """One row on how a full year of premium for every contract would flatter the loss ratio."""
     portfolio = open_portfolio(spark, source)

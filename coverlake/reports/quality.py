@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from coverlake.operators.profiling import (
     check_dependency,
     count_orphans,
     count_repeats,
+    find_unreadable,
     infer_column_types,
     measure_missingness,
 )
@@ -23,10 +26,12 @@ from coverlake.plans.entities import (
     INSURERS,
     MEMBERS,
     PLANS,
+    Entity,
 )
 from coverlake.plans.gold import UnnumberedModel
 from coverlake.plans.portfolio import Source, open_extracts, open_portfolio, with_event_classes
 from coverlake.plans.usage import with_member_attributes
+from coverlake.session import run_together
 from coverlake.sources.storage import materialize
 
 # Every link between the entities: the child, its parent, and the amount at stake in a child row.
@@ -46,29 +51,24 @@ def bronze_schema_inference(spark: SparkSession, source: Source) -> DataFrame:
 
     Every row is examined, because a single stray value is enough to break a typed read.
     """
-    extracts = open_extracts(spark, source)
-    return stack(
-        *(
-            labelled(infer_column_types(extracts.raw(entity)), table_name=entity.raw_table)
-            for entity in ENTITIES
-        )
-    )
+    return _per_extract(spark, source, lambda entity, raw: infer_column_types(raw))
 
 
 def duplicate_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Per extract: the exact copies that cleaning drops, and the repeats that outlive it."""
-    extracts = open_extracts(spark, source)
-    return stack(
-        *(
-            labelled(
-                count_repeats(extracts.raw(entity), entity.clean, entity.id_column),
-                table_name=entity.raw_table,
-            )
-            for entity in ENTITIES
-        )
+    return _per_extract(
+        spark, source, lambda entity, raw: count_repeats(raw, entity.clean, entity.id_column)
     )
 
 
+def unreadable_values(spark: SparkSession, source: Source) -> DataFrame:
+    """Every raw value that cleaning turns into null, with the number of raw rows that hold it.
+
+    This is the list to send back to whoever produces the extracts.
+    """
+    return _per_extract(spark, source, lambda entity, raw: find_unreadable(raw, entity.rules))
+
+
 def orphan_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Per link between silver tables: the rows whose key is null or names no parent."""
     portfolio = open_portfolio(spark, source)
@@ -127,3 +127,14 @@ def dependency_check(spark: SparkSession, source: Source) -> DataFrame:
             for scope, rows, a, b in checks
         )
     )
+
+
+def _per_extract(
+    spark: SparkSession, source: Source, audit: Callable[[Entity, DataFrame], DataFrame]
+) -> DataFrame:
+    extracts = open_extracts(spark, source)
+
+    def audited(entity: Entity) -> DataFrame:
+        return labelled(audit(entity, extracts.raw(entity)), table_name=entity.raw_table)
+
+    return stack(*run_together(spark, audited, ENTITIES))

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverlake.functions.classify import RENEWED
-from coverlake.functions.dates import ONE_DAY, Period, month_index
-from coverlake.functions.measures import count_sum, money_sum, named, percent
+from coverlake.functions.classify import RENEWED, STANDARD_THRESHOLDS, RiskThresholds, risk_band
+from coverlake.functions.dates import ONE_DAY, Period
+from coverlake.functions.measures import count_sum, money_ratio, money_sum, named, percent
 from coverlake.operators.intervals import follow_chains, with_covering_span
 from coverlake.operators.summaries import by_dimension, by_scope
-from coverlake.plans.entities import CLAIMS, MEMBERS
-from coverlake.plans.exposure import with_term_months
+from coverlake.plans.entities import MEMBERS
+from coverlake.plans.exposure import claims_with_term, company_premiums, with_term_months
 from coverlake.plans.portfolio import Portfolio, Source, open_portfolio
 
 COMPONENTS = ("window_edge", "no_term", "before_term", "after_term", "allocated")
@@ -26,9 +26,15 @@ def claim_reconciliation(spark: SparkSession, source: Source, months: int = 12)
     portfolio = open_portfolio(spark, source)
     period = portfolio.accounting_months(months)
     with_edge = Period(period.start - ONE_DAY, period.end)
-    component = F.when(F.col("data_evento") < period.start, "window_edge").otherwise(_placement())
+    component = (
+        F.when(F.col("data_evento") < period.start, "window_edge")
+        .when(F.isnull("first_month"), "no_term")
+        .when(F.expr("month < first_month"), "before_term")
+        .when(F.expr("month > last_month"), "after_term")
+        .otherwise("allocated")
+    )
     sums = (
-        _claims_with_term(portfolio, with_edge)
+        claims_with_term(portfolio, with_edge)
         .groupBy(component.alias("component"))
         .agg(*named(claims=F.count("*"), cost=money_sum("valor_sinistro")))
     )
@@ -87,6 +93,48 @@ def reassign_post_term_claims(spark: SparkSession, source: Source, months: int =
     )
 
 
+def repaired_loss_ratio(
+    spark: SparkSession,
+    source: Source,
+    months: int = 12,
+    thresholds: RiskThresholds = STANDARD_THRESHOLDS,
+) -> DataFrame:
+    """Each company's loss ratio as booked, and once its covered post-term claims are moved in.
+
+    The gap between the two is the risk that stale member links hide.
+    """
+    portfolio = open_portfolio(spark, source)
+    period = portfolio.accounting_months(months)
+    daily = (
+        claims_with_term(portfolio, period)
+        .where("month >= first_month")
+        .groupBy("empresa_id", F.expr("if(month > last_month, data_evento, NULL) AS data_evento"))
+        .agg(money_sum("valor_sinistro").alias("cost"))
+    )
+    # Only late claims kept their day above, so the others cannot be moved.
+    placed = _with_contract_in_force(portfolio, daily, period)
+    costs = placed.groupBy("empresa_id").agg(
+        *named(
+            allocated_cost=money_sum("cost", F.isnull("data_evento")),
+            reassigned_cost=money_sum("cost", F.isnotnull("covering_id")),
+        )
+    )
+    return (
+        company_premiums(portfolio, period)
+        .join(costs, "empresa_id", "left")
+        .fillna(0)
+        .withColumn("cost", F.expr("allocated_cost + reassigned_cost"))
+        .withColumns(
+            {
+                "booked_ratio": money_ratio("allocated_cost", "earned_premium"),
+                "repaired_ratio": money_ratio("cost", "earned_premium"),
+                "repaired_band": risk_band("cost", "earned_premium", thresholds),
+            }
+        )
+        .drop("cost")
+    )
+
+
 def claims_without_exposure(spark: SparkSession, source: Source, months: int = 12) -> DataFrame:
     """Companies whose members claimed although none of their contracts earned in those months.
 
@@ -125,39 +173,18 @@ def renewal_chains(spark: SparkSession, source: Source) -> DataFrame:
     ).withColumnRenamed("steps", "renewals")
 
 
-def _claims_with_term(portfolio: Portfolio, period: Period) -> DataFrame:
-    """The claims of a period, each with the term of its member's contract, if there is one."""
-    members = portfolio.registry(MEMBERS, "contrato_id")
-    terms = portfolio.link(members, MEMBERS, with_term_months(portfolio.contracts), "contrato_id")
-    claims = portfolio.claims.where(period.contains("data_evento"))
-    return portfolio.link(claims, CLAIMS, terms, "beneficiario_id")
-
-
-def _placement() -> Column:
-    return (
-        F.when(F.isnull("first_month"), "no_term")
-        .when(month_index("data_evento") < F.col("first_month"), "before_term")
-        .when(_is_after_term(), "after_term")
-        .otherwise("allocated")
-    )
-
-
-def _is_after_term() -> Column:
-    return month_index("data_evento") > F.col("last_month")
-
-
 def _late_claims(portfolio: Portfolio, months: int) -> DataFrame:
     period = portfolio.accounting_months(months)
-    late = (
-        _claims_with_term(portfolio, period)
-        .where(_is_after_term())
-        .select(
-            *("evento_id", "beneficiario_id", "data_evento", "valor_sinistro"),
-            *("contrato_id", "empresa_id", "status", "vigencia_fim"),
-        )
-    )
+    late = claims_with_term(portfolio, period).where("month > last_month")
+    claim = ["evento_id", "beneficiario_id", "data_evento", "valor_sinistro"]
+    contract = ["contrato_id", "empresa_id", "status", "vigencia_fim"]
+    return _with_contract_in_force(portfolio, late.select(*claim, *contract), period)
+
+
+def _with_contract_in_force(portfolio: Portfolio, claims: DataFrame, period: Period) -> DataFrame:
+    """Add ``covering_id``: the contract that ``empresa_id`` had on ``data_evento``."""
     return with_covering_span(
-        late,
+        claims,
         portfolio.contracts,
         key="empresa_id",
         day="data_evento",

@@ -1,7 +1,7 @@
 """Helpers for the Spark session.
 
-The library works in any session and never changes its settings. :func:`build_session` is a
-convenience for the command line and for notebooks.
+The library works in any session and leaves its settings as it found them. :func:`build_session` is
+a convenience for the command line and for notebooks.
 """
 
 from __future__ import annotations
@@ -22,11 +22,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # The claim streams remember every row that they have seen, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Reports share their cleaning stages, so keep the code compiled for them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs more than building it.

@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coverlake.functions.dates import month_index
 from coverlake.functions.measures import MONEY_TOTAL, named
 from coverlake.plans.entities import CLAIMS
 from coverlake.sources.csv_files import READ_OPTIONS, text_schema
 
+# The streams remember every distinct row that they have seen, which would outgrow the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class ClaimFeed:
@@ -34,33 +44,40 @@ class ClaimFeed:
     files_per_batch: int | None = None
     poll_every: str | None = None
 
-    @property
-    def trigger(self) -> dict[str, str | bool]:
-        """The arguments for the trigger of a query that reads this feed."""
-        return {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
+    def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+        """Start a query on this feed, or resume it from ``checkpoint``.
+
+        Its state goes to RocksDB, unless the session has chosen a store. A query copies the
+        session's settings as it starts, so they are needed for that moment only.
+        """
+        trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
+        with ExitStack() as restore:
+            for name, value in _STATE_ON_DISK.items():
+                if self.spark.conf.get(name, None) is None:
+                    self.spark.conf.set(name, value)
+                    restore.callback(self.spark.conf.unset, name)
+            return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
     def claims(self) -> DataFrame:
         """The stream of silver claims.
 
         An exact copy may come any time after its original, and a claim may be undated or over a
         year late, so no watermark is safe. The state therefore holds every distinct raw row.
+        Copies are thinned out before the shuffle, in case one row is sent over and over.
         """
         reader = self.spark.readStream.format(self.file_format).schema(text_schema(CLAIMS.columns))
         if self.file_format == "csv":
             reader = reader.options(**READ_OPTIONS).option("lineSep", self.line_end)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return CLAIMS.silver(reader.load(self.folder))
+        return CLAIMS.silver(combine_in_task(reader.load(self.folder), CLAIMS.columns))
 
 
 def member_month_subtotals(claims: DataFrame) -> DataFrame:
     """Partial ``claim_cost`` and ``events`` per ``beneficiario_id`` and ``month``.
 
-    A stream that emits updates may hold only one aggregation, and that must come after the join to
-    members. Combining rows inside each task needs no state, and it keeps a member with a large
-    share of the claims from flooding one task of that join.
+    They keep a member with a large share of the claims from flooding one task of the next join.
     """
-    keys = ["beneficiario_id", "month"]
     rows = claims.dropna(subset=["beneficiario_id", "data_evento"]).select(
         "beneficiario_id",
         *named(
@@ -69,12 +86,22 @@ def member_month_subtotals(claims: DataFrame) -> DataFrame:
             events=F.isnotnull("evento_id").cast("bigint"),
         ),
     )
+    return combine_in_task(rows, ["beneficiario_id", "month"])
+
+
+def combine_in_task(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge the rows of each Arrow batch that agree on ``keys``, adding up their other columns.
+
+    This stands in for the partial aggregation of a batch query. Spark does none before it
+    deduplicates a stream, and allows a stream that emits updates only one real aggregation.
+    """
+    sums = [(column, "sum") for column in df.columns if column not in keys]
+    results = [column if column in keys else f"{column}_sum" for column in df.columns]
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = pa.table(batch).group_by(keys, use_threads=False)
-            sums = groups.aggregate([("claim_cost", "sum"), ("events", "sum")])
-            columns = sums.select([*keys, "claim_cost_sum", "events_sum"]).columns
-            yield from pa.table(columns, schema=batch.schema).to_batches()
+            groups = pa.Table.from_batches([batch]).group_by(keys, use_threads=False)
+            merged = groups.aggregate(sums).select(results).rename_columns(batch.schema.names)
+            yield from merged.cast(batch.schema).to_batches()
 
-    return rows.mapInArrow(combine, rows.schema)
+    return df.mapInArrow(combine, df.schema)

@@ -6,8 +6,6 @@ it again with the same folder resumes it. Registries are read once per start.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,8 +14,8 @@ from coverlake.functions.classify import STANDARD_THRESHOLDS, RiskThresholds, ri
 from coverlake.functions.dates import month_label
 from coverlake.functions.measures import MONEY, MONEY_TOTAL, money_ratio, money_sum, named
 from coverlake.operators.intervals import in_month_range
-from coverlake.plans.entities import COMPANIES, MEMBERS
-from coverlake.plans.exposure import with_earnings
+from coverlake.plans.entities import MEMBERS
+from coverlake.plans.exposure import company_premiums, member_terms
 from coverlake.plans.portfolio import Portfolio
 from coverlake.session import run_together
 from coverlake.sources.keyed_table import KeyedTable
@@ -27,8 +25,8 @@ from coverlake.streaming.feed import ClaimFeed, member_month_subtotals
 
 def start_silver_claims(feed: ClaimFeed, location: str, checkpoint: str) -> StreamingQuery:
     """Append each distinct claim, cleaned, to the Parquet table at ``location``, exactly once."""
-    writer = feed.claims().writeStream.format("parquet").trigger(**feed.trigger)
-    return writer.start(location, checkpointLocation=checkpoint)
+    writer = feed.claims().writeStream.format("parquet").option("path", location)
+    return feed.start(writer, checkpoint)
 
 
 def monthly_claims_table(spark: SparkSession, location: str) -> KeyedTable:
@@ -56,7 +54,7 @@ def start_monthly_claims(
             )
         )
     )
-    return _start_updates(totals, feed, checkpoint, table.merge)
+    return feed.start(totals.writeStream.outputMode("update").foreachBatch(table.merge), checkpoint)
 
 
 def alert_table(spark: SparkSession, location: str) -> KeyedTable:
@@ -81,16 +79,10 @@ def start_loss_ratio_alerts(
     The running costs belong to one period, so a new period needs a new checkpoint and table.
     """
     period = portfolio.accounting_months(months)
-    earning = with_earnings(portfolio.contracts, period)
-    members = portfolio.registry(MEMBERS, "contrato_id")
-    terms = portfolio.link(members, MEMBERS, earning, "contrato_id", "inner").select(
+    terms = member_terms(portfolio, period).select(
         "beneficiario_id", "empresa_id", "first_month", "last_month"
     )
-    premiums = (
-        earning.groupBy("empresa_id")
-        .agg(money_sum("earned_premium").alias("earned_premium"))
-        .join(portfolio.ids(COMPANIES), "empresa_id")
-    )
+    premiums = company_premiums(portfolio, period)
     terms, premiums = run_together(portfolio.spark, materialize, [terms, premiums])
 
     def update_alerts(changed: DataFrame, batch_id: int) -> None:
@@ -109,11 +101,5 @@ def start_loss_ratio_alerts(
         .groupBy("empresa_id")
         .agg(money_sum("claim_cost").alias("claim_cost"))
     )
-    return _start_updates(costs, feed, checkpoint, update_alerts)
-
-
-def _start_updates(
-    totals: DataFrame, feed: ClaimFeed, checkpoint: str, apply: Callable[[DataFrame, int], None]
-) -> StreamingQuery:
-    writer = totals.writeStream.outputMode("update").foreachBatch(apply).trigger(**feed.trigger)
-    return writer.start(checkpointLocation=checkpoint)
+    writer = costs.writeStream.outputMode("update").foreachBatch(update_alerts)
+    return feed.start(writer, checkpoint)

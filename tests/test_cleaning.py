@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -10,8 +11,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from coverlake import reports
 from coverlake.functions import cleaning
 from coverlake.plans.entities import INSURERS
+from tests.odd_portfolio import odd_rows
 from tests.support import assert_same_rows, evaluate, frame
 
 MARCH_5 = date(2024, 3, 5)
@@ -104,7 +107,7 @@ def plain_money(text):
     number = re.sub(r"R\$\s*", "", text).strip()
     if "," in number:
         number = number.replace(".", "").replace(",", ".").strip()
-    if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)", number) or abs(Decimal(number)) > 10**17:
+    if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)(e\d)?", number) or abs(Decimal(number)) > 10**17:
         return None
     amount = Decimal(number).quantize(Decimal("0.01"), ROUND_HALF_UP)
     return amount if abs(amount) < 10**16 else None
@@ -145,3 +148,21 @@ def test_only_exact_copies_are_dropped_and_extra_columns_pass(spark):
         "operadora_id string, operadora_nome string, `extra.note` string",
     )
     assert_same_rows(INSURERS.silver(raw), [(1, "SOL", "a"), (1, "SOL", "a"), (1, "SOL", " b")])
+
+
+def test_unreadable_values_lists_what_the_plain_rules_reject(spark, odd_folder):
+    plain_rules = {
+        cleaning.clean_id: plain_id,
+        cleaning.clean_date: plain_date,
+        cleaning.clean_money: plain_money,
+        cleaning.clean_count: re.compile(r"\s*[+-]?\d{1,18}\s*").fullmatch,
+    }
+    rejected = Counter(
+        (entity.raw_table, column, value)
+        for entity, rows in odd_rows(seed=1).items()
+        for row in rows
+        for (column, rule), value in zip(entity.rules.items(), row)
+        if value is not None and plain_rules.get(rule, str)(value) is None
+    )
+    found = reports.unreadable_values(spark, odd_folder)
+    assert_same_rows(found, [(*cell, occurrences) for cell, occurrences in rejected.items()])

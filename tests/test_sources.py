@@ -47,6 +47,12 @@ def test_an_extract_may_reorder_and_add_columns_but_not_lack_any(spark, tmp_path
         extract_layout(spark, str(tmp_path), ["a", "c"])
 
 
+def test_an_extract_may_start_with_a_byte_order_mark(spark, tmp_path):
+    (tmp_path / "extract.csv").write_text('"a",b\n1,ç\n', encoding="utf-8-sig")
+    schema, options = extract_layout(spark, str(tmp_path), ["a", "b"])
+    assert_same_rows(spark.read.options(**options).csv(str(tmp_path), schema), [("1", "ç")])
+
+
 @pytest.fixture
 def layer(spark, tmp_path):
     return Layer(spark, tmp_path.name, str(tmp_path / "a folder's name"))

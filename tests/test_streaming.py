@@ -52,6 +52,8 @@ def replay_odd_claims(inbox, start):
         query = start()
         query.awaitTermination()
         assert len(query.recentProgress) == len(files)
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert inbox.feed.spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_silver_claims(spark, inbox, odd_folder):
