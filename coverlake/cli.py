@@ -27,7 +27,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("coverlake").setLevel(logging.INFO)
     namespaces = {layer: getattr(options, layer) for layer in ("bronze", "silver", "gold")}
-    result = options.command(Lakehouse(build_session(), options.root, **namespaces), options)
+    spark = build_session()
+    lakehouse = Lakehouse(spark, options.root, table_format=options.table_format, **namespaces)
+    result = options.command(lakehouse, options)
     if options.output is None:
         result.show(options.show, truncate=40)
     elif options.format == "csv":
@@ -112,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     for layer in ("bronze", "silver", "gold"):
         shared.add_argument(f"--{layer}", metavar="NAMESPACE", help=f"default: {layer}")
+    shared.add_argument("--table-format", help="a format of the catalog, such as iceberg")
     shared.add_argument("--output", help="new folder for the whole result")
     shared.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     shared.add_argument("--show", type=int, default=50, help="rows to print without --output")

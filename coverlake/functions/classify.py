@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coverlake.functions.cleaning import quoted
 from coverlake.functions.measures import reaches_percent
+from coverlake.functions.quoting import quoted
 
 # The ten age bands of Brazilian health-plan regulation, each with the oldest age that it holds.
 AGE_BANDS = {

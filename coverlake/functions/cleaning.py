@@ -14,6 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from coverlake.functions.quoting import quoted, sql_text
+
 # The accented letters of Portuguese, and the plain letter that each one folds to.
 ACCENTED_LETTERS = "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇ"
 PLAIN_LETTERS = "AAAAAEEEEIIIIOOOOOUUUUC"
@@ -53,16 +55,6 @@ STATE_CODES = {
 }
 
 
-def quoted(name: str) -> str:
-    """A name as a SQL identifier, safe for dots, spaces and backticks."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def sql_text(value: str) -> str:
-    """A Python string as a SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def clean_id(column: str) -> Column:
     """The digits of a value as a 64-bit integer: ``EMP-007`` is 7 and ``1.442`` is 1442."""
     text = quoted(column)

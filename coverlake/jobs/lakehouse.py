@@ -15,9 +15,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from coverlake.functions.cleaning import quoted
 from coverlake.functions.dates import Period
 from coverlake.functions.measures import MONEY_TOTAL, count_sum, money_sum, named
+from coverlake.functions.quoting import quoted
 from coverlake.operators.profiling import profile_text_columns
 from coverlake.operators.summaries import labelled, literal_rows, stack
 from coverlake.plans.entities import ENTITIES, Entity
@@ -45,6 +45,9 @@ CONTROL_AMOUNTS = {
     "fct_mensal_contrato": "premio_competencia",
 }
 
+# Each file of the large tables is sorted by date, so that a report on a period skips the rest.
+DATE_ORDER = {"silver_utilizacao": "data_evento", "fct_utilizacao": "sk_data_evento"}
+
 
 class StageError(RuntimeError):
     """A stage of the refresh failed, and no later stage was started."""
@@ -60,6 +63,7 @@ class Lakehouse:
     Each stage reads what the one before it stored, by name, and returns an audit of its own work.
     The namespaces default to ``bronze``, ``silver`` and ``gold``. Without a ``root``, the lakehouse
     lives in scratch space, and its default namespaces get a suffix so as to clash with no others.
+    Silver and gold are versioned Parquet, unless the catalog offers a ``table_format``.
     """
 
     def __init__(
@@ -70,13 +74,18 @@ class Lakehouse:
         bronze: str | None = None,
         silver: str | None = None,
         gold: str | None = None,
+        table_format: str | None = None,
     ) -> None:
         suffix = "" if root else f"_{uuid.uuid4().hex[:12]}"
         self.spark = spark
         self.root = root or scratch_folder(spark, "lakehouse")
-        self.bronze = Layer(spark, bronze or f"bronze{suffix}", join_path(self.root, "bronze"))
-        self.silver = Layer(spark, silver or f"silver{suffix}", join_path(self.root, "silver"))
-        self.gold = Layer(spark, gold or f"gold{suffix}", join_path(self.root, "gold"))
+
+        def layer(name: str, namespace: str | None, stored_as: str | None) -> Layer:
+            return Layer(spark, namespace or name + suffix, join_path(self.root, name), stored_as)
+
+        self.bronze = layer("bronze", bronze, None)
+        self.silver = layer("silver", silver, table_format)
+        self.gold = layer("gold", gold, table_format)
 
     def refresh(
         self, input_root: str, as_of: date = DEFAULT_AS_OF, calendar: Period = DEFAULT_CALENDAR
@@ -133,7 +142,7 @@ class Lakehouse:
 
         with _stage("silver"):
             tables = run_together(self.spark, cleaned, ENTITIES)
-            self.silver.replace(dict(zip(SILVER_TABLES, tables)))
+            self.silver.replace(_in_date_order(dict(zip(SILVER_TABLES, tables))))
         return self._audit(
             counters,
             "rows_in bigint, rows_out bigint, null_values bigint, unreadable_values bigint",
@@ -151,9 +160,8 @@ class Lakehouse:
         counters = {name: Observation() for name in GOLD_TABLES}
         with _stage("gold"):
             tables = GoldModel(self.portfolio(as_of, calendar)).tables()
-            self.gold.replace(
-                {name: _counted_gold(name, table, counters[name]) for name, table in tables.items()}
-            )
+            counted = {name: _counted_gold(name, tables[name], counters[name]) for name in tables}
+            self.gold.replace(_in_date_order(counted))
         return self._audit(
             counters, f"row_count bigint, unresolved_rows bigint, total_amount {MONEY_TOTAL}"
         )
@@ -217,14 +225,14 @@ def gold_refresh(
     extracts: str,
     root: str | None = None,
     as_of: date = DEFAULT_AS_OF,
-    **namespaces: str,
+    **layout: str,
 ) -> DataFrame:
     """Build silver and then gold from a folder of Parquet extracts, and return the gold audit.
 
-    Without ``root``, the tables go to scratch space. ``bronze``, ``silver`` and ``gold`` name the
-    layers in the catalog.
+    Without ``root``, the tables go to scratch space. ``layout`` takes the namespaces and the
+    table format of :class:`Lakehouse`.
     """
-    lakehouse = Lakehouse(spark, root, **namespaces)
+    lakehouse = Lakehouse(spark, root, **layout)
     lakehouse.ingest_parquet(extracts)
     return lakehouse.rebuild(as_of)
 
@@ -239,6 +247,13 @@ def _stage(name: str) -> Iterator[None]:
         raise StageError(name) from error
 
 
+def _in_date_order(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {
+        name: table.sortWithinPartitions(DATE_ORDER[name]) if name in DATE_ORDER else table
+        for name, table in tables.items()
+    }
+
+
 def _counted_silver(entity: Entity, raw: DataFrame, counter: Observation) -> DataFrame:
     """The silver table of an extract, with its audit taken in the same pass."""
     columns = [quoted(column) for column in raw.columns]

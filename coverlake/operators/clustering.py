@@ -17,8 +17,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from coverlake.functions.cleaning import quoted
 from coverlake.functions.measures import named
+from coverlake.functions.quoting import quoted
 
 # The histogram has about this many cells, however many rows and features there are.
 _GRID_CELLS = 65_536

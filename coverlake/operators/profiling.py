@@ -7,8 +7,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverlake.functions.cleaning import quoted, sql_text
 from coverlake.functions.measures import MONEY_TOTAL, count_sum, money_sum, named, percent
+from coverlake.functions.quoting import quoted, sql_text
 from coverlake.operators.summaries import stack
 
 

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from coverlake.sources.storage import completed_folders, join_path
+from coverlake.sources.storage import MARK_COMPLETION, completed_folders, join_path
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
@@ -54,12 +55,14 @@ class KeyedTable:
         )
 
     def _read(self, folders: list[str]) -> DataFrame:
-        schema = f"{self.columns}, _batch bigint, _removed boolean"
         if not folders:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], self._schema())
         locations = [join_path(self.location, name) for name in folders]
-        return self.spark.read.schema(schema).parquet(*locations)
+        return self.spark.read.schema(self._schema()).parquet(*locations)
 
     def _append(self, versions: DataFrame, batch_id: int, kind: str) -> None:
         folder = join_path(self.location, f"{batch_id:012d}-{kind}")
-        versions.to(self._read([]).schema).write.mode("append").parquet(folder)
+        versions.to(self._schema()).write.options(**MARK_COMPLETION).mode("append").parquet(folder)
+
+    def _schema(self) -> StructType:
+        return StructType.fromDDL(f"{self.columns}, _batch bigint, _removed boolean")

@@ -10,9 +10,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from coverlake.functions.cleaning import quoted, sql_text
+from coverlake.functions.quoting import quoted, sql_text
 from coverlake.session import run_together
-from coverlake.sources.storage import completed_folders, join_path, qualified
+from coverlake.sources.storage import MARK_COMPLETION, completed_folders, join_path, qualified
 
 
 @dataclass(frozen=True)
@@ -23,11 +23,17 @@ class Layer:
     folder, ``<location>/<table>/<version>``, and the table's catalog name is a view that is then
     switched to that folder. Readers see the old table or the new one, never a part of either, and
     the schema is free to change. Older versions are left in place for queries still reading them.
+
+    Attributes:
+        namespace: a database name, optionally preceded by ``<catalog>.``.
+        table_format: a transactional format that the namespace's catalog provides, such as
+            ``iceberg``. Tables are then replaced through that catalog instead.
     """
 
     spark: SparkSession
     namespace: str
     location: str
+    table_format: str | None = None
 
     def table(self, name: str) -> DataFrame:
         """The current content of one table."""
@@ -35,9 +41,9 @@ class Layer:
 
     def table_names(self) -> list[str]:
         """The names that the catalog lists in this layer."""
-        if not self.spark.catalog.databaseExists(quoted(self.namespace)):
+        if not self.spark.catalog.databaseExists(self._catalog_name()):
             return []
-        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.namespace)}").collect()
+        listed = self.spark.sql(f"SHOW TABLES IN {self._catalog_name()}").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
     def tables(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
@@ -46,18 +52,33 @@ class Layer:
         return dict(zip(names, run_together(self.spark, self.table, names)))
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several tables. None of them changes unless all of them were written."""
+        """Replace several tables, each whole or not at all.
+
+        With plain Parquet, none of them changes unless all of them were written.
+        """
         version = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        run_together(
-            self.spark, lambda name: tables[name].write.parquet(self._folder(name, version)), tables
-        )
-        self._publish(tables, version)
+
+        def replace_in_catalog(name: str) -> None:
+            writer = tables[name].writeTo(self._catalog_name(name)).using(self.table_format)
+            writer.tableProperty("location", self._folder(name)).createOrReplace()
+
+        def write_version(name: str) -> None:
+            tables[name].write.options(**MARK_COMPLETION).parquet(self._folder(name, version))
+
+        if self.table_format:
+            self._create_namespace()
+            run_together(self.spark, replace_in_catalog, tables)
+        else:
+            run_together(self.spark, write_version, tables)
+            self._publish(tables, version)
 
     def attach(self, names: Iterable[str]) -> bool:
-        """Register the newest version in which all the named tables are complete, if there is one.
+        """Register the newest Parquet version that has all the named tables, if there is one.
 
         This is for sessions whose catalog does not outlive them.
         """
+        if self.table_format:
+            return False
         names = list(names)
         versions = set.intersection(
             *(set(completed_folders(self.spark, self._folder(name))) for name in names)
@@ -92,11 +113,11 @@ class Layer:
         run_together(self.spark, switch, names)
 
     def _create_namespace(self) -> None:
-        namespace, location = quoted(self.namespace), sql_text(self._folder())
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {location}")
+        location = sql_text(self._folder())
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._catalog_name()} LOCATION {location}")
 
-    def _catalog_name(self, name: str) -> str:
-        return f"{quoted(self.namespace)}.{quoted(name)}"
+    def _catalog_name(self, *table: str) -> str:
+        return ".".join(map(quoted, [*self.namespace.split("."), *table]))
 
     def _folder(self, *names: str) -> str:
         return qualified(self.spark, join_path(self.location, *names))

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Write options for folders that ``completed_folders`` must find, whatever the cluster's default.
+MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def join_path(folder: str, *names: str) -> str:
     """A location below ``folder``, which may be a plain path or a URI."""

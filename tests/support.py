@@ -84,7 +84,7 @@ def defined_rows(query: str, folder: str) -> pd.DataFrame:
 def physical_plan(df: DataFrame) -> str:
     """The text that ``explain`` prints."""
     with redirect_stdout(io.StringIO()) as printed:
-        df.explain()
+        df.explain("formatted")
     return printed.getvalue()
 
 

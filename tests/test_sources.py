@@ -9,6 +9,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrameWriterV2
 
 from coverlake.sources.csv_files import extract_layout, read_csv, write_csv
 from coverlake.sources.keyed_table import KeyedTable
@@ -80,6 +81,15 @@ def test_one_failed_write_keeps_every_table_as_it_was(spark, layer):
     assert not later_session.attach(["never_written"])
 
 
+def test_a_transactional_format_is_replaced_through_the_catalog(spark, tmp_path, monkeypatch):
+    # Spark's built-in catalog cannot replace a table, so creating one stands in for that.
+    monkeypatch.setattr(DataFrameWriterV2, "createOrReplace", DataFrameWriterV2.create)
+    layer = Layer(spark, "spark_catalog.transactional", str(tmp_path), table_format="orc")
+    layer.replace({"numbers": spark.range(3)})
+    assert {name: table.count() for name, table in layer.tables().items()} == {"numbers": 3}
+    assert spark.read.orc(str(tmp_path / "numbers")).count() == 3
+
+
 def test_registering_files_never_drops_a_managed_table(spark, layer, tmp_path):
     layer.replace({"a": spark.range(1)})
     spark.range(4).write.saveAsTable(f"{layer.namespace}.precious")
