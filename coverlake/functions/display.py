@@ -23,8 +23,10 @@ def display_name(label: str) -> Column:
     """A cleaned label as people write it: ``SALA DE CIRURGIA`` becomes ``Sala de Cirurgia``."""
     fixed_names = F.create_map(*(F.lit(text) for pair in DISPLAY_NAMES.items() for text in pair))
     words = F.regexp_extract_all(F.lower(label), F.lit(r"\S+"), 0)
+    # Most labels are a single word, which needs no splitting.
     return F.coalesce(
         F.try_element_at(fixed_names, F.col(label)),
+        F.when(~F.col(label).rlike(r"\s"), _capitalised(F.lower(label))),
         F.array_join(F.transform(words, _capitalised), " "),
     )
 

@@ -9,7 +9,7 @@ from coverlake.functions.classify import ADMISSION, DIAGNOSTIC, ELECTIVE, URGENT
 from coverlake.functions.measures import money_ratio, money_sum, named
 from coverlake.operators.ranking import rank_rows
 from coverlake.plans.entities import MEMBERS
-from coverlake.plans.gold import COMPANY_ATTRIBUTES, PLAN_ATTRIBUTES
+from coverlake.plans.gold import COMPANY_ATTRIBUTES, MEMBER_ATTRIBUTES, PLAN_ATTRIBUTES
 from coverlake.plans.portfolio import Portfolio
 
 # The labels of high-cost claimants and of all other members, and the customary size of the first.
@@ -50,7 +50,11 @@ def with_member_attributes(
     """
     if not attributes:
         return per_member.join(portfolio.ids(MEMBERS), "beneficiario_id")
-    rows = per_member.join(portfolio.members, "beneficiario_id")
+    if set(attributes) & set(MEMBER_ATTRIBUTES):
+        members = portfolio.members
+    else:
+        members = portfolio.registry(MEMBERS, "contrato_id", "empresa_id")
+    rows = per_member.join(members, "beneficiario_id")
     if set(attributes) & set(COMPANY_ATTRIBUTES):
         rows = portfolio.link(rows, MEMBERS, portfolio.companies, "empresa_id")
     if set(attributes) & set(PLAN_ATTRIBUTES):

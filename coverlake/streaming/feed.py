@@ -17,12 +17,8 @@ from coverlake.plans.entities import CLAIMS
 from coverlake.sources.csv_files import READ_OPTIONS, text_schema
 
 # The streams remember every distinct row that they have seen, which would outgrow the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_STORE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -48,14 +44,13 @@ class ClaimFeed:
         """Start a query on this feed, or resume it from ``checkpoint``.
 
         Its state goes to RocksDB, unless the session has chosen a store. A query copies the
-        session's settings as it starts, so they are needed for that moment only.
+        session's settings as it starts, so the choice is needed for that moment only.
         """
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         with ExitStack() as restore:
-            for name, value in _STATE_ON_DISK.items():
-                if self.spark.conf.get(name, None) is None:
-                    self.spark.conf.set(name, value)
-                    restore.callback(self.spark.conf.unset, name)
+            if self.spark.conf.get(_STORE_SETTING, None) is None:
+                self.spark.conf.set(_STORE_SETTING, _STORE_ON_DISK)
+                restore.callback(self.spark.conf.unset, _STORE_SETTING)
             return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
     def claims(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -10,7 +11,7 @@ from coverlake import reports
 from coverlake.definitions import defined_names, definition
 from coverlake.jobs import lakehouse, results
 from coverlake.plans import tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 RESULTS = {
     name: getattr(module, name)
@@ -19,6 +20,8 @@ RESULTS = {
     if hasattr(module, name)
 }
 
+UNSCALABLE_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+
 # The session for each dataset. The odd one also takes the paths that are meant for large data.
 SESSIONS = {"small_folder": "spark", "odd_folder": "spread_spark", "empty_folder": "spark"}
 
@@ -28,7 +31,9 @@ def comparisons(request):
     """The selected comparisons, already under way: each leaves most cores idle on its own."""
 
     def compare(spark, folder, name):
-        assert_matches_sql(RESULTS[name](spark, folder), definition(name), folder)
+        result = RESULTS[name](spark, folder)
+        assert not re.search(UNSCALABLE_OPERATORS, physical_plan(result))
+        assert_matches_sql(result, definition(name), folder)
 
     selected = (
         (item.callspec.params["dataset"], item.callspec.params["name"])
