@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from coverlake.functions.dates import Period
 from coverlake.functions.measures import MONEY_TOTAL, count_sum, money_sum, named
 from coverlake.functions.quoting import quoted
-from coverlake.operators.profiling import profile_text_columns
+from coverlake.operators.profiling import profile_text_columns, with_inferred_types
 from coverlake.operators.summaries import labelled, literal_rows, stack
 from coverlake.plans.entities import ENTITIES, Entity
 from coverlake.plans.gold import GOLD_TABLES, GoldModel
@@ -178,6 +178,10 @@ class Lakehouse:
         """The stored silver tables as a source for reports, which then need not clean anything."""
         return StoredPortfolio(self.spark, self.silver.tables(SILVER_TABLES), as_of, calendar)
 
+    def typed_bronze(self, name: str) -> DataFrame:
+        """A bronze table with numeric types wherever all values allow it, for exploring it."""
+        return with_inferred_types(self.bronze.table(name))
+
     def bronze_profile(self) -> DataFrame:
         """Rows, filled values, distinct values and characters of every bronze column.
 

@@ -60,6 +60,12 @@ def infer_column_types(df: DataFrame) -> DataFrame:
     )
 
 
+def with_inferred_types(df: DataFrame) -> DataFrame:
+    """Cast each text column to the type that :func:`infer_column_types` finds for it."""
+    types = dict(infer_column_types(df).select("column_name", "inferred_type").collect())
+    return df.select(*(F.col(quoted(name)).try_cast(types[name]).alias(name) for name in types))
+
+
 def find_unreadable(raw: DataFrame, rules: Mapping[str, Callable[[str], Column]]) -> DataFrame:
     """Each ``raw_value`` that its column's rule turns into null, with its ``occurrences``."""
     lost = (

@@ -121,15 +121,14 @@ def histogram(
     bins[edges[-2]] = values.between(edges[-2], edges[-1])
     widths = F.create_map(*(F.lit(x) for low, high in pairwise(edges) for x in (low, high - low)))
     in_range = count_sum(weights, values.between(edges[0], edges[-1]))
-    return (
-        by_scope(
-            df,
-            "bin_from",
-            bins,
-            lambda in_bin: {"count": count_sum(weights, in_bin)},
-            overall={"_in_range": in_range, **(overall or {})},
-            by=by,
-        )
-        .withColumn("density", ratio("count", widths[F.col("bin_from")] * F.col("_in_range")))
-        .drop("_in_range")
+    overall = overall or {}
+    counts = by_scope(
+        df,
+        "bin_from",
+        bins,
+        lambda in_bin: {"count": count_sum(weights, in_bin)},
+        overall={"_in_range": in_range, **overall},
+        by=by,
     )
+    density = ratio("count", widths[F.col("bin_from")] * F.col("_in_range"))
+    return counts.select(*by, "bin_from", "count", density.alias("density"), *overall)

@@ -76,20 +76,20 @@ def hcc_age_profile(
     source: Source,
     top_percent: float = HIGH_COST_PERCENT,
     edges: Sequence[int] = AGE_BIN_EDGES,
+    per_member: bool = False,
 ) -> DataFrame:
-    """Each group's age histogram and median age. A member counts once for each claim."""
+    """Each group's age histogram and median age, over ``claims`` or else over ``members``."""
     usage = member_usage(open_portfolio(spark, source), "idade")
     ages = (
         with_claimant_group(usage.select("beneficiario_id", "cost", "rows", "idade"), top_percent)
         .dropna(subset="idade")
         .groupBy("claimant_group", "idade")
-        .agg(F.sum("rows").alias("rows"))
+        .agg((F.count("*") if per_member else F.sum("rows")).alias("rows"))
     )
     median = {"median_age": F.percentile("idade", 0.5, F.col("rows"))}
     bins = histogram(ages, "idade", edges, by=["claimant_group"], weight="rows", overall=median)
-    return bins.select(
-        "claimant_group", *named(age_from="bin_from", claims="count"), "density", "median_age"
-    )
+    counted = "members" if per_member else "claims"
+    return bins.withColumnsRenamed({"bin_from": "age_from", "count": counted})
 
 
 def hcc_event_mix(

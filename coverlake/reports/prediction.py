@@ -23,6 +23,11 @@ _PLAUSIBLE_AGES = (0, 110)
 # The ridge penalty weighs as much as this many members, so it only matters in a small portfolio.
 _PRIOR_MEMBERS = 5.0
 
+# A regression needs this many members of each class. With fewer, the odds are taken to grow with
+# the square root of past cost.
+_MIN_CLASS_SIZE = 10
+_ASSUMED_COST_WEIGHT = 0.5
+
 # Coefficients are cut to this many decimals, which removes the effect of the order of additions.
 _DECIMALS = 5
 
@@ -60,7 +65,7 @@ def high_cost_prediction(
 
     examples = history.where("earlier.claims > 0").select(
         *named(
-            features=array_to_vector(F.array(*_features("earlier", earlier))),
+            features=F.array(*_features("earlier", earlier)),
             label=(F.col("prior.cost") > threshold).cast("double"),
         )
     )
@@ -106,10 +111,20 @@ def _features(use: str, period: Period) -> list[Column]:
 
 
 def _fit_logistic(examples: DataFrame) -> tuple[float, list[float]]:
-    """The intercept and weights. Without both classes, only a smoothed base rate can be learnt."""
-    size, positives = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-    if positives in (0, size):
-        return float(np.log((positives + 1) / (size - positives + 1))), []
-    model = LogisticRegression(regParam=_PRIOR_MEMBERS / size).fit(examples)
-    intercept, *weights = np.round([model.intercept, *model.coefficients], _DECIMALS).tolist()
+    """The intercept and the weights of the leading features.
+
+    With too few examples of either class, only the base rate is learnt. Scores are then spread
+    around it by past cost, the first feature, with a fixed weight.
+    """
+    size, positives, mean_log_cost = examples.selectExpr(
+        "count(*)", "count_if(label = 1)", "zeroifnull(avg(features[0]))"
+    ).first()
+    if min(positives, size - positives) < _MIN_CLASS_SIZE:
+        base_odds = (positives + 1) / (size - positives + 1)
+        fitted = [np.log(base_odds) - _ASSUMED_COST_WEIGHT * mean_log_cost, _ASSUMED_COST_WEIGHT]
+    else:
+        vectors = examples.withColumn("features", array_to_vector("features"))
+        model = LogisticRegression(regParam=_PRIOR_MEMBERS / size).fit(vectors)
+        fitted = [model.intercept, *model.coefficients]
+    intercept, *weights = np.round(fitted, _DECIMALS).tolist()
     return intercept, weights

@@ -55,10 +55,22 @@ def test_nothing_dated_in_the_outcome_period_moves_a_score(spark, spread_spark,
     assert scores(spread_spark, portfolio("eventful", "2024-07-01", costly)) == unchanged
 
 
-def test_without_history_every_member_gets_the_same_score(spark, tmp_path, empty_folder):
+def test_a_lone_member_without_history_gets_even_odds(spark, tmp_path, empty_folder):
     rows = {
         MEMBERS: [raw_row(MEMBERS, beneficiario_id=1)],
         CLAIMS: [raw_row(CLAIMS, beneficiario_id=1, data_evento="2024-01-01")],
     }
     assert scores(spark, write_extracts(tmp_path, rows)) == {1: pytest.approx(0.5)}
     assert scores(spark, empty_folder) == {}
+
+
+def test_without_history_scores_follow_past_cost(spark, tmp_path):
+    rows = {
+        MEMBERS: [raw_row(MEMBERS, beneficiario_id=member) for member in range(4)],
+        CLAIMS: [
+            raw_row(CLAIMS, beneficiario_id=m, data_evento="2024-01-01", valor_sinistro=100**m)
+            for m in range(4)
+        ],
+    }
+    found = scores(spark, write_extracts(tmp_path, rows))
+    assert 0 < found[0] < found[1] < found[2] < found[3] < 1
