@@ -44,22 +44,22 @@ def run_sql(
     tables: Mapping[str, DataFrame],
     statement: str,
     parameters: Mapping[str, Any] | None = None,
-    result_folder: str | None = None,
 ) -> DataFrame:
-    """Answer a Spark SQL query over named tables, store the answer as Parquet and return it.
+    """A Spark SQL query over named tables, with ``parameters`` for its ``:name`` markers.
 
     The tables are exposed as common table expressions around the query. So their names clash with
     nothing in the session, and a statement that would change data is a syntax error.
-
-    Args:
-        parameters: values for the statement's ``:name`` markers.
-        result_folder: a folder that does not exist yet; by default, one in scratch space.
     """
     exposed = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
     query = statement.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-    answer = spark.sql(f"WITH {exposed} (\n{query}\n)", args=dict(parameters or {}), **tables)
-    folder = result_folder or scratch_folder(spark, "results")
-    answer.write.parquet(folder)
+    return spark.sql(f"WITH {exposed} (\n{query}\n)", args=dict(parameters or {}), **tables)
+
+
+def store_result(answer: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write an answer to a new Parquet folder, by default in scratch space, and read it back."""
+    spark = answer.sparkSession
+    folder = folder or scratch_folder(spark, "results")
+    answer.write.mode("errorifexists").parquet(folder)
     return spark.read.schema(answer.schema).parquet(folder)
 
 
@@ -69,12 +69,12 @@ def sql_over_gold(
     statement: str = INSURER_QUARTERS_STATEMENT,
     result_folder: str | None = None,
 ) -> DataFrame:
-    """Run SQL over the nine gold tables of a source, computing only what the statement reads.
+    """Run SQL over the nine gold tables of a source, and store the answer.
 
     The default statement gives sales, earned premium and claims per insurer and quarter.
     """
     tables = GoldModel(open_portfolio(spark, source)).tables()
-    return run_sql(spark, tables, statement, result_folder=result_folder)
+    return store_result(run_sql(spark, tables, statement), result_folder)
 
 
 def result_csv_roundtrip(
