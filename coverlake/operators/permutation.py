@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from coverlake.functions.measures import named
 from coverlake.operators.resampling import Margins, permuted_sums
-from coverlake.operators.summaries import stack
+from coverlake.operators.summaries import literal_rows, stack
 from coverlake.session import run_together
 from coverlake.sources.storage import materialize
 
@@ -54,7 +55,6 @@ def permutation_test(
         ``p_value`` (the share of resamples with at least that range) and ``chance_p95`` (the 95th
         percentile of their ranges). The last three are null without observations.
     """
-    spark = df.sparkSession
     # Decimals are counted in units of their last digit, which doubles add up exactly.
     units = [10 ** getattr(df.schema[measure].dataType, "scale", 0) for measure in measures]
     values = [f"value_{index}" for index in range(len(measures))]
@@ -81,9 +81,9 @@ def permutation_test(
         .groupBy("dimension", "resample", "group", "size")
         .agg(*totals)
     )
-    every_test = spark.range(0, len(dimensions) * len(measures), 1, 1).selectExpr(
-        f"int(id div {len(measures)}) AS dimension", f"int(id % {len(measures)}) AS measure"
-    )
+    # A row without a range keeps a test that has no observations in the result.
+    tests = product(range(len(dimensions)), range(len(measures)))
+    every_test = literal_rows(df.sparkSession, tests, "dimension int, measure int")
     unit = F.lit(units)[F.col("measure")]
     return _compare(stack(_ranges(stack(observed, permuted), values), every_test)).select(
         *named(

@@ -17,6 +17,7 @@ from coverlake.reports.cohorts import (
     cohort_chi_square,
     cohort_profile,
     cohort_stability,
+    cohort_transitions,
     kmeans_cohorts,
     standardized_usage,
 )
@@ -109,6 +110,7 @@ __all__ = [
     "cohort_chi_square",
     "cohort_profile",
     "cohort_stability",
+    "cohort_transitions",
     "company_risk_bands",
     "contracts_in_force",
     "copay_effect",

@@ -220,6 +220,25 @@ def cohort_stability(
     )
 
 
+def cohort_transitions(
+    spark: SparkSession,
+    source: Source,
+    settings: CohortSettings = STANDARD_COHORTS,
+    months: int = 12,
+) -> DataFrame:
+    """How many members moved from each cluster to each other, and their share of its members.
+
+    A null cluster stands for a period without usable claims: newcomers, or members gone quiet.
+    """
+    moves = (
+        cohort_stability(spark, source, settings, months)
+        .groupBy("cluster_before", "cluster_after")
+        .agg(F.count("*").alias("members"))
+    )
+    from_cluster = F.sum("members").over(Window.partitionBy("cluster_before"))
+    return moves.withColumn("pct_cluster_before", percent("members", from_cluster))
+
+
 def _can_be_clustered(claims: Column, cost: Column) -> Column:
     return (claims >= 1) & (cost >= 0)
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from coverlake import reports
 from coverlake.functions.classify import AGE_BANDS
+from coverlake.plans.entities import CLAIMS, MEMBERS
 from coverlake.reports.cohorts import COHORTS, STANDARD_COHORTS, TESTED_DIMENSIONS
 from tests import brute_force
-from tests.support import assert_same_rows, defined_rows
+from tests.support import assert_same_rows, defined_rows, raw_row, write_extracts
 
 
 @pytest.fixture(scope="module", params=["medium_folder", "odd_folder"])
@@ -118,6 +121,25 @@ def test_cohort_stability_applies_the_earlier_clusters_to_the_later_period(spark
     assert list(found.stayed.dropna()) == list(in_both.cluster_before == in_both.cluster_after)
 
 
+def test_cohort_transitions_count_every_member_once(spark, odd_folder):
+    members = reports.cohort_stability(spark, odd_folder).collect()
+    moves = Counter((member.cluster_before, member.cluster_after) for member in members)
+    origins = Counter(member.cluster_before for member in members)
+    assert_same_rows(
+        reports.cohort_transitions(spark, odd_folder),
+        [(*move, count, 100 * count / origins[move[0]]) for move, count in moves.items()],
+    )
+
+
+def test_nobody_is_clustered_if_nobody_claimed_in_the_earlier_period(spark, tmp_path):
+    rows = {
+        MEMBERS: [raw_row(MEMBERS, beneficiario_id=1)],
+        CLAIMS: [raw_row(CLAIMS, beneficiario_id=1, data_evento="2024-07-01", valor_sinistro=5)],
+    }
+    found = reports.cohort_stability(spark, write_extracts(tmp_path, rows))
+    assert_same_rows(found, [(1, None, None, 1, 5.0, None, None, None)])
+
+
 @pytest.mark.parametrize(
     ("report", "expected"),
     [

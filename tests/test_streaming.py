@@ -13,10 +13,12 @@ from coverlake import RawPortfolio, streaming
 from coverlake.definitions import definition
 from coverlake.plans.entities import CLAIMS, COMPANIES, CONTRACTS, MEMBERS
 from coverlake.sources.keyed_table import KeyedTable
+from coverlake.streaming.feed import combine_in_task
 from tests.odd_portfolio import odd_rows
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    frame,
     raw_row,
     text_table,
     write_extracts,
@@ -56,6 +58,12 @@ def replay_odd_claims(inbox, start):
     assert inbox.feed.spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_only_truly_equal_rows_are_combined_within_a_task(spark):
+    distinct = [(None, "a"), ("a", None), ("", "a"), ("a", ""), ("a", " "), (None, None)]
+    rows = frame(spark, distinct * 50, "left string, right string").repartition(1)
+    assert_same_rows(combine_in_task(rows, rows.columns), distinct)
+
+
 def test_silver_claims(spark, inbox, odd_folder):
     replay_odd_claims(
         inbox, lambda: streaming.start_silver_claims(inbox.feed, inbox.table, inbox.checkpoint)
