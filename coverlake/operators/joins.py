@@ -49,6 +49,8 @@ def lookup(
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how, null_safe=null_safe)
 
+    # Spark's own estimate shrinks with every column dropped, and would broadcast millions of rows.
+    table = table.hint("merge")
     if probe is None:
         rows = probe = materialize(rows)
     fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))

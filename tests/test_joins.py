@@ -63,6 +63,15 @@ def test_only_a_table_of_known_small_size_is_broadcast(spark):
     assert "Broadcast" not in physical_plan(lookup(large, large, "id"))
 
 
+def test_a_narrow_view_of_a_large_table_is_not_broadcast_on_a_low_estimate(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    wide = materialize(session.range(100_000).withColumns({f"c{i}": F.lit("") for i in range(20)}))
+    narrow = wide.select("id")
+    assert "Broadcast" in physical_plan(wide.join(narrow, "id"))
+    assert "Broadcast" not in physical_plan(lookup(wide, narrow, "id", "inner", probe=wide))
+
+
 def test_a_lookup_cannot_keep_unmatched_table_rows(rows, table):
     with pytest.raises(ValueError, match="full"):
         lookup(rows, table, "key", "full")
