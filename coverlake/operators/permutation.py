@@ -17,7 +17,8 @@ from coverlake.operators.summaries import literal_rows, stack
 from coverlake.session import run_together
 from coverlake.sources.storage import materialize
 
-# Blocks grow beyond ``block_rows`` only once there are this many of them.
+# A block holds about this many keys and values, and more only once there are this many blocks.
+_BLOCK_VALUES = 100_000
 _MAX_BLOCKS = 65_536
 
 # Resamples are drawn in batches of this many, or fewer if there are very many groups.
@@ -36,7 +37,7 @@ def permutation_test(
     dimensions: Sequence[str],
     resamples: int = 4000,
     seed: int = 42,
-    block_rows: int = 50_000,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Test every measure against every dimension for a real difference between group means.
 
@@ -49,12 +50,14 @@ def permutation_test(
     Args:
         key: a column that identifies a row.
         measures: numeric columns. Rows in which any is null are left out.
+        block_rows: by default, as many as a core can shuffle within its own cache.
 
     Returns:
         Per ``dimension`` and ``measure``: ``observations``, ``group_count``, ``observed_range``,
         ``p_value`` (the share of resamples with at least that range) and ``chance_p95`` (the 95th
         percentile of their ranges). The last three are null without observations.
     """
+    block_rows = block_rows or math.ceil(_BLOCK_VALUES / (len(measures) + 1))
     # Decimals are counted in units of their last digit, which doubles add up exactly.
     units = [10 ** getattr(df.schema[measure].dataType, "scale", 0) for measure in measures]
     values = [f"value_{index}" for index in range(len(measures))]
