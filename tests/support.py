@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import csv
-import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -82,10 +80,9 @@ def defined_rows(query: str, folder: str) -> pd.DataFrame:
 
 
 def physical_plan(df: DataFrame) -> str:
-    """The text that ``explain`` prints."""
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
+    """The text that ``explain`` prints, without capturing output, which threads would share."""
+    helpers = df.sparkSession._jvm.PythonSQLUtils
+    return helpers.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
