@@ -5,6 +5,11 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,30 +19,57 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Write options for folders that ``completed_folders`` must find, whatever the cluster's default.
 MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# The folders handed out since the innermost ``scratch_scope`` was entered, if there is one.
+_scoped_folders: ContextVar[list[tuple[Any, Any]] | None] = ContextVar("scratch", default=None)
+
 
 def join_path(folder: str, *names: str) -> str:
     """A location below ``folder``, which may be a plain path or a URI."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving, the scratch folders that were made inside, and no others.
+
+    A long-lived session should wrap each piece of work in a scope. Results must be written or
+    collected before the scope ends, as they may read those folders.
+    """
+    folders: list[tuple[Any, Any]] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for file_system, path in folders:
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A location that nothing has used yet, inside the session's shared checkpoint folder."""
-    return join_path(_checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+    """An unused location, in a folder made for it inside the session's shared checkpoint folder.
+
+    That folder goes when the enclosing :func:`scratch_scope` ends, or else with the application.
+    """
+    folder = join_path(_scratch_root(spark), f"coverlake-{uuid.uuid4().hex}")
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    if (folders := _scoped_folders.get()) is not None:
+        folders.append((file_system, path))
+    return join_path(folder, purpose)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into shared storage and return a frame that reads it back.
+def materialize(df: DataFrame, **write_options: str) -> DataFrame:
+    """Compute ``df`` once into a :func:`scratch_folder` and return a frame that reads it back.
 
     This cuts the lineage of a result that is used more than once, and it survives the loss of any
     executor. Being Parquet, the copy also has a known size for later joins and lets each reader
-    take only its columns. The folder written here is removed when the application ends.
+    take only its columns.
     """
-    spark = df.sparkSession
-    location = scratch_folder(spark, "step")
-    df.write.mode("errorifexists").parquet(location)
-    file_system, path = _resolve(spark, location)
-    file_system.deleteOnExit(path)
-    return spark.read.schema(df.schema).parquet(location)
+    location = scratch_folder(df.sparkSession, "step")
+    df.write.options(**write_options).parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -53,15 +85,20 @@ def completed_folders(spark: SparkSession, location: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in found)
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="coverlake-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    """Scratch space for a local session that names none. A cluster never gets here."""
+    return Path(tempfile.mkdtemp(prefix="coverlake-")).as_uri()
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
