@@ -10,12 +10,73 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake.functions.measures import named
+from coverlake.llm import chat_template
 from coverlake.llm.corpus import SPACE, read_table
 from coverlake.llm.decontamination import remove_leaks
+from coverlake.llm.mixing import plan_mix
+from coverlake.llm.quality import judge_quality
+from coverlake.llm.reply_trees import format_best_branches, thread_turns
+from coverlake.llm.secret_scan import BASE_RULES, find_secrets
 from coverlake.llm.simhash import near_duplicate_groups
+from coverlake.llm.site_templates import extract_main_text
 from coverlake.llm.spans import total_length
 from coverlake.llm.substring_dedup import remove_repeats
 from coverlake.llm.suffix_dedup import remove_repeated_bytes
+from coverlake.llm.toxicity import ToxicityModel, train_toxicity
+
+# The weights of the production mix, repeated over the sources in the order of their names.
+SOURCE_WEIGHTS = (1, 2, 3)
+
+
+def is_held_out() -> Column:
+    """Whether a row belongs to the fifth of the documents that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The production classifier, which has seen neither text nor label of a held-out row."""
+    return train_toxicity(docs.where(~is_held_out()), labels.where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether it was held out of training."""
+    docs = read_table(spark, folder, "documents")
+    model = toxicity_model(docs, read_table(spark, folder, "labels"))
+    scored = docs.select("doc_id", *named(held_out=is_held_out(), score=model.score()))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Format a log of turns, and read each conversation and its loss mask back from the result."""
+    text = F.col("text")
+    read_back = format_best_branches(thread_turns(turns)).withColumns(
+        {
+            "turns": chat_template.parse(text),
+            "trained": F.array_join(chat_template.loss_texts(text, F.col("loss_spans")), ""),
+        }
+    )
+    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
+    return read_back.select(
+        "conv_id",
+        *named(
+            n_turns=_count("turns"),
+            turns_sha256=F.sha2(F.array_join(lines, ""), 256),
+            loss_chars=F.length("trained").cast("long"),
+            loss_sha256=F.sha2("trained", 256),
+            formatted_chars=F.length(text).cast("long"),
+        ),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page, and its length."""
+    return extract_main_text(read_table(spark, folder, "pages")).select(
+        "page_id",
+        "url",
+        "text",
+        F.length("text").cast("long").alias("n_chars"),
+        "n_template_blocks",
+    )
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,6 +85,31 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the production mix takes from each document, beside its source's target."""
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    plan = plan_mix(read_table(spark, folder, "documents"), SOURCE_WEIGHTS)
+    return plan.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, and counts and a digest of the base kinds."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column | str) -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(spans, ",")
+
+    base = [rule.kind for rule in BASE_RULES]
+    return find_secrets(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(_count(of_kind(kind)).alias(f"n_{kind}") for kind in base),
+        *named(base_sha256=F.sha2(listed(of_kind(*base)), 256), spans=listed("secrets")),
+    )
+
+
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in strings of 200 bytes that the corpus holds twice."""
     return remove_repeated_bytes(read_table(spark, folder, "documents")).select(
@@ -37,6 +123,15 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality counts, whether it is kept, and the signals that speak against it."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = judge_quality(read_table(spark, folder, "documents"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "outliers").withColumn(
+        "outliers", F.array_join("outliers", ",")
+    )
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document come from benchmark items, and from which."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
