@@ -29,9 +29,6 @@ _SEED_CANDIDATES = 3
 _SETTLED_SHIFT = 1e-3
 _MAX_PASSES = 300
 
-# Starts leave the histogram all but converged. One that trails the best by more stops there.
-_CONTENDING = 1.005
-
 # Statistics are cut to this many decimals, which removes the effect of the order of additions.
 _DECIMALS = 11
 
@@ -86,37 +83,43 @@ class KMeansModel:
 
 
 def fit_kmeans(
-    df: DataFrame, features: Sequence[str], k: int, *, starts: int = 10, seed: int = 42
+    df: DataFrame,
+    features: Sequence[str],
+    k: int,
+    *,
+    starts: int = 10,
+    seed: int = 42,
+    max_passes: int = _MAX_PASSES,
 ) -> KMeansModel:
     """The best of ``starts`` runs of Lloyd's algorithm from k-means++ seeds.
 
-    The features must be standardised and not null. ``df`` is read several times, so it should be
-    stored. There are fewer than ``k`` centres only if there are fewer distinct points.
+    Every distinct start is run to convergence on all rows. The features must be standardised and
+    not null. ``df`` is read once per pass, so it should be stored. There are fewer than ``k``
+    centres only if there are fewer distinct points.
+
+    Raises:
+        RuntimeError: if a start is still moving after ``max_passes``.
     """
     points, weights = _histogram(df, features)
     if not len(points):
         return KMeansModel(points, 0.0)
     rng = np.random.default_rng(seed)
     moving = [_settle(points, weights, _seeds(points, weights, k, rng)) for _ in range(starts)]
-    moving = list({centres.tobytes(): centres for centres in moving}.values())
 
     settled: list[KMeansModel] = []
-    for passes_left in reversed(range(_MAX_PASSES)):
-        previous, moving = moving, []
-        models = _lloyd_pass(df, features, previous)
-        best = min(model.inertia for model in models + settled)
-        for before, model in zip(previous, models):
+    for _ in range(max_passes):
+        previous, moving = list({centres.tobytes(): centres for centres in moving}.values()), []
+        for before, model in zip(previous, _lloyd_pass(df, features, previous)):
             after = model.centres
             if len(after) < k:
                 after = np.vstack([after, *_farthest_point(df, features, model)])
-            can_win = len(after) > len(model.centres) or model.inertia <= best * _CONTENDING
-            if passes_left and can_win and _has_moved(before, after):
+            if _has_moved(before, after):
                 moving.append(after)
             else:
                 settled.append(model)
         if not moving:
-            break
-    return min(settled, key=lambda model: float(f"{model.inertia:.{_DECIMALS}g}"))
+            return min(settled, key=lambda model: float(f"{model.inertia:.{_DECIMALS}g}"))
+    raise RuntimeError(f"{len(moving)} k-means starts did not converge in {max_passes} passes.")
 
 
 def _histogram(df: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:

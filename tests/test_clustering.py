@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from coverlake.operators import clustering
 from coverlake.operators.clustering import fit_kmeans, fit_log_scales
 from tests import brute_force
 from tests.support import frame
@@ -36,6 +37,26 @@ def test_a_shapeless_cloud_converges_whatever_the_row_order(spark, spread_spark)
     assert np.allclose(cluster(spread_spark, points[::-1])[0].centres, model.centres, atol=1e-10)
 
 
+def test_every_start_runs_until_it_stands_still_and_the_pass_limit_raises(spark, monkeypatch):
+    # Beyond the histogram's last cells, so that the starts leave it far from converged.
+    points = np.random.default_rng(4).normal(size=(300, 2)) * 60
+    table = frame(spark, points.tolist(), "x double, y double")
+    with pytest.raises(RuntimeError, match="did not converge in 1 passes"):
+        fit_kmeans(table, FEATURES, 5, max_passes=1)
+
+    moves, lloyd_pass = {}, clustering._lloyd_pass
+
+    def recorded(df, features, runs):
+        models = lloyd_pass(df, features, runs)
+        moves.update({run.tobytes(): (run, model.centres) for run, model in zip(runs, models)})
+        return models
+
+    monkeypatch.setattr(clustering, "_lloyd_pass", recorded)
+    fit_kmeans(table, FEATURES, 5)
+    for before, after in moves.values():
+        assert np.allclose(before, after, atol=1e-3) or after.tobytes() in moves
+
+
 @pytest.mark.parametrize(
     ("points", "clusters"),
     [
