@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from coverlake.functions.classify import HOSPITAL, URGENT
 from coverlake.functions.dates import Period, whole_years
 from coverlake.functions.measures import money_sum, named
+from coverlake.operators.summaries import literal_rows, stack
 from coverlake.plans.portfolio import Source, open_portfolio
 from coverlake.plans.usage import with_member_attributes
 from coverlake.reports.cohorts import STANDARD_COHORTS
@@ -23,11 +24,6 @@ _PLAUSIBLE_AGES = (0, 110)
 # The ridge penalty weighs as much as this many members, so it only matters in a small portfolio.
 _PRIOR_MEMBERS = 5.0
 
-# A regression needs this many members of each class. With fewer, the odds are taken to grow with
-# the square root of past cost.
-_MIN_CLASS_SIZE = 10
-_ASSUMED_COST_WEIGHT = 0.5
-
 # Coefficients are cut to this many decimals, which removes the effect of the order of additions.
 _DECIMALS = 5
 
@@ -40,38 +36,48 @@ def high_cost_prediction(
 ) -> DataFrame:
     """A back-test: each member's predicted chance of a costly last period, beside what happened.
 
-    Three consecutive periods are used. A logistic regression learns how use in the first foretold
-    cost in the second. It then scores use in the second to foretell the third, which ends on the
-    portfolio's date. Nothing dated in the third period reaches a score.
+    Three consecutive periods are used. One logistic regression learns how use in the first foretold
+    cost in the second, and how the first half of the second foretold its other half, so that a
+    single period of history is enough. It then scores use in the second to foretell the third,
+    which ends on the portfolio's date. Nothing dated in the third period reaches a score.
     """
     portfolio = open_portfolio(spark, source)
+    half = max(months // 2, 1)
     outcome = portfolio.trailing_months(months)
-    prior = outcome.months_before(months)
-    earlier = prior.months_before(months)
-
+    prior, late = outcome.months_before(months), outcome.months_before(half)
+    periods = {
+        "earlier": prior.months_before(months),
+        "prior": prior,
+        "early": late.months_before(half),
+        "late": late,
+    }
+
+    span = Period(periods["earlier"].start, outcome.end)
     per_member = (
-        portfolio.claims.where(Period(earlier.start, outcome.end).contains("data_evento"))
+        portfolio.claims.where(span.contains("data_evento"))
         .groupBy("beneficiario_id")
         .agg(
-            *named(
-                earlier=_use_in(earlier),
-                prior=_use_in(prior),
-                outcome_cost=money_sum("valor_sinistro", outcome.contains("data_evento")),
-            )
+            *(_use_in(period).alias(name) for name, period in periods.items()),
+            money_sum("valor_sinistro", outcome.contains("data_evento")).alias("outcome_cost"),
         )
     )
     dates = ("data_nascimento", "data_adesao", "data_cancelamento")
     history = materialize(with_member_attributes(portfolio, per_member, *dates))
 
-    examples = history.where("earlier.claims > 0").select(
-        *named(
-            features=F.array(*_features("earlier", earlier)),
-            label=(F.col("prior.cost") > threshold).cast("double"),
+    def pairs(use: str, result: str, scale: float) -> DataFrame:
+        return history.where(f"{use}.claims > 0").select(
+            *named(
+                features=F.array(*_features(use, periods[use], scale)),
+                label=(F.col(f"{result}.cost") * scale > threshold).cast("double"),
+            )
         )
-    )
-    intercept, weights = _fit_logistic(examples)
-    terms = (feature * weight for feature, weight in zip(_features("prior", prior), weights))
-    return history.where("prior.claims > 0").select(
+
+    scored = history.where("prior.claims > 0")
+    base_rate = (F.count_if(F.col("prior.cost") > threshold) + 1) / (F.count("*") + 2)
+    examples = stack(pairs("earlier", "prior", 1), pairs("early", "late", months / half))
+    intercept, weights = _fit_logistic(examples, scored.agg(base_rate).first()[0])
+    terms = (feature * weight for feature, weight in zip(_features("prior", prior, 1), weights))
+    return scored.select(
         "beneficiario_id",
         *named(
             prior_cost="prior.cost",
@@ -94,37 +100,43 @@ def _use_in(period: Period) -> Column:
     )
 
 
-def _features(use: str, period: Period) -> list[Column]:
-    """What was known about a member on the last day of a period. No feature is null."""
+def _features(use: str, period: Period, scale: float) -> list[Column]:
+    """What was known about a member on the last day of a period. No feature is null.
+
+    Use is multiplied by ``scale`` to stand for a whole period; the last feature says by how much.
+    """
     age = whole_years("data_nascimento", period.end)
     length = (period.end - period.start).days + 1
     days_enrolled = F.least(F.datediff(F.lit(period.end), "data_adesao") + 1, F.lit(length))
+    amounts = (F.col(f"{use}.{name}") for name in ("cost", "claims", "hospital", "urgent"))
     return [
-        F.log1p(F.greatest(F.col(f"{use}.cost"), F.lit(0))),
-        F.log1p(f"{use}.claims"),
-        F.log1p(f"{use}.hospital"),
-        F.log1p(f"{use}.urgent"),
+        *(F.log1p(F.greatest(amount, F.lit(0)) * scale) for amount in amounts),
         F.when(age.between(*_PLAUSIBLE_AGES), age).otherwise(_TYPICAL_AGE) / 10,
         F.greatest(days_enrolled, F.lit(0)) / length,
         (F.col("data_cancelamento") <= period.end).eqNullSafe(True).cast("double"),
+        F.log(F.lit(scale)),
     ]
 
 
-def _fit_logistic(examples: DataFrame) -> tuple[float, list[float]]:
-    """The intercept and the weights of the leading features.
+def _fit_logistic(examples: DataFrame, base_rate: float) -> tuple[float, list[float]]:
+    """The intercept and the weights of a ridge regression.
 
-    With too few examples of either class, only the base rate is learnt. Scores are then spread
-    around it by past cost, the first feature, with a fixed weight.
+    Two imagined average members, who share their outcome by ``base_rate``, join the examples. They
+    keep the intercept finite when one class is absent, and set it when there is no example at all.
     """
-    size, positives, mean_log_cost = examples.selectExpr(
-        "count(*)", "count_if(label = 1)", "zeroifnull(avg(features[0]))"
-    ).first()
-    if min(positives, size - positives) < _MIN_CLASS_SIZE:
-        base_odds = (positives + 1) / (size - positives + 1)
-        fitted = [np.log(base_odds) - _ASSUMED_COST_WEIGHT * mean_log_cost, _ASSUMED_COST_WEIGHT]
-    else:
-        vectors = examples.withColumn("features", array_to_vector("features"))
-        model = LogisticRegression(regParam=_PRIOR_MEMBERS / size).fit(vectors)
-        fitted = [model.intercept, *model.coefficients]
-    intercept, *weights = np.round(fitted, _DECIMALS).tolist()
+    # A constant feature must stay exactly constant, or the solver would scale it without bound.
+    mean = F.least(F.greatest(F.round(F.avg("col"), _DECIMALS), F.min("col")), F.max("col"))
+    means = examples.select(F.posexplode("features")).groupBy("pos").agg(mean, F.count("*"))
+    _, average, (size, *_) = zip(*sorted(means.collect()) or [(0, 0.0, 0)])
+    imagined = literal_rows(
+        examples.sparkSession,
+        [(1, 2 * base_rate), (0, 2 * (1 - base_rate))],
+        "label double, weight double",
+    ).withColumn("features", F.lit(list(average)))
+    rows = stack(examples.withColumn("weight", F.lit(1.0)), imagined)
+    regression = LogisticRegression(
+        regParam=_PRIOR_MEMBERS / (size + 2), weightCol="weight", standardization=False
+    )
+    model = regression.fit(rows.withColumn("features", array_to_vector("features")))
+    intercept, *weights = np.round([model.intercept, *model.coefficients], _DECIMALS).tolist()
     return intercept, weights

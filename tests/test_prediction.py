@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
-from coverlake import reports
-from coverlake.plans.entities import CLAIMS, MEMBERS
+from coverlake import RawPortfolio, reports
+from coverlake.functions.cleaning import clean_date
+from coverlake.plans.entities import CLAIMS, ENTITIES, MEMBERS
 from tests.brute_force import area_under_roc
 from tests.odd_portfolio import odd_rows
 from tests.support import assert_same_rows, defined_rows, raw_row, write_extracts
@@ -55,16 +58,20 @@ def test_nothing_dated_in_the_outcome_period_moves_a_score(spark, spread_spark,
     assert scores(spread_spark, portfolio("eventful", "2024-07-01", costly)) == unchanged
 
 
-def test_a_lone_member_without_history_gets_even_odds(spark, tmp_path, empty_folder):
-    rows = {
-        MEMBERS: [raw_row(MEMBERS, beneficiario_id=1)],
-        CLAIMS: [raw_row(CLAIMS, beneficiario_id=1, data_evento="2024-01-01")],
-    }
-    assert scores(spark, write_extracts(tmp_path, rows)) == {1: pytest.approx(0.5)}
-    assert scores(spark, empty_folder) == {}
+def test_one_year_of_history_is_enough_for_calibrated_scores(spark, medium_folder):
+    whole = RawPortfolio(spark, medium_folder)
+    extracts = {entity.raw_table: whole.raw(entity) for entity in ENTITIES}
+    recent = clean_date("data_evento") >= date(2023, 7, 1)
+    extracts[CLAIMS.raw_table] = extracts[CLAIMS.raw_table].where(recent)
+    found = reports.high_cost_prediction(spark, RawPortfolio(spark, extracts)).toPandas()
+    assert 0.7 < found.score.mean() / found.high_cost.mean() < 1.5
+    baseline = area_under_roc(found.prior_cost, found.high_cost)
+    assert area_under_roc(found.score, found.high_cost) > baseline - 0.03
 
 
-def test_without_history_scores_follow_past_cost(spark, tmp_path):
+def test_without_any_labelled_pair_everyone_gets_the_smoothed_base_rate(
+    spark, tmp_path, empty_folder
+):
     rows = {
         MEMBERS: [raw_row(MEMBERS, beneficiario_id=member) for member in range(4)],
         CLAIMS: [
@@ -72,5 +79,14 @@ def test_without_history_scores_follow_past_cost(spark, tmp_path):
             for m in range(4)
         ],
     }
-    found = scores(spark, write_extracts(tmp_path, rows))
-    assert 0 < found[0] < found[1] < found[2] < found[3] < 1
+    one_of_four = pytest.approx((1 + 1) / (4 + 2), abs=1e-4)
+    assert scores(spark, write_extracts(tmp_path, rows)) == dict.fromkeys(range(4), one_of_four)
+    assert scores(spark, empty_folder) == {}
+
+
+def test_examples_of_one_class_alone_give_low_but_finite_odds(spark, tmp_path):
+    rows = {
+        MEMBERS: [raw_row(MEMBERS, beneficiario_id=member) for member in range(8)],
+        CLAIMS: [raw_row(CLAIMS, beneficiario_id=m, data_evento="2023-08-01") for m in range(8)],
+    }
+    assert all(0 < score < 0.1 for score in scores(spark, write_extracts(tmp_path, rows)).values())
