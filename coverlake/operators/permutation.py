@@ -110,13 +110,13 @@ def _permuted_block_sums(
     seed: int,
     block_rows: int,
 ) -> DataFrame:
-    """What each block adds to the sums of each dimension, resample and group."""
+    """What each block adds to the sums of each dimension, resample and group that it deals to."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     blocks = min(max(math.ceil(rows.count() / block_rows), 1), _MAX_BLOCKS)
     blocked = rows.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)))
     margins = _margins(blocked, groups, labels, blocks)
 
-    cells = len(values) * sum(len(dimension.group_sizes) for dimension in margins)
+    cells = len(values) * sum(int(dimension.repeats.sum()) for dimension in margins)
     batch = min(max(_BATCH_CELLS // max(cells, 1), 1), _BATCH_RESAMPLES)
     # With fewer blocks than cores, several tasks take the same block and share its resamples.
     lanes = min(math.ceil(cores / blocks), math.ceil(resamples / batch))
@@ -128,18 +128,19 @@ def _permuted_block_sums(
         table = pa.Table.from_batches(batches).sort_by("key")
         numbers = np.column_stack([table[value].to_numpy() for value in values])
         unlabelled = [np.flatnonzero(table[label].to_numpy()) for label in labels]
+        sizes = [dimension.group_sizes.repeat(dimension.repeats) for dimension in margins]
         for first in range(lane * batch, resamples, lanes * batch):
             size = min(batch, resamples - first)
             drawn = permuted_sums(numbers, unlabelled, margins, block, size, (seed, first))
             for dimension, sums in enumerate(drawn):
-                resample, group = np.indices(sums.shape[:2]).reshape(2, -1)
+                resample, group = np.nonzero(~np.isnan(sums[:, :, 0]))
                 yield pa.record_batch(
                     {
                         "dimension": np.full(len(group), dimension, dtype=np.int32),
                         "resample": first + resample,
                         "group": group,
-                        "size": margins[dimension].group_sizes[group],
-                        **dict(zip(values, sums.reshape(-1, len(values)).T)),
+                        "size": sizes[dimension][group],
+                        **dict(zip(values, sums[resample, group].T)),
                     }
                 )
 
@@ -160,7 +161,11 @@ def _permuted_block_sums(
 
 
 def _margins(rows: DataFrame, groups: DataFrame, labels: list[str], blocks: int) -> list[Margins]:
-    """Group and block sizes per dimension. Only sizes matter to a permutation, not labels."""
+    """Group and block sizes per dimension.
+
+    Only sizes matter to a permutation, not labels, and n rows have fewer than sqrt(2n) different
+    group sizes, so what is collected here stays small however many labels there are.
+    """
     size_counts, block_counts = run_together(
         rows.sparkSession,
         lambda counts: counts.collect(),
@@ -174,7 +179,7 @@ def _margins(rows: DataFrame, groups: DataFrame, labels: list[str], blocks: int)
         block_sizes[:, block] = sizes
     dimension, size, repeats = np.array(sorted(size_counts), dtype=np.int64).reshape(-1, 3).T
     return [
-        Margins(size[dimension == index].repeat(repeats[dimension == index]), in_blocks)
+        Margins(size[dimension == index], in_blocks, repeats[dimension == index])
         for index, in_blocks in enumerate(block_sizes)
     ]
 

@@ -23,10 +23,11 @@ _QUOTA_STREAM, _SHUFFLE_STREAM = 0, 1
 
 @dataclass(frozen=True)
 class Margins:
-    """How the rows of one dimension divide over its groups, and over the blocks."""
+    """How a dimension's rows divide over the blocks, and over ``repeats`` groups of each size."""
 
     group_sizes: np.ndarray
     block_sizes: np.ndarray
+    repeats: np.ndarray | int = 1
 
 
 def draw_without_replacement(
@@ -54,7 +55,7 @@ def block_quotas(margins: Margins, block: int, resamples: int, seed: Iterable[in
     The labels are split between two halves of the blocks, then between two halves of the half that
     holds ``block``, and so on. Every block that passes a split draws it from the same seed.
     """
-    quotas = np.tile(margins.group_sizes, (resamples, 1))
+    quotas = np.tile(margins.group_sizes.repeat(margins.repeats), (resamples, 1))
     low, high = 0, len(margins.block_sizes)
     while high - low > 1:
         middle = (low + high) // 2
@@ -84,13 +85,13 @@ def permuted_sums(
         unlabelled: per dimension, the indexes of the rows that take no part in its test.
 
     Returns:
-        Per dimension, an array of resamples by groups by measures.
+        Per dimension, an array of resamples by groups by measures; NaN where nothing was dealt.
     """
     quotas = [
         block_quotas(dimension, block, resamples, (*seed, index))
         for index, dimension in enumerate(margins)
     ]
-    sums = [np.zeros((*quota.shape, values.shape[1])) for quota in quotas]
+    sums = [np.full((*quota.shape, values.shape[1]), np.nan) for quota in quotas]
     rng = np.random.default_rng([_SHUFFLE_STREAM, *seed, block])
     positions = np.arange(len(values))
     order, landed_at = positions.copy(), positions.copy()

@@ -82,7 +82,8 @@ def with_totals(df: DataFrame, by: Sequence[str] = (), **totals: Column) -> Data
     if by:
         per_group = stored.groupBy(*by).agg(*named(**totals))
         return lookup(stored, per_group, by, null_safe=True, probe=stored)
-    return stored.withColumns({name: stored.agg(total).scalar() for name, total in totals.items()})
+    all_totals = stored.agg(F.struct(*named(**totals))).scalar()
+    return stored.withColumn("_totals", all_totals).select(*stored.columns, "_totals.*")
 
 
 def by_dimension(df: DataFrame, dimensions: Sequence[str], overall: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from itertools import permutations
 import numpy as np
 import pytest
 
-from coverlake.operators import resampling
+from coverlake.operators import permutation, resampling
 from coverlake.operators.permutation import permutation_test
 from tests import brute_force
 from tests.support import frame
@@ -70,6 +70,23 @@ def test_the_seed_decides_the_result_and_the_layout_does_not(spark, spread_spark
     assert first != run(frame(spark, ROWS, COLUMNS), seed=1, **options)
 
 
+def test_a_block_emits_only_the_rare_labels_that_it_deals_to(spark, monkeypatch):
+    emitted, block_sums = [], permutation._permuted_block_sums
+
+    def recorded(*arguments):
+        emitted.append(block_sums(*arguments))
+        return emitted[0]
+
+    monkeypatch.setattr(permutation, "_permuted_block_sums", recorded)
+    rows = spark.range(3000).selectExpr("id", "id AS cost", "id AS label")
+    found = permutation_test(
+        rows, key="id", measures=["cost"], dimensions=["label"], resamples=20, block_rows=300
+    )
+    # With a label per row, every permutation has the observed range. Each label is in one block.
+    assert found.first()[2:] == (3000, 3000, 2999.0, 1.0, 2999.0)
+    assert emitted[0].count() == 3000 * 20
+
+
 def test_draws_follow_the_hypergeometric_distribution():
     counts, wanted, draws = (5, 0, 3, 2), 4, 100_000
     rng = np.random.default_rng(1)
