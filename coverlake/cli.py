@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 
 from coverlake import reports, streaming
 from coverlake.jobs.lakehouse import Lakehouse
+from coverlake.jobs.reporting import GOLD_REPORTS, control_totals, publish_reports
 from coverlake.jobs.results import run_sql
 from coverlake.plans.gold import GOLD_TABLES
 from coverlake.plans.portfolio import DEFAULT_AS_OF, RawPortfolio
 from coverlake.session import build_session
 from coverlake.sources.csv_files import write_csv
-from coverlake.sources.storage import join_path
+from coverlake.sources.storage import join_path, scratch_scope
 
 Command = Callable[[Lakehouse, argparse.Namespace], DataFrame]
 
@@ -29,29 +30,32 @@ def main(arguments: Sequence[str] | None = None) -> None:
     namespaces = {layer: getattr(options, layer) for layer in ("bronze", "silver", "gold")}
     spark = build_session()
     lakehouse = Lakehouse(spark, options.root, table_format=options.table_format, **namespaces)
-    result = options.command(lakehouse, options)
-    if options.output is None:
-        result.show(options.show, truncate=40)
-    elif options.format == "csv":
-        write_csv(result, options.output)
-    else:
-        result.write.parquet(options.output)
+    with scratch_scope():
+        result = options.command(lakehouse, options)
+        if options.output is None:
+            result.show(options.show, truncate=40)
+        elif options.format == "csv":
+            write_csv(result, options.output)
+        else:
+            result.write.parquet(options.output)
 
 
 def _refresh(lakehouse: Lakehouse, options: argparse.Namespace) -> DataFrame:
     """Refresh bronze, silver and gold from CSV extracts, and list the tables."""
-    return lakehouse.refresh(options.input, options.as_of)
+    return lakehouse.refresh(options.input, options.as_of, single_line=options.single_line)
 
 
 def _bronze(lakehouse: Lakehouse, options: argparse.Namespace) -> DataFrame:
-    """Register CSV extracts as bronze tables, and profile their columns."""
+    """Make CSV extracts the bronze tables, and account for their columns or lines."""
+    if options.single_line:
+        return lakehouse.ingest_lines(options.input)
     lakehouse.ingest_csv(options.input)
     return lakehouse.bronze_profile()
 
 
 def _silver(lakehouse: Lakehouse, options: argparse.Namespace) -> DataFrame:
     """Replace the silver tables from CSV extracts."""
-    lakehouse.ingest_csv(options.input)
+    _bronze(lakehouse, options)
     return lakehouse.refresh_silver()
 
 
@@ -71,15 +75,23 @@ def _sql(lakehouse: Lakehouse, options: argparse.Namespace) -> DataFrame:
 
 
 def _report(lakehouse: Lakehouse, options: argparse.Namespace) -> DataFrame:
-    """Run a report on the stored silver tables or, with --input, on CSV extracts."""
+    """Run a report on stored gold if it can, else on silver; with --input, on CSV extracts."""
     if options.input:
-        lakehouse.ingest_csv(options.input)
+        _bronze(lakehouse, options)
         portfolio = RawPortfolio(lakehouse.spark, lakehouse.bronze.tables(), options.as_of)
+    elif options.name in GOLD_REPORTS:
+        portfolio = lakehouse.attach().gold_portfolio(options.as_of)
     else:
         portfolio = lakehouse.attach().portfolio(options.as_of)
     return getattr(reports, options.name)(lakehouse.spark, portfolio)
 
 
+def _publish(lakehouse: Lakehouse, options: argparse.Namespace) -> DataFrame:
+    """Store the standing reports from the gold tables, and show their control totals."""
+    results = publish_reports(lakehouse.attach(), options.results, options.as_of)
+    return control_totals(results.tables())
+
+
 def _stream(lakehouse: Lakehouse, options: argparse.Namespace) -> DataFrame:
     """Bring a table below <root>/streams up to date with the claim files in a folder."""
     spark, home = lakehouse.spark, join_path(lakehouse.root, "streams", options.name)
@@ -89,6 +101,7 @@ def _stream(lakehouse: Lakehouse, options: argparse.Namespace) -> DataFrame:
         options.inbox,
         file_format=options.inbox_format,
         line_end="\r\n" if options.crlf else "\n",
+        single_line=options.single_line,
         poll_every=options.every,
     )
     if options.name == "silver_claims":
@@ -115,6 +128,11 @@ def _parser() -> argparse.ArgumentParser:
     for layer in ("bronze", "silver", "gold"):
         shared.add_argument(f"--{layer}", metavar="NAMESPACE", help=f"default: {layer}")
     shared.add_argument("--table-format", help="a format of the catalog, such as iceberg")
+    shared.add_argument(
+        "--single-line",
+        action="store_true",
+        help="CSV input has one record per line, so that large files can be split",
+    )
     shared.add_argument("--output", help="new folder for the whole result")
     shared.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     shared.add_argument("--show", type=int, default=50, help="rows to print without --output")
@@ -133,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     add("gold", _gold)
     add("tables", _tables)
     add("sql", _sql).add_argument("statement")
+    add("publish", _publish).add_argument("--results", help="default: <root>/reports")
 
     report = add("report", _report)
     report.add_argument("name", choices=reports.__all__, metavar="NAME", help="%(choices)s")

@@ -61,7 +61,11 @@ class Period:
 
     def contains(self, day: str) -> Column:
         """Whether a date column lies in the period."""
-        return F.col(day).between(self.start, self.end)
+        return F.col(day).between(_literal(self.start), _literal(self.end))
+
+    def contains_key(self, key: str) -> Column:
+        """Whether a column of date keys lies in the period, in a form that reaches the scan."""
+        return F.col(key).between(date_key(_literal(self.start)), date_key(_literal(self.end)))
 
     def overlaps(self, start: str, end: str) -> Column:
         """Whether a span starts by the period's last day and ends on or after its first."""
@@ -73,6 +77,12 @@ def date_key(day: Column | str) -> Column:
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def date_of_key(key: str) -> Column:
+    """The inverse of :func:`date_key`."""
+    year, month = (F.col(key) / 10000).cast("int"), (F.col(key) / 100).cast("int") % 100
+    return F.make_date(year, month, F.col(key) % 100)
+
+
 def month_index(day: Column | str) -> Column:
     """The month index of a date."""
     return F.year(day) * 12 + F.month(day) - 1
@@ -110,6 +120,11 @@ def whole_years(since: Column | str, as_of: date) -> Column:
     return F.floor(whole_months(since, as_of) / 12).cast("int")
 
 
+def _literal(day: date) -> Column:
+    """A constant date. ``lit`` cannot pass on a year of fewer than four digits."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def _year(index: str) -> Column:
     return (F.col(index) / 12).cast("int")
 

@@ -18,6 +18,8 @@ PREPOSITIONS = ("de", "da", "do")
 # The shape of a registered company name; the group is the company's short code.
 COMPANY_NAME_PATTERN = r"EMPRESA\s+(\w+)\s+LTDA"
 
+_CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
+
 
 def display_name(label: str) -> Column:
     """A cleaned label as people write it: ``SALA DE CIRURGIA`` becomes ``Sala de Cirurgia``."""
@@ -36,6 +38,23 @@ def display_amount(amount: Column | str, decimals: int = 2) -> Column:
     return F.translate(F.format_number(amount, decimals), ",.", ".,")
 
 
+def display_reais(amount: str) -> Column:
+    """An amount in whole reais, halves to even. A negative one keeps its sign even at zero."""
+    sign = F.when(F.col(amount) < 0, "-").otherwise("")
+    return F.concat(F.lit("R$ "), sign, display_amount(F.bround(F.abs(amount)), decimals=0))
+
+
+def title_case(name: str) -> Column:
+    """A name with each letter that follows a cased letter in lower case: ``D'Ávila De Sá-Lima``."""
+
+    def lowered(run: Column) -> Column:
+        rest = F.substr(run, F.lit(2))
+        return F.concat(F.substring(run, 1, 1), F.lower(rest))
+
+    runs = F.regexp_extract_all(name, F.lit(rf"[{_CASED}]+|[^{_CASED}]+"), 0)
+    return F.array_join(F.transform(runs, lowered), "")
+
+
 def display_day(day: str) -> Column:
     """A date as ``dd/MM``."""
     day_of_month, month = F.dayofmonth(day).cast("string"), F.month(day).cast("string")

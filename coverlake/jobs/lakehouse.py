@@ -12,15 +12,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from coverlake.functions.dates import Period
+from coverlake.functions.dates import Period, date_of_key
 from coverlake.functions.measures import MONEY_TOTAL, count_sum, money_sum, named
 from coverlake.functions.quoting import quoted
+from coverlake.jobs.quarantine import SortedLines, line_audit, sort_lines
+from coverlake.jobs.results import store_result
 from coverlake.operators.profiling import profile_text_columns, with_inferred_types
 from coverlake.operators.summaries import labelled, literal_rows, stack
-from coverlake.plans.entities import ENTITIES, Entity
+from coverlake.plans.entities import CLAIMS, ENTITIES, Entity
 from coverlake.plans.gold import GOLD_TABLES, GoldModel
 from coverlake.plans.portfolio import (
     DEFAULT_AS_OF,
@@ -28,10 +30,11 @@ from coverlake.plans.portfolio import (
     StoredPortfolio,
     parquet_extract,
 )
+from coverlake.plans.stored_gold import GoldPortfolio
 from coverlake.session import run_together
-from coverlake.sources.csv_files import extract_layout
-from coverlake.sources.layer import Layer
-from coverlake.sources.storage import join_path, scratch_folder
+from coverlake.sources.csv_files import extract_layout, require_closed_quotes
+from coverlake.sources.layer import FILE_GROUP, Layer, new_version
+from coverlake.sources.storage import join_path, scratch_folder, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -45,8 +48,9 @@ CONTROL_AMOUNTS = {
     "fct_mensal_contrato": "premio_competencia",
 }
 
-# Each file of the large tables is sorted by date, so that a report on a period skips the rest.
-DATE_ORDER = {"silver_utilizacao": "data_evento", "fct_utilizacao": "sk_data_evento"}
+QUARANTINE_TABLE = "quarantine"
+
+_FILED_DAYS = Period(date(2000, 1, 1), date(2099, 12, 31))
 
 
 class StageError(RuntimeError):
@@ -88,16 +92,27 @@ class Lakehouse:
         self.gold = layer("gold", gold, table_format)
 
     def refresh(
-        self, input_root: str, as_of: date = DEFAULT_AS_OF, calendar: Period = DEFAULT_CALENDAR
+        self,
+        input_root: str,
+        as_of: date = DEFAULT_AS_OF,
+        calendar: Period = DEFAULT_CALENDAR,
+        *,
+        single_line: bool = False,
     ) -> DataFrame:
         """Run all three stages on the CSV folders in ``input_root``, and return :meth:`listing`.
 
+        Args:
+            single_line: whether the sender promises one record per line, which lets the extracts
+                go through :meth:`ingest_lines` instead of :meth:`ingest_csv`.
+
         Raises:
             StageError: for the first stage that fails. Later layers stay as they were.
         """
-        self.ingest_csv(input_root)
-        self.rebuild(as_of, calendar)
-        return self.listing()
+        ingest = self.ingest_lines if single_line else self.ingest_csv
+        ingest(input_root)
+        rows_in = dict(self.refresh_silver().select("table_name", "rows_in").collect())
+        self.refresh_gold(as_of, calendar)
+        return self.listing({entity.raw_table: rows_in[entity.silver_table] for entity in ENTITIES})
 
     def rebuild(
         self, as_of: date = DEFAULT_AS_OF, calendar: Period = DEFAULT_CALENDAR
@@ -107,16 +122,50 @@ class Lakehouse:
         return self.refresh_gold(as_of, calendar)
 
     def ingest_csv(self, input_root: str) -> None:
-        """Register each folder ``<input_root>/<entity>``, untouched, as a bronze table of text."""
+        """Register each folder ``<input_root>/<entity>``, untouched, as a bronze table of text.
+
+        Values may hold line breaks, so each file is read by one task. A broken record fails this
+        stage or the first that reads it.
+        """
 
         def register(entity: Entity) -> None:
             folder = join_path(input_root, entity.name)
             schema, options = extract_layout(self.spark, folder, entity.columns)
+            require_closed_quotes(self.spark, folder)
             self.bronze.register_external(entity.raw_table, folder, "csv", schema, **options)
 
         with _stage("bronze"):
             run_together(self.spark, register, ENTITIES)
 
+    def ingest_lines(self, input_root: str) -> DataFrame:
+        """Ingest CSV folders that hold one record per line, setting the broken lines aside.
+
+        Files of any size are split over tasks. The well-formed records are stored, uncleaned, as
+        the bronze tables, and the other lines in the table ``quarantine`` beside them.
+
+        Returns:
+            The :func:`~coverlake.jobs.quarantine.line_audit` of what was stored.
+        """
+        version = new_version()
+
+        def store(name: str, rows: DataFrame) -> DataFrame:
+            return store_result(rows, join_path(self.bronze.location, name, version))
+
+        def register(name: str) -> None:
+            location = join_path(self.bronze.location, name, version)
+            self.bronze.register_external(name, location, "parquet")
+
+        def ingest(entity: Entity) -> SortedLines:
+            lines = sort_lines(self.spark, join_path(input_root, entity.name), entity.columns)
+            return lines._replace(accepted=store(entity.raw_table, lines.accepted))
+
+        with _stage("bronze"):
+            extracts = dict(zip(BRONZE_TABLES, run_together(self.spark, ingest, ENTITIES)))
+            broken = stack(*(labelled(e.broken, table_name=name) for name, e in extracts.items()))
+            audit = line_audit(extracts, store(QUARANTINE_TABLE, broken))
+            run_together(self.spark, register, [*BRONZE_TABLES, QUARANTINE_TABLE])
+        return audit
+
     def ingest_parquet(self, folder: str) -> None:
         """Register extracts that were delivered as ``raw_<entity>.parquet`` as bronze tables."""
 
@@ -142,7 +191,7 @@ class Lakehouse:
 
         with _stage("silver"):
             tables = run_together(self.spark, cleaned, ENTITIES)
-            self.silver.replace(_in_date_order(dict(zip(SILVER_TABLES, tables))))
+            self.silver.replace(dict(zip(SILVER_TABLES, tables)))
         return self._audit(
             counters,
             "rows_in bigint, rows_out bigint, null_values bigint, unreadable_values bigint",
@@ -158,10 +207,9 @@ class Lakehouse:
             null key, and a fact's ``total_amount``.
         """
         counters = {name: Observation() for name in GOLD_TABLES}
-        with _stage("gold"):
-            tables = GoldModel(self.portfolio(as_of, calendar)).tables()
-            counted = {name: _counted_gold(name, tables[name], counters[name]) for name in tables}
-            self.gold.replace(_in_date_order(counted))
+        with _stage("gold"), scratch_scope(), self.gold.replacement() as write:
+            model = GoldModel(self.portfolio(as_of, calendar))
+            model.tables(lambda name, rows: write(name, _counted_gold(name, rows, counters[name])))
         return self._audit(
             counters, f"row_count bigint, unresolved_rows bigint, total_amount {MONEY_TOTAL}"
         )
@@ -178,6 +226,12 @@ class Lakehouse:
         """The stored silver tables as a source for reports, which then need not clean anything."""
         return StoredPortfolio(self.spark, self.silver.tables(SILVER_TABLES), as_of, calendar)
 
+    def gold_portfolio(
+        self, as_of: date = DEFAULT_AS_OF, calendar: Period = DEFAULT_CALENDAR
+    ) -> GoldPortfolio:
+        """The gold tables of the last refresh, as a source for the reports that they can serve."""
+        return GoldPortfolio(self.spark, self.gold.tables(GOLD_TABLES), as_of, calendar)
+
     def typed_bronze(self, name: str) -> DataFrame:
         """A bronze table with numeric types wherever all values allow it, for exploring it."""
         return with_inferred_types(self.bronze.table(name))
@@ -190,15 +244,24 @@ class Lakehouse:
         tables = self.bronze.tables(BRONZE_TABLES)
         return stack(*(labelled(profile_text_columns(t), table_name=n) for n, t in tables.items()))
 
-    def listing(self) -> DataFrame:
-        """Every table that the catalog holds in the three layers, with its rows and columns."""
+    def listing(self, counted: Mapping[str, int] | None = None) -> DataFrame:
+        """Every table that the catalog holds in the three layers, with its rows and columns.
+
+        Args:
+            counted: the rows of tables that were just read in full, which are not read again.
+        """
+        rows = {name: f"{count}L" for name, count in (counted or {}).items()}
         layers = {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}
         nothing = self.spark.sql(
             "SELECT '' layer, '' table_name, 0L row_count, 0 column_count WHERE false"
         )
+        one_row = self.spark.range(0, 1, 1, 1)
         sizes = (
             labelled(
-                table.selectExpr("count(*) AS row_count", f"{len(table.columns)} AS column_count"),
+                (one_row if name in rows else table).selectExpr(
+                    f"{rows.get(name, 'count(*)')} AS row_count",
+                    f"{len(table.columns)} AS column_count",
+                ),
                 layer=layer_name,
                 table_name=name,
             )
@@ -251,11 +314,15 @@ def _stage(name: str) -> Iterator[None]:
         raise StageError(name) from error
 
 
-def _in_date_order(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {
-        name: table.sortWithinPartitions(DATE_ORDER[name]) if name in DATE_ORDER else table
-        for name, table in tables.items()
-    }
+def _filed_by_date(claims: DataFrame, day: Column) -> DataFrame:
+    """Claims laid out in sorted files of one quarter each, so that a report skips the other files.
+
+    Spark sizes the files, splitting a large quarter. Stray dates share the files of the nearest
+    quarter of ``_FILED_DAYS``, lest each mistyped year make a file of its own.
+    """
+    clipped = F.least(F.greatest(day, F.lit(_FILED_DAYS.start)), F.lit(_FILED_DAYS.end))
+    grouped = claims.withColumn(FILE_GROUP, F.year(clipped) * 10 + F.quarter(clipped))
+    return grouped.hint("rebalance", FILE_GROUP).sortWithinPartitions(FILE_GROUP, day)
 
 
 def _counted_silver(entity: Entity, raw: DataFrame, counter: Observation) -> DataFrame:
@@ -264,9 +331,11 @@ def _counted_silver(entity: Entity, raw: DataFrame, counter: Observation) -> Dat
     null_cells = F.expr(" + ".join(f"int({column} IS NULL)" for column in columns))
     distinct = raw.groupBy(*columns).agg(*named(_copies=F.count("*"), _raw_nulls=null_cells))
     extras = [quoted(column) for column in raw.columns if column not in entity.columns]
+    cleaned = entity.clean(distinct)
+    if entity == CLAIMS:
+        cleaned, extras = _filed_by_date(cleaned, F.col("data_evento")), [*extras, FILE_GROUP]
     return (
-        entity.clean(distinct)
-        .withColumn("_nulls", null_cells)
+        cleaned.withColumn("_nulls", null_cells)
         .observe(
             counter,
             *named(
@@ -283,6 +352,8 @@ def _counted_silver(entity: Entity, raw: DataFrame, counter: Observation) -> Dat
 def _counted_gold(name: str, table: DataFrame, counter: Observation) -> DataFrame:
     keys = [column for column in table.columns if column.startswith("sk_")]
     amount = CONTROL_AMOUNTS.get(name)
+    if "sk_data_evento" in keys:
+        table = _filed_by_date(table, date_of_key("sk_data_evento"))
     return table.observe(
         counter,
         *named(

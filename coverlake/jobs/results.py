@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from coverlake.functions.measures import money_sum, named
 from coverlake.plans.gold import GoldModel
 from coverlake.plans.portfolio import Source, open_portfolio
+from coverlake.plans.stored_gold import GoldPortfolio
 from coverlake.sources.csv_files import read_csv, write_csv
 from coverlake.sources.storage import scratch_folder
 
@@ -71,9 +72,12 @@ def sql_over_gold(
 ) -> DataFrame:
     """Run SQL over the nine gold tables of a source, and store the answer.
 
-    The default statement gives sales, earned premium and claims per insurer and quarter.
+    Stored gold is read as it is; for any other source, gold is built first. The default statement
+    gives sales, earned premium and claims per insurer and quarter.
     """
-    tables = GoldModel(open_portfolio(spark, source)).tables()
+    portfolio = open_portfolio(spark, source)
+    is_stored = isinstance(portfolio, GoldPortfolio)
+    tables = portfolio.tables if is_stored else GoldModel(portfolio).tables()
     return store_result(run_sql(spark, tables, statement), result_folder)
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from coverlake.sources.storage import materialize
+from coverlake.sources.storage import materialize, materialize_in_buckets
 
 # Hot keys are recognised in a sample of this share of the rows, from this many sightings on. The
 # sample only decides how a join is spread over tasks, never which rows it returns.
@@ -21,6 +23,23 @@ _PIECE_SHARE = 0.25
 _SALT = "_salt"
 
 
+class Probe:
+    """A frame in which to look for hot keys. Each key is looked for once, however often asked."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._rows = rows
+        self._found: dict[tuple, dict[int, int]] = {}
+        self._lock = threading.Lock()
+
+    def hot_keys(self, keys: Sequence[StructField]) -> dict[int, int]:
+        """The number of pieces to split each hot key into, by its fingerprint."""
+        typed = tuple((key.name, key.dataType) for key in keys)
+        with self._lock:
+            if typed not in self._found:
+                self._found[typed] = _hot_keys(self._rows, _fingerprint(keys))
+            return self._found[typed]
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -28,14 +47,15 @@ def lookup(
     how: str = "left",
     *,
     null_safe: bool = False,
-    probe: DataFrame | None = None,
+    probe: Probe | DataFrame | None = None,
 ) -> DataFrame:
     """Attach the columns of ``table``, which has one row per key, to ``rows``.
 
     A table that passes :func:`fits_broadcast` is broadcast. Otherwise the hot keys of ``rows``,
     null included, are split over several tasks, and only their rows of ``table`` are copied.
     Adaptive execution alone would not do: it cannot split a join whose side comes straight from
-    an aggregate or a window, as most tables here do.
+    an aggregate or a window, as most tables here do. If ``rows`` is a stream, a large table is
+    stored once in buckets, so that no batch shuffles it again.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -49,21 +69,21 @@ def lookup(
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how, null_safe=null_safe)
 
-    # Spark's own estimate shrinks with every column dropped, and would broadcast millions of rows.
-    table = table.hint("merge")
     if probe is None:
         rows = probe = materialize(rows)
-    fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hot_keys = _hot_keys(probe, fingerprint)
-    if not hot_keys:
-        return join_on(rows, table, keys, how, null_safe=null_safe)
-
-    # Salting by input partition keeps a hot key as spread out as it arrived, even when its rows
-    # are identical, and a task that is run again gives each of its rows the same salt.
-    pieces = _pieces(fingerprint, hot_keys)
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % pieces)
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return join_on(salted, copied, [*keys, _SALT], how, null_safe=null_safe).drop(_SALT)
+    fields = [rows.schema[key] for key in keys]
+    if hot_keys := (probe if isinstance(probe, Probe) else Probe(probe)).hot_keys(fields):
+        # Salting by input partition keeps a hot key as spread out as it arrived, even when its
+        # rows are identical, and a task that is run again gives each of its rows the same salt.
+        pieces = _pieces(_fingerprint(fields), hot_keys)
+        rows = rows.withColumn(_SALT, F.spark_partition_id() % pieces)
+        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+        keys.append(_SALT)
+    if rows.isStreaming:
+        table = materialize_in_buckets(table, keys)
+    # Spark's own estimate shrinks with every column dropped, and would broadcast millions of rows.
+    joined = join_on(rows, table.hint("merge"), keys, how, null_safe=null_safe)
+    return joined.drop(_SALT) if hot_keys else joined
 
 
 def join_on(
@@ -88,6 +108,10 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= settings.autoBroadcastJoinThreshold()
 
 
+def _fingerprint(keys: Sequence[StructField]) -> Column:
+    return F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in keys))
+
+
 def _hot_keys(rows: DataFrame, fingerprint: Column) -> dict[int, int]:
     """The number of pieces to split each hot key into, by its fingerprint, hottest first.
 

@@ -6,15 +6,18 @@ its status. A claim belongs to its member's contract and to the month of care.
 
 from __future__ import annotations
 
+from functools import singledispatch
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverlake.functions.dates import Period, month_index
+from coverlake.functions.dates import Period, date_of_key, month_index
 from coverlake.functions.measures import MONEY, MONEY_TOTAL, money_ratio, money_sum, named
 from coverlake.operators.intervals import expand_months, in_month_range, with_month_range
 from coverlake.operators.summaries import stack
 from coverlake.plans.entities import CLAIMS, COMPANIES, MEMBERS
 from coverlake.plans.portfolio import Portfolio
+from coverlake.plans.stored_gold import GoldPortfolio
 
 
 def premium_per_life() -> Column:
@@ -69,31 +72,71 @@ def monthly_claims(portfolio: Portfolio, within: Period | None = None) -> DataFr
     is_dated = within.contains("data_evento") if within else F.isnotnull("data_evento")
     contract_of_member = portfolio.registry(MEMBERS, "contrato_id").dropna()
     claims = portfolio.claims.where(is_dated)
-    return (
-        portfolio.link(claims, CLAIMS, contract_of_member, "beneficiario_id", "inner")
-        .groupBy("contrato_id", month_index("data_evento").alias("month"))
-        .agg(*named(claim_cost=money_sum("valor_sinistro"), events=F.count("evento_id")))
-    )
+    linked = portfolio.link(claims, CLAIMS, contract_of_member, "beneficiario_id", "inner")
+    return _per_contract_month(linked, F.col("data_evento"))
+
+
+def monthly_fact_claims(fact: DataFrame) -> DataFrame:
+    """:func:`monthly_claims` from the claim fact, in which each claim already has its contract."""
+    linked = fact.dropna(subset=["contrato_id", "sk_data_evento"])
+    return _per_contract_month(linked, date_of_key("sk_data_evento"))
 
 
-def contract_months(portfolio: Portfolio, contracts: DataFrame) -> DataFrame:
+def term_months(
+    contracts: DataFrame, members: DataFrame, claims: DataFrame, within: Period | None = None
+) -> DataFrame:
     """One row per contract and ``month`` of its term, with ``lives``, ``claim_cost``, ``events``.
 
     Members are never paired with months. Each adds one life in the month of enrolment and takes it
     away in the month after cancellation, so even millions of members come down to one list of net
     changes per contract. Spark skips the members or the claims if their columns go unused.
+
+    Args:
+        claims: as from :func:`monthly_claims`.
+        within: the months wanted. Terms are clipped to them before they are expanded.
     """
-    terms = with_term_months(contracts).join(_life_changes(portfolio), "contrato_id", "left")
+    terms = with_term_months(contracts, within).join(_life_changes(members), "contrato_id", "left")
     lives = F.expr("aggregate(changes, 0L, (n, step) -> n + if(step.month <= month, step.net, 0))")
     return (
         expand_months(terms)
         .withColumn("lives", lives)
         .drop("changes")
-        .join(monthly_claims(portfolio), ["contrato_id", "month"], "left")
+        .join(claims, ["contrato_id", "month"], "left")
         .withColumns({name: F.zeroifnull(name) for name in ("lives", "claim_cost", "events")})
     )
 
 
+@singledispatch
+def contract_months(portfolio: Portfolio, within: Period | None = None) -> DataFrame:
+    """The :func:`term_months` of a whole portfolio."""
+    claims = monthly_claims(portfolio, within)
+    return term_months(portfolio.contracts, portfolio.members, claims, within)
+
+
+@contract_months.register
+def _stored_months(portfolio: GoldPortfolio, within: Period | None = None) -> DataFrame:
+    snapshot = portfolio.tables["fct_mensal_contrato"]
+    if within:
+        snapshot = snapshot.where(within.contains_key("sk_mes_competencia"))
+    months = snapshot.select(
+        "contrato_id",
+        *named(
+            month=month_index(date_of_key("sk_mes_competencia")),
+            valor_mensal="premio_competencia",
+            lives="vidas_ativas",
+            claim_cost=F.col("valor_sinistros_mes").cast(MONEY_TOTAL),
+            events="qtd_eventos_mes",
+        ),
+    )
+    if snapshot.where("valor_sinistros_mes IS NULL").isEmpty():
+        return months
+    # A cost too large for the snapshot's column is null there, but must still count in full.
+    claims = monthly_fact_claims(portfolio.tables["fct_utilizacao"]).drop("events")
+    summed = months.drop("claim_cost").join(claims, ["contrato_id", "month"], "left")
+    return summed.withColumn("claim_cost", F.zeroifnull("claim_cost"))
+
+
+@singledispatch
 def contract_ledger(portfolio: Portfolio, period: Period) -> DataFrame:
     """What contracts earned and cost in a period, as entries that are meant to be added up.
 
@@ -111,6 +154,26 @@ def contract_ledger(portfolio: Portfolio, period: Period) -> DataFrame:
     )
 
 
+@contract_ledger.register
+def _stored_ledger(portfolio: GoldPortfolio, period: Period) -> DataFrame:
+    months = contract_months(portfolio, period)
+    costs = months.groupBy("contrato_id").agg(money_sum("claim_cost").alias("claim_cost"))
+    return with_earnings(portfolio.contracts, period).join(costs, "contrato_id")
+
+
+def covered_members(portfolio: Portfolio, period: Period) -> DataFrame:
+    """The members with cover in a period, each with their ``first_month`` and ``last_month``."""
+    cover_ends = F.coalesce("data_cancelamento", F.lit(period.end))
+    return with_month_range(portfolio.members, "data_adesao", cover_ends, period)
+
+
+def covered_claims(portfolio: Portfolio, members: DataFrame, period: Period) -> DataFrame:
+    """The claims of some :func:`covered_members` in a ``month`` of their cover, with the member."""
+    claims = portfolio.claims.where(period.contains("data_evento"))
+    linked = portfolio.link(claims, CLAIMS, members, "beneficiario_id", "inner")
+    return linked.withColumn("month", month_index("data_evento")).where(in_month_range())
+
+
 def company_results(portfolio: Portfolio, period: Period) -> DataFrame:
     """Known companies that earn in a period: ``claim_cost``, ``earned_premium``, ``loss_ratio``."""
     return (
@@ -127,11 +190,17 @@ def company_results(portfolio: Portfolio, period: Period) -> DataFrame:
     )
 
 
-def _life_changes(portfolio: Portfolio) -> DataFrame:
+def _per_contract_month(claims: DataFrame, day: Column) -> DataFrame:
+    return claims.groupBy("contrato_id", month_index(day).alias("month")).agg(
+        *named(claim_cost=money_sum("valor_sinistro"), events=F.count("evento_id"))
+    )
+
+
+def _life_changes(members: DataFrame) -> DataFrame:
     """Per contract, ``changes``: one entry for each month in which lives come or go."""
     joined, gone = month_index("data_adesao"), month_index("data_cancelamento") + 1
     return (
-        portfolio.members.select("contrato_id", *named(joined=joined, gone=gone))
+        members.select("contrato_id", *named(joined=joined, gone=gone))
         .where("joined IS NOT NULL AND (gone IS NULL OR gone > joined)")
         .selectExpr("contrato_id", "stack(2, joined, 1, gone, -1) AS (month, change)")
         .dropna()

@@ -11,14 +11,21 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverlake.functions.dates import date_key, month_key, month_label
+from coverlake.functions.dates import date_key, date_of_key, month_key, month_label
 from coverlake.functions.measures import MONEY, named
 from coverlake.operators.joins import lookup
 from coverlake.operators.ranking import with_row_number
 from coverlake.plans.entities import CLAIMS, CONTRACTS, MEMBERS
-from coverlake.plans.exposure import contract_months, premium_per_life
+from coverlake.plans.exposure import (
+    monthly_claims,
+    monthly_fact_claims,
+    premium_per_life,
+    term_months,
+)
 from coverlake.plans.portfolio import EVENT_LABELS, Portfolio, with_event_classes
 from coverlake.session import run_together
+from coverlake.sources.layer import TableWriter
+from coverlake.sources.storage import materialize
 
 EVENT_ATTRIBUTES = (*EVENT_LABELS, "grupo_evento", "flag_ps_evitavel")
 MEMBER_ATTRIBUTES = (
@@ -58,11 +65,23 @@ class GoldModel:
     def __init__(self, portfolio: Portfolio) -> None:
         self.portfolio = portfolio
 
-    def tables(self) -> dict[str, DataFrame]:
-        """All nine tables by their catalog name."""
+    def tables(self, write: TableWriter | None = None) -> dict[str, DataFrame]:
+        """All nine tables by their catalog name, each as ``write`` stored it.
+
+        The snapshot is built from the two other facts once those are stored, so claims and
+        contracts are each joined once. Without ``write``, these two go to scratch space.
+        """
+        sources = ("fct_contratos", "fct_utilizacao")
+        write = write or (lambda name, table: materialize(table) if name in sources else table)
+        *names, snapshot = GOLD_TABLES
         self._number_together("_members", "_event_kinds", "_companies", "_plans", "_brokers")
-        built = run_together(self.portfolio.spark, lambda build: build(self), GOLD_TABLES.values())
-        return dict(zip(GOLD_TABLES, built))
+        built = run_together(self.portfolio.spark, lambda n: write(n, GOLD_TABLES[n](self)), names)
+        tables = dict(zip(names, built))
+
+        term = {day: date_of_key(f"sk_{day}") for day in ("vigencia_inicio", "vigencia_fim")}
+        terms = tables["fct_contratos"].withColumns(term)
+        months = term_months(terms, self._members, monthly_fact_claims(tables["fct_utilizacao"]))
+        return {**tables, snapshot: write(snapshot, _as_snapshot(months))}
 
     def dim_date(self) -> DataFrame:
         """One row per day of the calendar, keyed ``yyyyMMdd``."""
@@ -138,20 +157,8 @@ class GoldModel:
 
     def fact_contract_month(self) -> DataFrame:
         """One row per contract and calendar month that its term touches."""
-        return contract_months(self.portfolio, self._keyed_contracts()).select(
-            month_key("month").alias("sk_mes_competencia"),
-            "sk_empresa",
-            "sk_plano",
-            "sk_corretor",
-            "contrato_id",
-            *named(
-                ano_mes=month_label("month"),
-                premio_competencia="valor_mensal",
-                vidas_ativas="lives",
-                valor_sinistros_mes=F.col("claim_cost").try_cast(MONEY),
-                qtd_eventos_mes="events",
-            ),
-        )
+        members, claims = self.portfolio.members, monthly_claims(self.portfolio)
+        return _as_snapshot(term_months(self._keyed_contracts(), members, claims))
 
     def claims_wide(self) -> DataFrame:
         """The claim fact with the attributes of its four dimensions.
@@ -236,6 +243,23 @@ class UnnumberedModel(GoldModel):
         """There is nothing to number."""
 
 
+def _as_snapshot(months: DataFrame) -> DataFrame:
+    return months.select(
+        month_key("month").alias("sk_mes_competencia"),
+        "sk_empresa",
+        "sk_plano",
+        "sk_corretor",
+        "contrato_id",
+        *named(
+            ano_mes=month_label("month"),
+            premio_competencia="valor_mensal",
+            vidas_ativas="lives",
+            valor_sinistros_mes=F.col("claim_cost").try_cast(MONEY),
+            qtd_eventos_mes="events",
+        ),
+    )
+
+
 GOLD_TABLES = {
     "dim_data": GoldModel.dim_date,
     "dim_empresa": GoldModel.dim_company,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from coverlake.functions.classify import age_band, event_group, has_copay, is_avoidable_visit
 from coverlake.functions.dates import Period, whole_months, whole_years
 from coverlake.operators.dedup import first_per_key
-from coverlake.operators.joins import lookup
+from coverlake.operators.joins import Probe, lookup
 from coverlake.plans.entities import (
     BROKERS,
     CLAIMS,
@@ -50,6 +50,7 @@ class Portfolio(ABC):
         self.spark = spark
         self.as_of = as_of
         self.calendar = calendar
+        self._probes: dict[Entity, Probe] = {}
 
     @abstractmethod
     def silver(self, entity: Entity) -> DataFrame:
@@ -72,15 +73,15 @@ class Portfolio(ABC):
         """Silver claims with their event group and avoidable-visit flag."""
         return with_event_classes(self.silver(CLAIMS).select(*CLAIMS.columns))
 
+    @property
+    def care(self) -> DataFrame:
+        """The ``claims``, for a report that does not ask whose they are."""
+        return self.claims
+
     @cached_property
     def members(self) -> DataFrame:
         """Members with their age, age band and active flag."""
-        is_active = F.coalesce(F.col("data_cancelamento") > self.as_of, F.lit(True))
-        return (
-            self.registry(MEMBERS)
-            .withColumn("idade", whole_years("data_nascimento", self.as_of))
-            .withColumns({"faixa_etaria": age_band("idade"), "flag_ativo": is_active})
-        )
+        return self.with_member_status(self.registry(MEMBERS))
 
     @cached_property
     def contracts(self) -> DataFrame:
@@ -116,6 +117,12 @@ class Portfolio(ABC):
         order = order[: max(map(order.index, columns)) + 1]
         return first_per_key(self.scan(entity), key, order).select(key, *columns)
 
+    def with_member_status(self, members: DataFrame) -> DataFrame:
+        """Set the age, age band and active flag that members have on ``as_of``."""
+        is_active = F.coalesce(F.col("data_cancelamento") > self.as_of, F.lit(True))
+        aged = members.withColumn("idade", whole_years("data_nascimento", self.as_of))
+        return aged.withColumns({"faixa_etaria": age_band("idade"), "flag_ativo": is_active})
+
     def contract_plans(self, plans: DataFrame) -> DataFrame:
         """Each ``contrato_id`` with the columns of its plan."""
         return self.link(self.registry(CONTRACTS, "plano_id"), CONTRACTS, plans, "plano_id")
@@ -128,7 +135,8 @@ class Portfolio(ABC):
         self, rows: DataFrame, grain: Entity, parent: DataFrame, key: str, how: str = "left"
     ) -> DataFrame:
         """Attach ``parent`` to rows that have the grain of an entity, splitting any hot key."""
-        return lookup(rows, parent, key, how, probe=self.scan(grain))
+        probe = self._probes.setdefault(grain, Probe(self.scan(grain)))
+        return lookup(rows, parent, key, how, probe=probe)
 
     def trailing_months(self, months: int) -> Period:
         """The ``months`` months that end on ``as_of``."""
@@ -221,7 +229,7 @@ def open_extracts(spark: SparkSession, source: Source) -> RawPortfolio:
     """Like :func:`open_portfolio`, for work that needs the rows as they were delivered."""
     portfolio = open_portfolio(spark, source)
     if not isinstance(portfolio, RawPortfolio):
-        raise TypeError("This needs the raw extracts, not stored silver tables.")
+        raise TypeError("This needs the raw extracts, not stored tables.")
     return portfolio
 
 

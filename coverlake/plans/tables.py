@@ -120,8 +120,7 @@ def dim_date_activity(spark: SparkSession, source: Source) -> DataFrame:
 
 def active_lives_monthly(spark: SparkSession, source: Source) -> DataFrame:
     """Members covered on at least one day of each month of each contract's term."""
-    portfolio = open_portfolio(spark, source)
-    return contract_months(portfolio, portfolio.contracts).select(
+    return contract_months(open_portfolio(spark, source)).select(
         "contrato_id", *named(ano_mes=month_label("month"), vidas_ativas="lives")
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import singledispatch
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +13,14 @@ from coverlake.operators.ranking import rank_rows
 from coverlake.plans.entities import MEMBERS
 from coverlake.plans.gold import COMPANY_ATTRIBUTES, MEMBER_ATTRIBUTES, PLAN_ATTRIBUTES
 from coverlake.plans.portfolio import Portfolio
+from coverlake.plans.stored_gold import GoldPortfolio
 
 # The labels of high-cost claimants and of all other members, and the customary size of the first.
 HIGH_COST, OTHERS = "HCC", "Demais"
 HIGH_COST_PERCENT = 5
 
 
+@singledispatch
 def member_usage(portfolio: Portfolio, *attributes: str) -> DataFrame:
     """One row per known member with a claim of any date, with the ``attributes`` asked for.
 
@@ -24,23 +28,21 @@ def member_usage(portfolio: Portfolio, *attributes: str) -> DataFrame:
     ``avoidable_er``, ``admissions``, ``urgent``, ``elective`` and ``diagnostic`` count claims with
     or without an amount. Spark computes only the measures that a caller goes on to use.
     """
-    group = F.col("grupo_evento")
-    per_member = portfolio.claims.groupBy("beneficiario_id").agg(
-        *named(
-            cost=money_sum("valor_sinistro"),
-            claims=F.count("valor_sinistro"),
-            rows=F.count("*"),
-            avoidable_er=F.count_if("flag_ps_evitavel"),
-            admissions=F.count_if(F.col("tipo_evento") == ADMISSION),
-            urgent=F.count_if(group == URGENT),
-            elective=F.count_if(group == ELECTIVE),
-            diagnostic=F.count_if(group == DIAGNOSTIC),
-        )
-    )
-    usage = per_member.withColumn("ticket", money_ratio("cost", "claims"))
+    usage = _usage(portfolio.claims, "beneficiario_id")
     return with_member_attributes(portfolio, usage, *attributes)
 
 
+@member_usage.register
+def _stored_usage(portfolio: GoldPortfolio, *attributes: str) -> DataFrame:
+    keys = ("sk_beneficiario", "sk_empresa", "sk_plano")
+    usage = _usage(portfolio.care, *keys)
+    rows = usage.join(portfolio.with_member_status(portfolio.tables["dim_beneficiario"]), keys[0])
+    for dimension, offered in (("dim_empresa", COMPANY_ATTRIBUTES), ("dim_plano", PLAN_ATTRIBUTES)):
+        if set(attributes) & set(offered):
+            rows = portfolio.with_dimension(rows, dimension)
+    return rows.select("beneficiario_id", *usage.drop(*keys).columns, *attributes)
+
+
 def with_member_attributes(
     portfolio: Portfolio, per_member: DataFrame, *attributes: str
 ) -> DataFrame:
@@ -69,3 +71,20 @@ def with_claimant_group(usage: DataFrame, top_percent: float = HIGH_COST_PERCENT
     is_high_cost = F.col("rank") <= ranking.top_count(top_percent)
     group = F.when(is_high_cost, HIGH_COST).otherwise(OTHERS)
     return ranking.rows.withColumn("claimant_group", group).drop("rank")
+
+
+def _usage(claims: DataFrame, *member_keys: str) -> DataFrame:
+    group = F.col("grupo_evento")
+    per_member = claims.groupBy(*member_keys).agg(
+        *named(
+            cost=money_sum("valor_sinistro"),
+            claims=F.count("valor_sinistro"),
+            rows=F.count("*"),
+            avoidable_er=F.count_if("flag_ps_evitavel"),
+            admissions=F.count_if(F.col("tipo_evento") == ADMISSION),
+            urgent=F.count_if(group == URGENT),
+            elective=F.count_if(group == ELECTIVE),
+            diagnostic=F.count_if(group == DIAGNOSTIC),
+        )
+    )
+    return per_member.withColumn("ticket", money_ratio("cost", "claims"))

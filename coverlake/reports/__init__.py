@@ -4,11 +4,13 @@ Every report is a function of ``(spark, source)`` and optional parameters that r
 ``source`` is a folder of Parquet extracts or a :class:`~coverlake.plans.portfolio.Portfolio`.
 """
 
+from coverlake.reports.actuarial import claim_cost_projection, insurer_cost_drivers
 from coverlake.reports.brokers import (
     broker_diagnostics,
     broker_performance_index,
     broker_totals,
     contracts_in_force,
+    expiring_contract_labels,
     expiring_contracts,
     value_at_risk,
 )
@@ -41,9 +43,11 @@ from coverlake.reports.high_cost import (
     hcc_specialty_gap,
     high_cost_claimants,
 )
+from coverlake.reports.hospital import hospital_bill_audit, hospital_episodes
 from coverlake.reports.loss_ratio import (
     company_risk_bands,
     earned_vs_annualized,
+    employer_risk_ranking,
     loss_ratio_by_company,
     loss_ratio_by_plan,
     loss_ratio_company_month,
@@ -103,6 +107,7 @@ __all__ = [
     "broker_performance_index",
     "broker_totals",
     "bronze_schema_inference",
+    "claim_cost_projection",
     "claim_reconciliation",
     "claim_report_labels",
     "claims_without_exposure",
@@ -121,10 +126,12 @@ __all__ = [
     "dependency_check",
     "duplicate_audit",
     "earned_vs_annualized",
+    "employer_risk_ranking",
     "er_admission_cascade",
     "er_flag_by_specialty",
     "er_recurrence",
     "er_usage_summary",
+    "expiring_contract_labels",
     "expiring_contracts",
     "exposure_adjusted_usage",
     "frequency_severity",
@@ -134,6 +141,9 @@ __all__ = [
     "hcc_specialty_gap",
     "high_cost_claimants",
     "high_cost_prediction",
+    "hospital_bill_audit",
+    "hospital_episodes",
+    "insurer_cost_drivers",
     "insurer_profile",
     "insurer_tests",
     "kmeans_cohorts",

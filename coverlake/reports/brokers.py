@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coverlake.functions.classify import CANCELLED, RENEWED
 from coverlake.functions.dates import Period
+from coverlake.functions.display import display_day, display_reais, title_case
 from coverlake.functions.measures import (
     MONEY_TOTAL,
     declared_sum,
@@ -29,6 +30,9 @@ BROKER = ("corretor_id", "corretor_nome", "senioridade", "meses_de_casa")
 # The totals that the performance index blends, and the name of each per year of tenure.
 RATES = {"premium": "premium_rate", "contracts": "contract_rate", "lives": "lives_rate"}
 
+# How the statuses that settle a renewal are shown.
+OUTCOMES = {RENEWED: "Renovado (retido)", CANCELLED: "Cancelado (perdido)"}
+
 
 def contracts_in_force(spark: SparkSession, source: Source, months: int = 3) -> DataFrame:
     """Contracts of any status whose term overlaps the last quarter, each with its broker."""
@@ -109,6 +113,22 @@ def expiring_contracts(spark: SparkSession, source: Source, days: int = 30) -> D
     return contracts.select(contract_id, direction, *details)
 
 
+def expiring_contract_labels(spark: SparkSession, source: Source, days: int = 30) -> DataFrame:
+    """Each expiring contract as Brazilian readers expect it: broker and end day, value, outcome."""
+    broker, end_day = title_case("corretor_nome"), display_day("vigencia_fim")
+    premium, lives = display_reais("valor_mensal"), F.col("num_vidas").cast("string")
+    outcomes = (F.when(F.col("status") == status, label) for status, label in OUTCOMES.items())
+    return expiring_contracts(spark, source, days).select(
+        "contrato_id",
+        "direction",
+        *named(
+            contract_label=F.concat(broker, F.lit("  ·  fim "), end_day),
+            value_label=F.concat(premium, F.lit("/mês   ·   "), lives, F.lit(" vidas")),
+            status_label=F.coalesce(*outcomes, "status"),
+        ),
+    )
+
+
 def value_at_risk(spark: SparkSession, source: Source, days: int = 30) -> DataFrame:
     """Premium and lives of expiring contracts, and the part already cancelled or renewed."""
 

@@ -18,7 +18,7 @@ def er_usage_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Emergency visits, avoidable and not, as shares of all claims and of all cost."""
     kinds = (
         open_portfolio(spark, source)
-        .claims.groupBy(_is_visit().alias("is_visit"), "flag_ps_evitavel")
+        .care.groupBy(_is_visit().alias("is_visit"), "flag_ps_evitavel")
         .agg(
             *named(
                 rows=F.count("*"),

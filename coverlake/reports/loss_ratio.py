@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverlake.functions.classify import STANDARD_THRESHOLDS, RiskThresholds, risk_band
-from coverlake.functions.dates import month_index, month_label, month_start
+from coverlake.functions.dates import Period, month_index, month_label, month_start
 from coverlake.functions.display import company_code
 from coverlake.functions.measures import (
     MONEY,
@@ -240,6 +242,42 @@ def loss_ratio_company_month(spark: SparkSession, source: Source, months: int =
     )
 
 
+def employer_risk_ranking(
+    spark: SparkSession,
+    source: Source,
+    months: int = 12,
+    thresholds: RiskThresholds = STANDARD_THRESHOLDS,
+) -> DataFrame:
+    """Companies ranked and banded with every claim charged to the member's employer.
+
+    ``risk_rank`` goes by the ratio and ``priority`` by the money lost. ``booked_band`` is the band
+    by contract links, so a company whose two bands differ has its risk hidden by stale links.
+    """
+    portfolio = open_portfolio(spark, source)
+    sums = ("claim_cost", "earned_premium")
+    booked = company_risk_bands(spark, portfolio, months, thresholds)
+    companies = (
+        loss_ratio_company_month(spark, portfolio, months)
+        .groupBy("empresa_id")
+        .agg(*(money_sum(amount).alias(amount) for amount in sums))
+        .join(portfolio.registry(COMPANIES, "empresa_nome", "setor", "porte"), "empresa_id")
+        .join(booked.selectExpr("empresa_id", "risk_band AS booked_band"), "empresa_id", "left")
+        .withColumns(
+            {
+                "loss_ratio": money_ratio(*sums),
+                "risk_band": risk_band(*sums, thresholds),
+                "technical_loss": F.expr("claim_cost - earned_premium").cast(MONEY_TOTAL),
+            }
+        )
+    )
+    for rank, measure in (("risk_rank", "loss_ratio"), ("priority", "technical_loss")):
+        companies = with_row_number(companies, [F.desc_nulls_last(measure), "empresa_id"], rank)
+    return companies.select(
+        *("empresa_id", "empresa_nome", "setor", "porte", *sums),
+        *("loss_ratio", "risk_band", "risk_rank", "technical_loss", "priority", "booked_band"),
+    )
+
+
 def prorated_premium(spark: SparkSession, source: Source, months: int = 12) -> DataFrame:
     """Each contract month's premium, cut to the days on which the contract was in force."""
     portfolio = open_portfolio(spark, source)
@@ -273,12 +311,8 @@ def monthly_portfolio_trend(spark: SparkSession, source: Source) -> DataFrame:
         "claim_cost": money_sum("claim_cost"),
         "claims": count_sum("events"),
     }
-    monthly = materialize(
-        contract_months(portfolio, portfolio.contracts)
-        .where(F.col("month") <= portfolio.accounting_months(1).last_month)
-        .groupBy("month")
-        .agg(*named(**measures))
-    )
+    so_far = contract_months(portfolio, Period(date.min, portfolio.accounting_months(1).end))
+    monthly = materialize(so_far.groupBy("month").agg(*named(**measures)))
     month_before = monthly.selectExpr("month + 1 AS month", "lives AS lives_before")
     return monthly.join(month_before, "month", "left").select(
         month_label("month").alias("ano_mes"),

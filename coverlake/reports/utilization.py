@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from coverlake.functions.dates import month_index, month_label
 from coverlake.functions.display import display_amount, display_day, display_name
 from coverlake.functions.measures import MONEY_TOTAL, count_sum, money_sum, named, percent, ratio
-from coverlake.operators.intervals import in_month_range, with_month_range
 from coverlake.operators.summaries import stack, with_totals
-from coverlake.plans.entities import CLAIMS
+from coverlake.plans.exposure import covered_claims, covered_members
 from coverlake.plans.portfolio import Source, open_portfolio
 
 
@@ -46,18 +45,12 @@ def exposure_adjusted_usage(spark: SparkSession, source: Source, months: int = 1
     """
     portfolio = open_portfolio(spark, source)
     period = portfolio.accounting_months(months)
-    cover_ends = F.coalesce("data_cancelamento", F.lit(period.end))
-    covered = with_month_range(portfolio.members, "data_adesao", cover_ends, period)
-    claims = portfolio.claims.where(period.contains("data_evento"))
-    covered_claims = (
-        portfolio.link(claims, CLAIMS, covered, "beneficiario_id", "inner")
-        .withColumn("month", month_index("data_evento"))
-        .where(in_month_range())
-    )
+    covered = covered_members(portfolio, period)
+    claims = covered_claims(portfolio, covered, period)
     return (
         stack(
             covered.selectExpr("faixa_etaria", "last_month - first_month + 1 AS months"),
-            covered_claims.select("faixa_etaria", "data_evento", "valor_sinistro"),
+            claims.select("faixa_etaria", "data_evento", "valor_sinistro"),
         )
         .groupBy("faixa_etaria")
         .agg(
@@ -91,7 +84,7 @@ def approx_claim_quantiles(
     amounts = F.percentile_approx(F.col("valor_sinistro").cast("double"), shares, accuracy)
     return (
         open_portfolio(spark, source)
-        .claims.groupBy("tipo_evento")
+        .care.groupBy("tipo_evento")
         .agg(*named(claims=F.count("valor_sinistro"), amounts=amounts))
         .select("tipo_evento", "claims", F.posexplode("amounts").alias("index", "amount"))
         .withColumn("percentile", F.lit(list(percentiles))[F.col("index")])
@@ -141,7 +134,7 @@ def _cost_by(spark: SparkSession, source: Source, label: str) -> DataFrame:
     """Claims and cost per non-null label, as shares of totals that include the null label too."""
     sums = (
         open_portfolio(spark, source)
-        .claims.groupBy(label)
+        .care.groupBy(label)
         .agg(
             *named(
                 rows=F.count("*"),

@@ -1,7 +1,8 @@
 """CSV folders that give back exactly what was put in.
 
 The dialect is RFC 4180 in UTF-8 with a header line. Padding, commas, quotes, backslashes and line
-breaks survive. Only empty text changes: it is read as null.
+breaks survive. Only empty text changes: it is read as null. A record that breaks the dialect is an
+error, or, in files known to hold one record per line, is set aside by :func:`judge_lines`.
 """
 
 from __future__ import annotations
@@ -9,9 +10,12 @@ from __future__ import annotations
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from coverlake.functions.measures import named
+
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -28,6 +32,10 @@ READ_OPTIONS = {
     "charToEscapeQuoteEscaping": '"',
     # A file whose header differs is then an error, not a silent shift of columns.
     "enforceSchema": "false",
+    # So is a record with too many or too few fields, or with a stray quote.
+    "mode": "FAILFAST",
+    "columnPruning": "false",
+    "unescapedQuoteHandling": "RAISE_ERROR",
 }
 
 WRITE_OPTIONS = {
@@ -38,6 +46,11 @@ WRITE_OPTIONS = {
     "maxRecordsPerFile": "1000000",
 }
 
+# One field and its comma, directly after the one before: quoted, or not starting with a quote.
+_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+),'
+
+BROKEN_LINE_REASONS = ("unclosed_quote", "extra_fields", "missing_fields")
+
 
 def text_schema(columns: Sequence[str]) -> StructType:
     """A schema in which every column is nullable text."""
@@ -70,3 +83,55 @@ def extract_layout(
         raise ValueError(f"The extract in {folder} lacks the columns {', '.join(missing)}.")
     line_end = "\r\n" if first.value.endswith("\r") else "\n"
     return text_schema(columns), {**READ_OPTIONS, "lineSep": line_end}
+
+
+def require_closed_quotes(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder in which a file holds an odd number of quotes.
+
+    Spark's reader would take all that follows an unclosed quote in a last field for one value, and
+    report nothing.
+    """
+    unquoted = F.replace("value", F.lit('"'))
+    quotes = F.sum(F.octet_length("value") - F.octet_length(unquoted)).alias("quotes")
+    lines = spark.read.text(folder).where(F.col("value").contains('"'))
+    if odd := lines.groupBy("_metadata.file_path").agg(quotes).where("quotes % 2 = 1").first():
+        raise ValueError(f"{odd.file_path} has a quote that is never closed.")
+
+
+def refuse_swallowed_records(rows: DataFrame) -> DataFrame:
+    """``rows``, failing at one whose last value holds a further record after an unclosed quote.
+
+    This is for streams, whose files cannot go through :func:`require_closed_quotes` beforehand.
+    """
+    further_record = rf"\n(?:[^,\n]*+,){{{len(rows.columns) - 1}}}"
+    failure = F.raise_error("A CSV file has a quote that is never closed.")
+    return rows.where(F.when(rows[rows.columns[-1]].rlike(further_record), failure).otherwise(True))
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``line``, without its LF or CRLF, and its ``source_file``. Large files are split."""
+    text = F.col("value")
+    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    lines = spark.read.text(folder, lineSep="\n")
+    return lines.select(*named(source_file="_metadata.file_path", line=line))
+
+
+def judge_lines(lines: DataFrame, width: int) -> DataFrame:
+    """Add the ``fields`` of each ``line`` and, unless it is a record of ``width``, the ``reason``.
+
+    The reason is the first of ``BROKEN_LINE_REASONS`` that fits. No line affects another.
+    """
+
+    def value(field: Column) -> Column:
+        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inside).otherwise(field))
+
+    found = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_NEXT_FIELD))
+    unclosed, extra, missing = BROKEN_LINE_REASONS
+    reason = (
+        F.when(F.array_join("fields", ",") != F.col("line"), unclosed)
+        .when(F.size("fields") > width, extra)
+        .when(F.size("fields") < width, missing)
+    )
+    judged = {"reason": reason, "fields": F.transform("fields", value)}
+    return lines.withColumn("fields", found).withColumns(judged)

@@ -43,15 +43,25 @@ class KeyedTable:
         """The table as of the last committed batch."""
         return self._live_versions().drop("_batch", "_removed")
 
+    def changes(self, batch_id: int) -> DataFrame:
+        """The keys that one batch wrote."""
+        return self._read([_folder_name(batch_id, _CHANGES)]).select(*self.keys)
+
+    def next_batch(self) -> int:
+        """The number after that of the last committed batch; 0 for a new table."""
+        folders = completed_folders(self.spark, self.location)
+        return int(folders[-1].partition("-")[0]) + 1 if folders else 0
+
     def _live_versions(self) -> DataFrame:
         folders = completed_folders(self.spark, self.location)
         last_snapshot = max((name for name in folders if name.endswith(_SNAPSHOT)), default="")
         versions = self._read([name for name in folders if name >= last_snapshot])
         return (
             versions.groupBy(*self.keys)
-            .agg(F.max_by(F.struct(*versions.columns), "_batch").alias("latest"))
-            .select("latest.*")
+            .agg(F.max_by(F.struct(*versions.drop(*self.keys).columns), "_batch").alias("latest"))
+            .select(*self.keys, "latest.*")
             .where("NOT _removed")
+            .select(*versions.columns)
         )
 
     def _read(self, folders: list[str]) -> DataFrame:
@@ -61,8 +71,12 @@ class KeyedTable:
         return self.spark.read.schema(self._schema()).parquet(*locations)
 
     def _append(self, versions: DataFrame, batch_id: int, kind: str) -> None:
-        folder = join_path(self.location, f"{batch_id:012d}-{kind}")
+        folder = join_path(self.location, _folder_name(batch_id, kind))
         versions.to(self._schema()).write.options(**MARK_COMPLETION).mode("append").parquet(folder)
 
     def _schema(self) -> StructType:
         return StructType.fromDDL(f"{self.columns}, _batch bigint, _removed boolean")
+
+
+def _folder_name(batch_id: int, kind: str) -> str:
+    return f"{batch_id:012d}-{kind}"

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -14,6 +16,15 @@ from coverlake.functions.quoting import quoted, sql_text
 from coverlake.session import run_together
 from coverlake.sources.storage import MARK_COMPLETION, completed_folders, join_path, qualified
 
+# Rows that differ in a column of this name are stored in different files. Readers never see it.
+FILE_GROUP = "file_group"
+
+# Stores a table under a name, and returns a frame that reads what was stored.
+TableWriter = Callable[[str, DataFrame], DataFrame]
+
+# Properties of the namespace, one per table, that name its current version.
+_PIN = "coverlake.version."
+
 
 @dataclass(frozen=True)
 class Layer:
@@ -24,10 +35,14 @@ class Layer:
     switched to that folder. Readers see the old table or the new one, never a part of either, and
     the schema is free to change. Older versions are left in place for queries still reading them.
 
+    Views switch one by one, although tables of different refreshes do not share their surrogate
+    keys. A last, single change to the namespace therefore pins the version of all of them, and
+    :meth:`tables` goes by that pin.
+
     Attributes:
         namespace: a database name, optionally preceded by ``<catalog>.``.
         table_format: a transactional format that the namespace's catalog provides, such as
-            ``iceberg``. Tables are then replaced through that catalog instead.
+            ``iceberg``. Tables are then replaced through that catalog instead, one by one.
     """
 
     spark: SparkSession
@@ -37,7 +52,7 @@ class Layer:
 
     def table(self, name: str) -> DataFrame:
         """The current content of one table."""
-        return self.spark.table(self._catalog_name(name))
+        return self.tables([name])[name]
 
     def table_names(self) -> list[str]:
         """The names that the catalog lists in this layer."""
@@ -47,30 +62,53 @@ class Layer:
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
     def tables(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
-        """The named tables, or else all that the catalog lists."""
-        names = self.table_names() if names is None else list(names)
-        return dict(zip(names, run_together(self.spark, self.table, names)))
+        """The named tables, or else all that the catalog lists, as of one and the same moment."""
+        names, pinned = self.table_names() if names is None else list(names), self._pinned()
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several tables, each whole or not at all.
+        def read(name: str) -> DataFrame:
+            if name not in pinned:
+                return self.spark.table(self._catalog_name(name))
+            return self.spark.read.parquet(self._folder(name, pinned[name])).drop(FILE_GROUP)
 
-        With plain Parquet, none of them changes unless all of them were written.
-        """
-        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        return dict(zip(names, run_together(self.spark, read, names)))
+
+    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write several tables side by side in one :meth:`replacement`."""
+        with self.replacement() as write:
+            run_together(self.spark, lambda name: write(name, tables[name]), tables)
 
-        def replace_in_catalog(name: str) -> None:
-            writer = tables[name].writeTo(self._catalog_name(name)).using(self.table_format)
-            writer.tableProperty("location", self._folder(name)).createOrReplace()
+    @contextmanager
+    def replacement(self) -> Iterator[TableWriter]:
+        """Replace the tables that a block writes, each whole or not at all.
 
-        def write_version(name: str) -> None:
-            tables[name].write.options(**MARK_COMPLETION).parquet(self._folder(name, version))
+        A table may be built from one written before it. With plain Parquet, none of them changes
+        for readers unless the whole block succeeds.
+        """
+        version, columns = new_version(), {}
+
+        def replace_in_catalog(name: str, table: DataFrame) -> DataFrame:
+            writer = table.drop(FILE_GROUP).writeTo(self._catalog_name(name))
+            writer = writer.using(self.table_format).tableProperty("location", self._folder(name))
+            writer.createOrReplace()
+            return self.spark.table(self._catalog_name(name))
+
+        def write_version(name: str, table: DataFrame) -> DataFrame:
+            folder, visible = self._folder(name, version), table.drop(FILE_GROUP)
+            groups = [FILE_GROUP] if FILE_GROUP in table.columns else None
+            table.write.options(**MARK_COMPLETION).parquet(folder, partitionBy=groups)
+            columns[name] = visible.columns
+            stored = self.spark.read.schema(visible.schema).parquet(folder).drop(FILE_GROUP)
+            if groups and not stored.inputFiles():
+                # Without rows there is no group, and so no file from which to learn the schema.
+                stored.write.mode("append").parquet(folder)
+            return stored
 
         if self.table_format:
             self._create_namespace()
-            run_together(self.spark, replace_in_catalog, tables)
+            yield replace_in_catalog
         else:
-            run_together(self.spark, write_version, tables)
-            self._publish(tables, version)
+            yield write_version
+            self._publish(columns, version)
 
     def attach(self, names: Iterable[str]) -> bool:
         """Register the newest Parquet version that has all the named tables, if there is one.
@@ -83,8 +121,13 @@ class Layer:
         versions = set.intersection(
             *(set(completed_folders(self.spark, self._folder(name))) for name in names)
         )
+
+        def columns(name: str) -> list[str]:
+            stored = self.spark.read.parquet(self._folder(name, max(versions)))
+            return stored.drop(FILE_GROUP).columns
+
         if versions:
-            self._publish(names, max(versions))
+            self._publish(dict(zip(names, run_together(self.spark, columns, names))), max(versions))
         return bool(versions)
 
     def register_external(
@@ -104,13 +147,23 @@ class Layer:
             self.spark.sql(f"DROP TABLE {table}")
         catalog.createTable(table, qualified(self.spark, location), file_format, schema, **options)
 
-    def _publish(self, names: Iterable[str], version: str) -> None:
-        def switch(name: str) -> None:
-            view, folder = self._catalog_name(name), quoted(self._folder(name, version))
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{folder}")
-
+    def _publish(self, columns: Mapping[str, list[str]], version: str) -> None:
         self._create_namespace()
-        run_together(self.spark, switch, names)
+        run_together(self.spark, lambda name: self._switch(name, columns[name], version), columns)
+        pins = ", ".join(f"{sql_text(_PIN + name)} = {sql_text(version)}" for name in columns)
+        self.spark.sql(f"ALTER NAMESPACE {self._catalog_name()} SET PROPERTIES ({pins})")
+
+    def _switch(self, name: str, columns: list[str], version: str) -> None:
+        view, folder = self._catalog_name(name), quoted(self._folder(name, version))
+        listed = ", ".join(map(quoted, columns))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {listed} FROM parquet.{folder}")
+
+    def _pinned(self) -> dict[str, str]:
+        if self.table_format or not self.spark.catalog.databaseExists(self._catalog_name()):
+            return {}
+        described = self.spark.sql(f"DESCRIBE NAMESPACE EXTENDED {self._catalog_name()}").collect()
+        properties = dict(described).get("Properties") or ""
+        return dict(re.findall(rf"\({re.escape(_PIN)}([^,]+),([^)]+)\)", properties))
 
     def _create_namespace(self) -> None:
         location = sql_text(self._folder())
@@ -121,3 +174,8 @@ class Layer:
 
     def _folder(self, *names: str) -> str:
         return qualified(self.spark, join_path(self.location, *names))
+
+
+def new_version() -> str:
+    """A folder name that no other refresh uses, and that sorts after those of earlier ones."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -72,6 +72,19 @@ def materialize(df: DataFrame, **write_options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
+def materialize_in_buckets(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`materialize`, laid out so that a join on ``keys`` need not shuffle the copy."""
+    spark, name = df.sparkSession, f"spark_catalog.default.buckets_{uuid.uuid4().hex}"
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(partitions, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(name, "parquet", path=qualified(spark, scratch_folder(spark, "buckets")))
+    # Only a catalog can describe buckets. The frame keeps that description once it has read it.
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` as an absolute URI, which means the same in every session."""
     file_system, path = _resolve(spark, location)

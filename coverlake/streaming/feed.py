@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from coverlake.functions.dates import month_index
 from coverlake.functions.measures import MONEY_TOTAL, named
 from coverlake.plans.entities import CLAIMS
-from coverlake.sources.csv_files import READ_OPTIONS, text_schema
+from coverlake.sources.csv_files import READ_OPTIONS, refuse_swallowed_records, text_schema
 
 # The streams remember every distinct row that they have seen, which would outgrow the heap.
 _STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -28,6 +28,7 @@ class ClaimFeed:
     Attributes:
         file_format: ``parquet`` or ``csv``.
         line_end: how the lines of CSV files end.
+        single_line: whether CSV files hold one record per line, so that large ones can be split.
         files_per_batch: the most files that one batch takes; by default, all that are waiting.
         poll_every: an interval such as ``5 minutes``. Without one, a query works off the waiting
             files and then stops, which suits a scheduled job.
@@ -37,6 +38,7 @@ class ClaimFeed:
     folder: str
     file_format: str = "parquet"
     line_end: str = "\n"
+    single_line: bool = False
     files_per_batch: int | None = None
     poll_every: str | None = None
 
@@ -62,10 +64,14 @@ class ClaimFeed:
         """
         reader = self.spark.readStream.format(self.file_format).schema(text_schema(CLAIMS.columns))
         if self.file_format == "csv":
-            reader = reader.options(**READ_OPTIONS).option("lineSep", self.line_end)
+            reader = reader.options(**READ_OPTIONS)
+            reader = reader.options(lineSep=self.line_end, multiLine=not self.single_line)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return CLAIMS.silver(combine_in_task(reader.load(self.folder), CLAIMS.columns))
+        rows = reader.load(self.folder)
+        if self.file_format == "csv":
+            rows = refuse_swallowed_records(rows)
+        return CLAIMS.silver(combine_in_task(rows, CLAIMS.columns))
 
 
 def member_month_subtotals(claims: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """The streaming queries, and the tables that they maintain.
 
 Each query keeps its progress and its state in a ``checkpoint`` folder on shared storage. Starting
-it again with the same folder resumes it. Registries are read once per start.
+it again with the same folder resumes it. Registries are read once per start. A claim is booked on
+the contract that its member has when it arrives, and stays there if the member moves later.
 """
 
 from __future__ import annotations
@@ -14,12 +15,13 @@ from coverlake.functions.classify import STANDARD_THRESHOLDS, RiskThresholds, ri
 from coverlake.functions.dates import month_label
 from coverlake.functions.measures import MONEY, MONEY_TOTAL, money_ratio, money_sum, named
 from coverlake.operators.intervals import in_month_range
-from coverlake.plans.entities import MEMBERS
-from coverlake.plans.exposure import company_premiums, member_terms
+from coverlake.operators.summaries import stack
+from coverlake.plans.entities import CLAIMS, MEMBERS
+from coverlake.plans.exposure import company_premiums, with_term_months
 from coverlake.plans.portfolio import Portfolio
 from coverlake.session import run_together
 from coverlake.sources.keyed_table import KeyedTable
-from coverlake.sources.storage import materialize
+from coverlake.sources.storage import join_path, materialize
 from coverlake.streaming.feed import ClaimFeed, member_month_subtotals
 
 
@@ -41,18 +43,13 @@ def start_monthly_claims(
     feed: ClaimFeed, portfolio: Portfolio, table: KeyedTable, checkpoint: str
 ) -> StreamingQuery:
     """Upsert the contract months that each batch changes. A late claim updates its own month."""
-    contract_of_member = materialize(portfolio.registry(MEMBERS, "contrato_id").dropna())
-    totals = (
-        member_month_subtotals(feed.claims())
-        .join(contract_of_member, "beneficiario_id")
-        .groupBy("contrato_id", "month")
-        .agg(
-            *named(
-                ano_mes=month_label("month"),
-                valor_sinistros_mes=money_sum("claim_cost").try_cast(MONEY),
-                qtd_eventos_mes=F.sum("events"),
-            )
-        )
+    totals = contract_month_totals(feed, portfolio).select(
+        "contrato_id",
+        *named(
+            ano_mes=month_label("month"),
+            valor_sinistros_mes=F.col("claim_cost").try_cast(MONEY),
+            qtd_eventos_mes="events",
+        ),
     )
     return feed.start(totals.writeStream.outputMode("update").foreachBatch(table.merge), checkpoint)
 
@@ -76,30 +73,52 @@ def start_loss_ratio_alerts(
 ) -> StreamingQuery:
     """After each batch, add or update the companies at risk and remove those that fell back.
 
-    The running costs belong to one period, so a new period needs a new checkpoint and table.
+    Costs are kept per contract and month for all time, and every company is rated anew on each
+    start. So the query can be resumed with another date, or with changed premiums or terms.
     """
-    period = portfolio.accounting_months(months)
-    terms = member_terms(portfolio, period).select(
-        "beneficiario_id", "empresa_id", "first_month", "last_month"
+    spark, period = portfolio.spark, portfolio.accounting_months(months)
+    terms = with_term_months(portfolio.contracts, period).select(
+        "contrato_id", "empresa_id", "first_month", "last_month"
     )
-    premiums = company_premiums(portfolio, period)
-    terms, premiums = run_together(portfolio.spark, materialize, [terms, premiums])
+    terms, premiums = run_together(spark, materialize, [terms, company_premiums(portfolio, period)])
+    columns = f"contrato_id bigint, month int, claim_cost {MONEY_TOTAL}"
+    costs = KeyedTable(spark, join_path(checkpoint, "costs"), columns, ("contrato_id", "month"))
+
+    def rate(companies: DataFrame) -> None:
+        own_terms = terms.join(companies, "empresa_id", "left_semi")
+        recent = costs.read().where(F.col("month").between(period.first_month, period.last_month))
+        allocated = recent.join(own_terms, "contrato_id").where(in_month_range())
+        rated = (
+            stack(companies, allocated)
+            .groupBy("empresa_id")
+            .agg(money_sum("claim_cost").alias("claim_cost"))
+            .join(premiums, "empresa_id", "left")
+            .withColumn("loss_ratio", money_ratio("claim_cost", "earned_premium"))
+            .withColumn("risk_band", risk_band("claim_cost", "earned_premium", thresholds))
+        )
+        is_calm = F.expr("risk_band IS NULL OR risk_band = 'acceptable'")
+        table.merge(rated, table.next_batch(), is_calm)
 
     def update_alerts(changed: DataFrame, batch_id: int) -> None:
-        rated = changed.join(premiums, "empresa_id", "left").withColumns(
-            {
-                "loss_ratio": money_ratio("claim_cost", "earned_premium"),
-                "risk_band": risk_band("claim_cost", "earned_premium", thresholds),
-            }
-        )
-        table.merge(rated, batch_id, F.expr("risk_band IS NULL OR risk_band = 'acceptable'"))
-
-    costs = (
-        member_month_subtotals(feed.claims().where(period.contains("data_evento")))
-        .join(terms, "beneficiario_id")
-        .where(in_month_range())
-        .groupBy("empresa_id")
-        .agg(money_sum("claim_cost").alias("claim_cost"))
+        costs.merge(changed, batch_id)
+        rate(terms.join(costs.changes(batch_id), "contrato_id", "left_semi").select("empresa_id"))
+
+    if costs.next_batch():
+        rate(stack(premiums, table.read()).select("empresa_id"))
+    writer = contract_month_totals(feed, portfolio).writeStream.outputMode("update")
+    return feed.start(writer.foreachBatch(update_alerts), checkpoint)
+
+
+def contract_month_totals(feed: ClaimFeed, portfolio: Portfolio) -> DataFrame:
+    """The running ``claim_cost`` and ``events`` per ``contrato_id`` and ``month``, as a stream.
+
+    Members too many to broadcast are stored once, in buckets, so that a batch shuffles only its own
+    claims. Those who hold a large share of the portfolio's claims are split over several tasks.
+    """
+    members = materialize(portfolio.registry(MEMBERS, "contrato_id").dropna())
+    subtotals = member_month_subtotals(feed.claims())
+    return (
+        portfolio.link(subtotals, CLAIMS, members, "beneficiario_id", "inner")
+        .groupBy("contrato_id", "month")
+        .agg(*named(claim_cost=money_sum("claim_cost"), events=F.sum("events")))
     )
-    writer = costs.writeStream.outputMode("update").foreachBatch(update_alerts)
-    return feed.start(writer, checkpoint)

@@ -79,10 +79,10 @@ def defined_rows(query: str, folder: str) -> pd.DataFrame:
     return table.to_pandas().astype(dict.fromkeys(money, float))
 
 
-def physical_plan(df: DataFrame) -> str:
+def physical_plan(df: DataFrame, mode: str = "formatted") -> str:
     """The text that ``explain`` prints, without capturing output, which threads would share."""
     helpers = df.sparkSession._jvm.PythonSQLUtils
-    return helpers.explainString(df._jdf.queryExecution(), "formatted")
+    return helpers.explainString(df._jdf.queryExecution(), mode)
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
@@ -108,6 +108,11 @@ def raw_row(entity: Entity, **values: object) -> tuple:
     return tuple(None if values.get(c) is None else str(values[c]) for c in entity.columns)
 
 
+def raw_rows(entity: Entity, columns: str, rows: Iterable[Sequence]) -> list[tuple]:
+    """Rows of an extract from the values of some columns, whose names are separated by spaces."""
+    return [raw_row(entity, **dict(zip(columns.split(), row, strict=True))) for row in rows]
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

@@ -172,3 +172,15 @@ def test_correlation_tail_becomes_normal_for_a_hundred_billion_rows(spark):
 def test_p_values_keep_nulls_and_give_tiny_values_as_zero(spark):
     found = evaluate(spark, tails.chi_square_p_value("value", F.lit(2)), [2, 1400, None], "double")
     assert found == {2: pytest.approx(math.exp(-1)), 1400: 0.0, None: None}
+
+
+def test_title_case_lowers_only_letters_after_a_cased_letter(spark):
+    names = ["ZULE DE NOR-BRA", "D'ÁVILA  3X\tÑU", "JOSÉE", ""]
+    expected = {None: None, **{name: name.title() for name in names}}
+    assert evaluate(spark, display.title_case("value"), expected) == expected
+
+
+def test_whole_reais_round_halves_to_even_and_keep_their_sign(spark):
+    shown = {"1234.50": "R$ 1.234", "1235.50": "R$ 1.236", "-0.40": "R$ -0", "0": "R$ 0"}
+    expected = {None: None, **{Decimal(amount): text for amount, text in shown.items()}}
+    assert evaluate(spark, display.display_reais("value"), expected, "decimal(18,2)") == expected

@@ -11,7 +11,8 @@ from coverlake import RawPortfolio, reports
 from coverlake.functions.classify import RiskThresholds
 from coverlake.plans import tables
 from coverlake.plans.entities import CLAIMS, COMPANIES, CONTRACTS, MEMBERS
-from tests.support import assert_same_rows, raw_row, write_extracts
+from coverlake.reports import loss_ratio
+from tests.support import assert_same_rows, physical_plan, raw_rows, write_extracts
 
 
 @pytest.fixture(scope="module")
@@ -35,19 +36,15 @@ def folder(tmp_path_factory):
         (100, "2025-04-04", 4),
         (300, "2025-05-05", 50),
     ]
-
-    def extract(entity, columns, rows):
-        return [raw_row(entity, **dict(zip(columns.split(), row))) for row in rows]
-
     contract_columns = "contrato_id empresa_id vigencia_inicio vigencia_fim valor_mensal status"
     member_columns = "beneficiario_id contrato_id empresa_id data_adesao data_cancelamento"
     return write_extracts(
         tmp_path_factory.mktemp("by_hand"),
         {
-            COMPANIES: extract(COMPANIES, "empresa_id", [(1,), (2,), (3,)]),
-            CONTRACTS: extract(CONTRACTS, contract_columns, contracts),
-            MEMBERS: extract(MEMBERS, member_columns, members),
-            CLAIMS: extract(CLAIMS, "beneficiario_id data_evento valor_sinistro", claims),
+            COMPANIES: raw_rows(COMPANIES, "empresa_id", [(1,), (2,), (3,)]),
+            CONTRACTS: raw_rows(CONTRACTS, contract_columns, contracts),
+            MEMBERS: raw_rows(MEMBERS, member_columns, members),
+            CLAIMS: raw_rows(CLAIMS, "beneficiario_id data_evento valor_sinistro", claims),
         },
     )
 
@@ -102,3 +99,38 @@ def test_only_the_first_and_last_month_are_prorated(spark, folder):
             ("2025-06", 1, Decimal("16.67")),
         ],
     )
+
+
+def test_late_claims_are_sized_and_the_covered_ones_repair_the_ratio(spark, folder):
+    # They are 18 and 80 days late, and only the second falls in the renewed term.
+    late = (2, 34, 49.0, 1, 4, 400 / 34)
+    assert_same_rows(
+        reports.post_term_claims(spark, folder),
+        [("all", None, *late), ("status", "RENOVADO", *late)],
+    )
+    assert_same_rows(
+        reports.repaired_loss_ratio(spark, folder),
+        [(1, 16_000, 11_200, 4, 0.7, 0.70025, "alert"), (2, 500, 0, 0, 0.0, 0.0, "acceptable")],
+    )
+
+
+def test_the_employer_ranking_keeps_companies_without_premium(spark, folder):
+    assert_same_rows(
+        reports.employer_risk_ranking(spark, folder).drop("empresa_nome", "setor", "porte"),
+        [
+            (1, 11_234, 16_000, 0.702125, "alert", 1, -4766, 3, "alert"),
+            (2, 0, 500, 0.0, "acceptable", 2, -500, 2, "acceptable"),
+            (3, 50, 0, None, None, 3, 50, 1, None),
+        ],
+    )
+
+
+def test_an_open_ended_term_is_clipped_before_it_is_expanded(spark, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(loss_ratio, "materialize", lambda df: plans.append(physical_plan(df)) or df)
+    columns = "contrato_id vigencia_inicio vigencia_fim valor_mensal"
+    contracts = raw_rows(CONTRACTS, columns, [(1, "2024-01-01", "9999-12-31", 10)])
+    trend = reports.monthly_portfolio_trend(spark, write_extracts(tmp_path, {CONTRACTS: contracts}))
+    months = [f"{2024 + index // 12}-{index % 12 + 1:02}" for index in range(18)]
+    assert_same_rows(trend.select("ano_mes", "earned_premium"), [(month, 10) for month in months])
+    assert f", {2025 * 12 + 5}) AS last_month" in plans[0]

@@ -5,12 +5,16 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 from itertools import product
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrameWriterV2
 
+from coverlake import reports, scratch_scope
+from coverlake.plans import tables
 from coverlake.sources.csv_files import extract_layout, read_csv, write_csv
 from coverlake.sources.keyed_table import KeyedTable
 from coverlake.sources.layer import Layer
@@ -81,6 +85,22 @@ def test_one_failed_write_keeps_every_table_as_it_was(spark, layer):
     assert not later_session.attach(["never_written"])
 
 
+def test_a_failure_between_two_view_switches_mixes_no_versions(spark, layer, monkeypatch):
+    layer.replace({"dimension": spark.range(1), "fact": spark.range(1)})
+    switch = Layer._switch
+
+    def failing_halfway(self, name, *details):
+        if name == "dimension":
+            raise OSError("catalog is down")
+        switch(self, name, *details)
+
+    monkeypatch.setattr(Layer, "_switch", failing_halfway)
+    with pytest.raises(OSError, match="catalog is down"):
+        layer.replace({"dimension": spark.range(7, 8), "fact": spark.range(7, 8)})
+    assert spark.table(f"{layer.namespace}.fact").collect() == [(7,)]
+    assert [table.collect() for table in layer.tables().values()] == [[(0,)], [(0,)]]
+
+
 def test_a_transactional_format_is_replaced_through_the_catalog(spark, tmp_path, monkeypatch):
     # Spark's built-in catalog cannot replace a table, so creating one stands in for that.
     monkeypatch.setattr(DataFrameWriterV2, "createOrReplace", DataFrameWriterV2.create)
@@ -116,13 +136,26 @@ def cluster_session(settings):
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
-def test_scratch_space_is_in_the_configured_shared_folder():
-    session = cluster_session({CHECKPOINT_SETTING: "hdfs:///shared/"})
+def test_scratch_space_is_in_the_configured_shared_folder(spark, tmp_path):
+    session = cluster_session({CHECKPOINT_SETTING: f"{tmp_path.as_uri()}/"})
+    session._jvm, session._jsparkSession = spark._jvm, spark._jsparkSession
     first, second = (scratch_folder(session, "step") for _ in range(2))
-    assert first.startswith("hdfs:///shared/step-")
+    assert first.startswith(f"{tmp_path.as_uri()}/coverlake-")
     assert first != second
 
 
+def test_a_scope_releases_the_steps_of_its_reports_and_nothing_else(spark, small_folder):
+    kept = materialize(spark.range(3))
+    shared = Path(urlparse(scratch_folder(spark, "unused")).path).parents[1]
+    before = set(shared.iterdir())
+    for report in (reports.cost_concentration, tables.fact_contracts):
+        with scratch_scope():
+            assert report(spark, small_folder).count() > 0
+            assert set(shared.iterdir()) > before
+        assert set(shared.iterdir()) == before
+    assert kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(cluster_session({}), "step")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
+from datetime import date
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -14,6 +16,7 @@ from coverlake.definitions import definition
 from coverlake.plans.entities import CLAIMS, COMPANIES, CONTRACTS, MEMBERS
 from coverlake.sources.keyed_table import KeyedTable
 from coverlake.streaming.feed import combine_in_task
+from coverlake.streaming.tables import contract_month_totals
 from tests.odd_portfolio import odd_rows
 from tests.support import (
     assert_matches_sql,
@@ -85,16 +88,21 @@ def test_keyed_tables(spread_spark, inbox, odd_folder, open_table, start, expect
     assert_matches_sql(table.read(), definition(expected), odd_folder)
 
 
-@pytest.fixture
-def one_company(spread_spark, tmp_path):
-    """One company with one member, whose contract earns 100 in January 2025."""
-    term = {"vigencia_inicio": "2025-01-01", "vigencia_fim": "2025-01-31", "valor_mensal": 100}
+def one_company_extracts(folder, premium=100, claims=()):
+    """One company with one member, whose contract earns a premium in January 2025."""
+    term = {"vigencia_inicio": "2025-01-01", "vigencia_fim": "2025-01-31", "valor_mensal": premium}
     rows = {
         COMPANIES: [raw_row(COMPANIES, empresa_id=1)],
         CONTRACTS: [raw_row(CONTRACTS, contrato_id=2, empresa_id=1, **term)],
         MEMBERS: [raw_row(MEMBERS, beneficiario_id=3, contrato_id=2)],
+        CLAIMS: claims,
     }
-    return RawPortfolio(spread_spark, write_extracts(tmp_path / "extracts", rows))
+    return write_extracts(folder, rows)
+
+
+@pytest.fixture
+def one_company(spread_spark, tmp_path):
+    return RawPortfolio(spread_spark, one_company_extracts(tmp_path / "extracts"))
 
 
 def claim(number, amount):
@@ -113,6 +121,47 @@ def test_an_alert_is_raised_escalated_and_withdrawn(spark, inbox, one_company):
         assert_same_rows(table.read().select("claim_cost", "risk_band"), expected)
 
 
+def test_resuming_with_a_new_date_or_premium_gives_the_batch_answer(spread_spark, inbox, tmp_path):
+    table = streaming.alert_table(spread_spark, inbox.table)
+    inbox.deliver([claim(1, "80")])
+    steps = [
+        (date(2024, 12, 31), 100, []),
+        (date(2025, 6, 30), 100, [(80, 100, "alert")]),
+        (date(2025, 6, 30), 50, [(80, 50, "critical")]),
+        (date(2026, 1, 31), 50, []),
+    ]
+    for number, (as_of, premium, expected) in enumerate(steps):
+        extracts = one_company_extracts(tmp_path / f"extracts-{number}", premium)
+        portfolio = RawPortfolio(spread_spark, extracts, as_of)
+        query = streaming.start_loss_ratio_alerts(inbox.feed, portfolio, table, inbox.checkpoint)
+        query.awaitTermination()
+        assert_same_rows(table.read().select("claim_cost", "earned_premium", "risk_band"), expected)
+
+
+def test_a_batch_leaves_the_members_unshuffled_and_splits_a_hot_one(spread_spark, inbox, tmp_path):
+    claims = [claim(number, "1") for number in range(6000)]
+    portfolio = RawPortfolio(spread_spark, one_company_extracts(tmp_path / "past", claims=claims))
+    inbox.deliver(claims)
+    writer = contract_month_totals(inbox.feed, portfolio).writeStream.outputMode("update")
+    query = inbox.feed.start(writer.format("memory").queryName("hot_member"), inbox.checkpoint)
+    query.awaitTermination()
+    assert_same_rows(spread_spark.table("hot_member"), [(2, 2025 * 12, 6000, 6000)])
+
+    plan = query._jsq.explainInternal(False).splitlines()
+    (join,) = (number for number, line in enumerate(plan) if "SortMergeJoin" in line)
+    members_side = [line for line in plan[join + 1 :] if not line.strip().startswith(":")]
+    assert "_salt" in plan[join]
+    assert "Bucketed: true" in "".join(members_side) and "Exchange" not in "".join(members_side)
+
+
+def test_a_deliberately_unclosed_quote_stops_a_csv_stream(inbox):
+    lines = [",".join(CLAIMS.columns), '1,3,2025-01-09,,,"10', "2,3,2025-01-09,,,20", ""]
+    (inbox.files / "claims.csv").write_text("\n".join(lines), encoding="utf-8")
+    feed = replace(inbox.feed, file_format="csv")
+    with pytest.raises(StreamingQueryException, match="never closed"):
+        streaming.start_silver_claims(feed, inbox.table, inbox.checkpoint).awaitTermination()
+
+
 def test_a_crash_between_write_and_commit_counts_nothing_twice(spark, inbox, one_company):
     class CrashingTable(KeyedTable):
         def merge(self, rows, batch_id, remove_when=None):
