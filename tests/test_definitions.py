@@ -6,11 +6,13 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from coverlake import reports
 from coverlake.definitions import defined_names, definition
 from coverlake.jobs import lakehouse, results
 from coverlake.plans import tables
+from coverlake.sources.storage import materialize
 from tests.support import assert_matches_sql, physical_plan
 
 RESULTS = {
@@ -20,19 +22,48 @@ RESULTS = {
     if hasattr(module, name)
 }
 
-UNSCALABLE_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+# Definitions that are steps of other ones, or that the tests of the streams use.
+SHARED_STEPS = """
+    broker_contracts claim_cost_shares claim_totals classified_claims contracts covered_months
+    dim_date loss_ratio_alerts members placed_claims product_sales ranked_members
+    recent_contract_months term_months
+""".split()
+
+# Cross joins, row-wise Python, and a sort or window that is fed by a shuffle to one partition.
+UNSCALABLE_OPERATORS = (
+    "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+    r"|(Sort|Window) \[.*\n.*Exchange SinglePartition"
+)
 
 # The session for each dataset. The odd one also takes the paths that are meant for large data.
 SESSIONS = {"small_folder": "spark", "odd_folder": "spread_spark", "empty_folder": "spark"}
 
 
+def assert_scalable(df):
+    assert not re.search(UNSCALABLE_OPERATORS, physical_plan(df, "simple"))
+
+
+@pytest.fixture(scope="module")
+def stored_steps_are_checked():
+    """Check the plan of everything that is written on the way to a result, too."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked)
+        yield
+
+
 @pytest.fixture(scope="module")
-def comparisons(request):
+def comparisons(request, stored_steps_are_checked):
     """The selected comparisons, already under way: each leaves most cores idle on its own."""
 
     def compare(spark, folder, name):
         result = RESULTS[name](spark, folder)
-        assert not re.search(UNSCALABLE_OPERATORS, physical_plan(result))
+        assert_scalable(result)
         assert_matches_sql(result, definition(name), folder)
 
     selected = (
@@ -53,3 +84,12 @@ def comparisons(request):
 @pytest.mark.parametrize("dataset", SESSIONS)
 def test_result_matches_its_definition(comparisons, dataset, name):
     comparisons[dataset, name].result()
+
+
+def test_no_definition_is_left_without_its_result():
+    assert sorted(set(defined_names()) - set(RESULTS)) == SHARED_STEPS
+
+
+def test_the_plan_check_sees_a_global_window_in_a_stored_step(spark, stored_steps_are_checked):
+    with pytest.raises(AssertionError):
+        materialize(spark.range(9).selectExpr("row_number() OVER (ORDER BY id) AS number"))
