@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from itertools import chain, islice, starmap
 from typing import Any
 
 import pyarrow as pa
@@ -29,7 +29,8 @@ def flat_map(df: DataFrame, function: Callable[..., Iterable[tuple]], columns: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in _python_rows(batch):
-                yield from _record_batches((r for row in rows for r in function(*row)), arrow_schema)
+                results = chain.from_iterable(starmap(function, rows))
+                yield from _record_batches(results, arrow_schema)
 
     return _by_position(df).mapInArrow(run, schema)
 

@@ -91,7 +91,8 @@ def outline(html: str) -> Outline:
     subtrees = [
         (int.from_bytes(e.digest, signed=True), e.first, e.end, is_prose(e)) for e in page.elements
     ]
-    return Outline([b if keep else None for b, keep in zip(page.blocks, wanted)], subtrees, declared)
+    blocks = [block if is_wanted else None for block, is_wanted in zip(page.blocks, wanted)]
+    return Outline(blocks, subtrees, declared)
 
 
 def _article_blocks(page: _PageReader) -> tuple[list[bool], bool]:
@@ -211,7 +212,8 @@ class _PageReader(HTMLParser):
             self._open_blocks.pop()
             if element.content:
                 # Attributes stay out, as a menu marks another entry as current on every page.
-                element.digest = xxh3_64_digest(b"\0".join([element.tag.encode(), *element.content]))
+                hashed = b"\0".join([element.tag.encode(), *element.content])
+                element.digest = xxh3_64_digest(hashed)
                 element.end, element.content = len(self.blocks), []
                 self._open_blocks[-1].content.append(element.digest)
                 self.elements.append(element)

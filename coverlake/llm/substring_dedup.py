@@ -176,7 +176,7 @@ def _extend_hits(
 
 
 def _maximal_match(words: list[bytes], source: list[bytes], at: int, source_at: int) -> Span:
-    """How far two word sequences agree on both sides of the given places, as a span of the first."""
+    """The span of ``words`` that agrees with ``source`` on both sides of the given places."""
     shift = source_at - at
     lowest, highest = max(0, -shift), min(len(words), len(source) - shift)
     start = end = at

@@ -39,7 +39,7 @@ def unmarked_page(body):
         ("<nav>n</nav><div class='top-ad'>x</div><p>kept</p><form>f<input></form>", "kept"),
         ("<p>out<article><header><h1>T</h1>by me</header>a<aside>s</aside>b</article>", "T a b"),
         ("<article>a<div id=userComments>c</div><article>reply</article></article>", "a"),
-        ("<div class=has-sidebar><h1>Title</h1>story<div class=sidebar>s</div></div>", "Title story"),
+        ("<div class=has-sidebar><h1>T</h1>story<div class=sidebar>s</div></div>", "T story"),
         ("<main>a<span hidden>x</span>b<div style='display: none'>y</div></main>z", "ab"),
         ("<ul><li><a>Home</a><li><a>News</a></ul><p>See <a>this</a> story</p>", "See this story"),
         ("<p>cut off <a href='x", "cut off"),
@@ -65,7 +65,8 @@ def test_subtrees_go_only_on_the_host_where_they_recur(spread_spark):
     expected = [(i, body.replace("<p>", " ")) for i, body in enumerate(bodies)]
     rows, expected = rows + rows[:1] * 200, expected + expected[:1] * 200
     rows.append((99, "http://b.example/", unmarked_page("Alone")))
-    expected.append((99, "Welcome to our site Home About We use biscuits. Alone All rights reserved"))
+    whole_page = "Welcome to our site Home About We use biscuits. Alone All rights reserved"
+    expected.append((99, whole_page))
     assert_same_rows(extracted(spread_spark, rows), expected)
 
 
