@@ -20,8 +20,9 @@ from coverlake.llm.batches import flat_map
 from coverlake.llm.bk_tree import build_tree, search_tree
 from coverlake.llm.components import connected_components, local_stars
 from coverlake.llm.corpus import pack, store, utf8
+from coverlake.llm.expressions import record
 from coverlake.llm.winnowing import DOCUMENT_KEY, keyed_texts
-from coverlake.operators.joins import fits_broadcast, join_on, lookup
+from coverlake.operators.joins import fits_broadcast, lookup
 from coverlake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -78,18 +79,13 @@ def drop_near_duplicates(
     rows with the same id and text any one stays.
     """
     grouped = _grouped(docs, shingle_words, max_distance, max_tree_size)
-    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT_KEY)).alias("first")
-    keepers = store(grouped.groupBy("group").agg(first).select("first.doc_id", "first.text_hash"))
-    keyed = pack(docs).select(
-        "doc",
-        F.col("doc.doc_id").cast("long").alias("doc_id"),
-        F.xxhash64(utf8("doc.text")).alias("text_hash"),
-    )
-    kept = join_on(keyed, keepers, DOCUMENT_KEY, "left_semi", null_safe=True)
-    # These are the keys by which Spark lays out a null-safe join, so the texts are shuffled once.
-    same_row = [part for key in DOCUMENT_KEY for part in (_or_zero(key), F.isnull(key))]
-    number = F.row_number().over(Window.partitionBy(*same_row).orderBy(same_row[0]))
-    return kept.select("doc", number.alias("number")).where("number = 1").select("doc.*")
+    first = F.min(record(unnamed=F.isnull("doc_id"), key=F.struct(*DOCUMENT_KEY)))
+    keepers = store(grouped.groupBy("group").agg(first.alias("first")).select("first.key"))
+    key = record(doc_id=F.col("doc.doc_id").cast("long"), text_hash=F.xxhash64(utf8("doc.text")))
+    # The window thins out repeated rows before its shuffle, which the join then reuses.
+    number = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    distinct = pack(docs).withColumn("key", key).withColumn("number", number).where("number = 1")
+    return distinct.join(keepers, "key").select("doc.*")
 
 
 def close_fingerprints(fingerprints: DataFrame, max_distance: int, max_tree_size: int) -> DataFrame:
@@ -172,7 +168,3 @@ def _finer_masks(distance: int) -> Column:
         return F.aggregate(dealt, F.bitwise_not(varying), lambda bits, bit: bits.bitwiseOR(bit))
 
     return F.transform(F.sequence(F.lit(0), F.lit(distance)), mask)
-
-
-def _or_zero(key: str) -> Column:
-    return F.coalesce(key, F.lit(0).cast("long"))

@@ -22,7 +22,7 @@ from coverlake.llm.simhash import (
     simhash,
 )
 from tests.llm.corpora import CLASHING_NAMES, documents, prose, repetitive_corpus
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, physical_plan
 
 
 def plain_simhash(text):
@@ -96,6 +96,7 @@ def test_odd_rows_are_grouped_and_one_row_of_each_group_stays(spread_spark):
 
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert physical_plan(kept, "simple").count("Exchange") == 2, "one for texts, one for ids"
     firsts = {(i, value, *CLASHING_NAMES) for i, value, group in expected if i == group}
     assert_same_rows([(r.doc_id, plain_simhash(r.text), *r[2:]) for r in kept.collect()], firsts)
 
