@@ -20,7 +20,6 @@ from coverlake.llm.batches import flat_map
 from coverlake.llm.bk_tree import build_tree, search_tree
 from coverlake.llm.components import connected_components, local_stars
 from coverlake.llm.corpus import pack, store, utf8
-from coverlake.llm.expressions import record
 from coverlake.llm.winnowing import DOCUMENT_KEY, keyed_texts
 from coverlake.operators.joins import fits_broadcast, lookup
 from coverlake.session import ship_with_tasks
@@ -79,9 +78,10 @@ def drop_near_duplicates(
     rows with the same id and text any one stays.
     """
     grouped = _grouped(docs, shingle_words, max_distance, max_tree_size)
-    first = F.min(record(unnamed=F.isnull("doc_id"), key=F.struct(*DOCUMENT_KEY)))
-    keepers = store(grouped.groupBy("group").agg(first.alias("first")).select("first.key"))
-    key = record(doc_id=F.col("doc.doc_id").cast("long"), text_hash=F.xxhash64(utf8("doc.text")))
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT_KEY))
+    kept_key = F.concat_ws(":", first["doc_id"], first["text_hash"]).alias("key")
+    keepers = store(grouped.groupBy("group").agg(kept_key).select("key"))
+    key = F.concat_ws(":", F.col("doc.doc_id").cast("long"), F.xxhash64(utf8("doc.text")))
     # The window thins out repeated rows before its shuffle, which the join then reuses.
     number = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     distinct = pack(docs).withColumn("key", key).withColumn("number", number).where("number = 1")
