@@ -2,12 +2,14 @@
 
 from coverlake.functions.dates import Period
 from coverlake.jobs.lakehouse import Lakehouse, StageError
+from coverlake.plans.entities import Conventions
 from coverlake.plans.portfolio import Portfolio, RawPortfolio, StoredPortfolio
 from coverlake.plans.stored_gold import GoldPortfolio
 from coverlake.session import build_session
 from coverlake.sources.storage import scratch_scope
 
 __all__ = [
+    "Conventions",
     "GoldPortfolio",
     "Lakehouse",
     "Period",

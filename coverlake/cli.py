@@ -13,6 +13,7 @@ from coverlake import reports, streaming
 from coverlake.jobs.lakehouse import Lakehouse
 from coverlake.jobs.reporting import GOLD_REPORTS, control_totals, publish_reports
 from coverlake.jobs.results import run_sql
+from coverlake.plans.entities import Conventions
 from coverlake.plans.gold import GOLD_TABLES
 from coverlake.plans.portfolio import DEFAULT_AS_OF, RawPortfolio
 from coverlake.session import build_session
@@ -28,8 +29,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("coverlake").setLevel(logging.INFO)
     namespaces = {layer: getattr(options, layer) for layer in ("bronze", "silver", "gold")}
-    spark = build_session()
-    lakehouse = Lakehouse(spark, options.root, table_format=options.table_format, **namespaces)
+    lakehouse = Lakehouse(
+        build_session(),
+        options.root,
+        table_format=options.table_format,
+        conventions=Conventions(options.collapse_spaces, options.merge_copies, options.unknown_age),
+        **namespaces,
+    )
     with scratch_scope():
         result = options.command(lakehouse, options)
         if options.output is None:
@@ -78,7 +84,8 @@ def _report(lakehouse: Lakehouse, options: argparse.Namespace) -> DataFrame:
     """Run a report on stored gold if it can, else on silver; with --input, on CSV extracts."""
     if options.input:
         _bronze(lakehouse, options)
-        portfolio = RawPortfolio(lakehouse.spark, lakehouse.bronze.tables(), options.as_of)
+        extracts, conventions = lakehouse.bronze.tables(), lakehouse.conventions
+        portfolio = RawPortfolio(lakehouse.spark, extracts, options.as_of, conventions=conventions)
     elif options.name in GOLD_REPORTS:
         portfolio = lakehouse.attach().gold_portfolio(options.as_of)
     else:
@@ -103,6 +110,7 @@ def _stream(lakehouse: Lakehouse, options: argparse.Namespace) -> DataFrame:
         line_end="\r\n" if options.crlf else "\n",
         single_line=options.single_line,
         poll_every=options.every,
+        conventions=lakehouse.conventions,
     )
     if options.name == "silver_claims":
         streaming.start_silver_claims(feed, location, checkpoint).awaitTermination()
@@ -118,6 +126,12 @@ _KEYED_STREAMS = {
     "loss_ratio_alerts": (streaming.alert_table, streaming.start_loss_ratio_alerts),
 }
 
+_FLAGS = {
+    "--single-line": "CSV input has one record per line, so that large files can be split",
+    "--collapse-spaces": "ignore doubled spaces inside labels",
+    "--merge-copies": "also drop rows that only cleaning makes equal",
+}
+
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
@@ -128,11 +142,9 @@ def _parser() -> argparse.ArgumentParser:
     for layer in ("bronze", "silver", "gold"):
         shared.add_argument(f"--{layer}", metavar="NAMESPACE", help=f"default: {layer}")
     shared.add_argument("--table-format", help="a format of the catalog, such as iceberg")
-    shared.add_argument(
-        "--single-line",
-        action="store_true",
-        help="CSV input has one record per line, so that large files can be split",
-    )
+    for flag, meaning in _FLAGS.items():
+        shared.add_argument(flag, action="store_true", help=meaning)
+    shared.add_argument("--unknown-age", metavar="BAND", help="for members without a birth date")
     shared.add_argument("--output", help="new folder for the whole result")
     shared.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     shared.add_argument("--show", type=int, default=50, help="rows to print without --output")

@@ -71,13 +71,13 @@ class RiskThresholds:
 STANDARD_THRESHOLDS = RiskThresholds()
 
 
-def age_band(age: str) -> Column:
-    """The regulatory band of an age column; null for an unknown age."""
+def age_band(age: str, null_label: str | None = None) -> Column:
+    """The regulatory band of an age column; ``null_label`` for an unknown age."""
     tests = (
         f"WHEN {quoted(age)} {'IS NOT NULL' if oldest is None else f'<= {oldest}'} THEN '{band}'"
         for band, oldest in AGE_BANDS.items()
     )
-    return F.expr(f"CASE {' '.join(tests)} END")
+    return F.coalesce(F.expr(f"CASE {' '.join(tests)} END"), F.lit(null_label))
 
 
 def event_group(event_type: str = "tipo_evento") -> Column:

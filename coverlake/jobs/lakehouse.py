@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
 
@@ -22,7 +22,7 @@ from coverlake.jobs.quarantine import SortedLines, line_audit, sort_lines
 from coverlake.jobs.results import store_result
 from coverlake.operators.profiling import profile_text_columns, with_inferred_types
 from coverlake.operators.summaries import labelled, literal_rows, stack
-from coverlake.plans.entities import CLAIMS, ENTITIES, Entity
+from coverlake.plans.entities import CLAIMS, ENTITIES, STANDARD_CONVENTIONS, Conventions, Entity
 from coverlake.plans.gold import GOLD_TABLES, GoldModel
 from coverlake.plans.portfolio import (
     DEFAULT_AS_OF,
@@ -79,9 +79,11 @@ class Lakehouse:
         silver: str | None = None,
         gold: str | None = None,
         table_format: str | None = None,
+        conventions: Conventions = STANDARD_CONVENTIONS,
     ) -> None:
         suffix = "" if root else f"_{uuid.uuid4().hex[:12]}"
         self.spark = spark
+        self.conventions = conventions
         self.root = root or scratch_folder(spark, "lakehouse")
 
         def layer(name: str, namespace: str | None, stored_as: str | None) -> Layer:
@@ -187,7 +189,7 @@ class Lakehouse:
 
         def cleaned(entity: Entity) -> DataFrame:
             raw = self.bronze.table(entity.raw_table)
-            return _counted_silver(entity, raw, counters[entity.silver_table])
+            return _counted_silver(entity, raw, self.conventions, counters[entity.silver_table])
 
         with _stage("silver"):
             tables = run_together(self.spark, cleaned, ENTITIES)
@@ -224,13 +226,15 @@ class Lakehouse:
         self, as_of: date = DEFAULT_AS_OF, calendar: Period = DEFAULT_CALENDAR
     ) -> StoredPortfolio:
         """The stored silver tables as a source for reports, which then need not clean anything."""
-        return StoredPortfolio(self.spark, self.silver.tables(SILVER_TABLES), as_of, calendar)
+        tables = self.silver.tables(SILVER_TABLES)
+        return StoredPortfolio(self.spark, tables, as_of, calendar, self.conventions)
 
     def gold_portfolio(
         self, as_of: date = DEFAULT_AS_OF, calendar: Period = DEFAULT_CALENDAR
     ) -> GoldPortfolio:
         """The gold tables of the last refresh, as a source for the reports that they can serve."""
-        return GoldPortfolio(self.spark, self.gold.tables(GOLD_TABLES), as_of, calendar)
+        tables = self.gold.tables(GOLD_TABLES)
+        return GoldPortfolio(self.spark, tables, as_of, calendar, self.conventions)
 
     def typed_bronze(self, name: str) -> DataFrame:
         """A bronze table with numeric types wherever all values allow it, for exploring it."""
@@ -325,13 +329,18 @@ def _filed_by_date(claims: DataFrame, day: Column) -> DataFrame:
     return grouped.hint("rebalance", FILE_GROUP).sortWithinPartitions(FILE_GROUP, day)
 
 
-def _counted_silver(entity: Entity, raw: DataFrame, counter: Observation) -> DataFrame:
+def _counted_silver(
+    entity: Entity, raw: DataFrame, conventions: Conventions, counter: Observation
+) -> DataFrame:
     """The silver table of an extract, with its audit taken in the same pass."""
     columns = [quoted(column) for column in raw.columns]
     null_cells = F.expr(" + ".join(f"int({column} IS NULL)" for column in columns))
     distinct = raw.groupBy(*columns).agg(*named(_copies=F.count("*"), _raw_nulls=null_cells))
     extras = [quoted(column) for column in raw.columns if column not in entity.columns]
-    cleaned = entity.clean(distinct)
+    cleaned = entity.clean(distinct, conventions)
+    if conventions.merge_cleaned_copies:
+        merged = named(_copies=F.sum("_copies"), _raw_nulls=F.min("_raw_nulls"))
+        cleaned = cleaned.groupBy(*columns).agg(*merged)
     if entity == CLAIMS:
         cleaned, extras = _filed_by_date(cleaned, F.col("data_evento")), [*extras, FILE_GROUP]
     return (

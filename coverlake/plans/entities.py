@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from coverlake.functions.cleaning import (
     clean_code,
@@ -19,6 +20,24 @@ from coverlake.functions.cleaning import (
 )
 
 
+@dataclass(frozen=True)
+class Conventions:
+    """The choices in reading extracts on which teams differ. The defaults change the least.
+
+    Attributes:
+        collapse_spaces: whether labels that differ only in doubled inner spaces are the same.
+        merge_cleaned_copies: whether rows that only cleaning makes equal count once.
+        unknown_age_band: the age band of a member without a birth date.
+    """
+
+    collapse_spaces: bool = False
+    merge_cleaned_copies: bool = False
+    unknown_age_band: str | None = None
+
+
+STANDARD_CONVENTIONS = Conventions()
+
+
 @dataclass(frozen=True)
 class Entity:
     """One source extract.
@@ -50,13 +69,18 @@ class Entity:
         """The name of the entity's silver table."""
         return f"silver_{self.name}"
 
-    def clean(self, raw: DataFrame) -> DataFrame:
+    def clean(self, raw: DataFrame, conventions: Conventions = STANDARD_CONVENTIONS) -> DataFrame:
         """Type the known columns of every raw row; any other column passes through."""
+        if conventions.collapse_spaces:
+            labels = [c for c, rule in self.rules.items() if rule in (clean_label, clean_state)]
+            raw = raw.withColumns({label: F.regexp_replace(label, " +", " ") for label in labels})
         return raw.withColumns({column: rule(column) for column, rule in self.rules.items()})
 
-    def silver(self, raw: DataFrame) -> DataFrame:
-        """Drop exact copies, then clean. Rows that only cleaning makes equal all stay."""
-        return self.clean(raw.dropDuplicates())
+    def silver(self, raw: DataFrame, conventions: Conventions = STANDARD_CONVENTIONS) -> DataFrame:
+        """Drop exact copies, then clean. By default, rows that only cleaning makes equal stay."""
+        if conventions.merge_cleaned_copies:
+            return self.clean(raw, conventions).dropDuplicates()
+        return self.clean(raw.dropDuplicates(), conventions)
 
 
 CLAIMS = Entity(

@@ -23,6 +23,8 @@ from coverlake.plans.entities import (
     INSURERS,
     MEMBERS,
     PLANS,
+    STANDARD_CONVENTIONS,
+    Conventions,
     Entity,
 )
 from coverlake.sources.csv_files import text_schema
@@ -46,10 +48,13 @@ class Portfolio(ABC):
         calendar: the days of the date dimension.
     """
 
-    def __init__(self, spark: SparkSession, as_of: date, calendar: Period) -> None:
+    def __init__(
+        self, spark: SparkSession, as_of: date, calendar: Period, conventions: Conventions
+    ) -> None:
         self.spark = spark
         self.as_of = as_of
         self.calendar = calendar
+        self.conventions = conventions
         self._probes: dict[Entity, Probe] = {}
 
     @abstractmethod
@@ -121,7 +126,8 @@ class Portfolio(ABC):
         """Set the age, age band and active flag that members have on ``as_of``."""
         is_active = F.coalesce(F.col("data_cancelamento") > self.as_of, F.lit(True))
         aged = members.withColumn("idade", whole_years("data_nascimento", self.as_of))
-        return aged.withColumns({"faixa_etaria": age_band("idade"), "flag_ativo": is_active})
+        band = age_band("idade", self.conventions.unknown_age_band)
+        return aged.withColumns({"faixa_etaria": band, "flag_ativo": is_active})
 
     def contract_plans(self, plans: DataFrame) -> DataFrame:
         """Each ``contrato_id`` with the columns of its plan."""
@@ -161,8 +167,9 @@ class RawPortfolio(Portfolio):
         extracts: str | PathLike | Mapping[str, DataFrame],
         as_of: date = DEFAULT_AS_OF,
         calendar: Period = DEFAULT_CALENDAR,
+        conventions: Conventions = STANDARD_CONVENTIONS,
     ) -> None:
-        super().__init__(spark, as_of, calendar)
+        super().__init__(spark, as_of, calendar, conventions)
         self._extracts = extracts
         self._silver: dict[Entity, DataFrame] = {}
         self._scans: dict[Entity, DataFrame] = {}
@@ -179,12 +186,13 @@ class RawPortfolio(Portfolio):
 
     def silver(self, entity: Entity) -> DataFrame:
         if entity not in self._silver:
-            self._silver[entity] = entity.silver(self.raw(entity))
+            self._silver[entity] = entity.silver(self.raw(entity), self.conventions)
         return self._silver[entity]
 
     def scan(self, entity: Entity) -> DataFrame:
         if entity not in self._scans:
-            self._scans[entity] = entity.clean(self.raw(entity, extra_columns=False))
+            raw = self.raw(entity, extra_columns=False)
+            self._scans[entity] = entity.clean(raw, self.conventions)
         return self._scans[entity]
 
     def reusable(self, claims: DataFrame) -> DataFrame:
@@ -193,7 +201,8 @@ class RawPortfolio(Portfolio):
     def event_kinds(self) -> DataFrame:
         # Each spelling is cleaned once, instead of once for every claim.
         spellings = self.raw(CLAIMS, extra_columns=False).select(*EVENT_LABELS).distinct()
-        return spellings.withColumns({c: CLAIMS.rules[c](c) for c in EVENT_LABELS}).distinct()
+        labels = Entity(CLAIMS.name, {label: CLAIMS.rules[label] for label in EVENT_LABELS})
+        return labels.clean(spellings, self.conventions).distinct()
 
 
 class StoredPortfolio(Portfolio):
@@ -205,8 +214,9 @@ class StoredPortfolio(Portfolio):
         tables: Mapping[str, DataFrame],
         as_of: date = DEFAULT_AS_OF,
         calendar: Period = DEFAULT_CALENDAR,
+        conventions: Conventions = STANDARD_CONVENTIONS,
     ) -> None:
-        super().__init__(spark, as_of, calendar)
+        super().__init__(spark, as_of, calendar, conventions)
         self._tables = tables
 
     def silver(self, entity: Entity) -> DataFrame:

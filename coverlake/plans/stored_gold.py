@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverlake.functions.dates import Period, date_of_key
 from coverlake.operators.joins import Probe, lookup
-from coverlake.plans.entities import BROKERS, COMPANIES, CONTRACTS, Entity
+from coverlake.plans.entities import (
+    BROKERS,
+    COMPANIES,
+    CONTRACTS,
+    STANDARD_CONVENTIONS,
+    Conventions,
+    Entity,
+)
 from coverlake.plans.portfolio import DEFAULT_AS_OF, DEFAULT_CALENDAR, Portfolio
 from coverlake.sources.storage import materialize
 
@@ -33,8 +40,9 @@ class GoldPortfolio(Portfolio):
         tables: Mapping[str, DataFrame],
         as_of: date = DEFAULT_AS_OF,
         calendar: Period = DEFAULT_CALENDAR,
+        conventions: Conventions = STANDARD_CONVENTIONS,
     ) -> None:
-        super().__init__(spark, as_of, calendar)
+        super().__init__(spark, as_of, calendar, conventions)
         self.tables = tables
         self._fact_probes = {name: Probe(table) for name, table in tables.items()}
         self._lock = threading.Lock()

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coverlake.functions.dates import month_index
 from coverlake.functions.measures import MONEY_TOTAL, named
-from coverlake.plans.entities import CLAIMS
+from coverlake.plans.entities import CLAIMS, STANDARD_CONVENTIONS, Conventions
 from coverlake.sources.csv_files import READ_OPTIONS, refuse_swallowed_records, text_schema
 
 # The streams remember every distinct row that they have seen, which would outgrow the heap.
@@ -41,6 +41,7 @@ class ClaimFeed:
     single_line: bool = False
     files_per_batch: int | None = None
     poll_every: str | None = None
+    conventions: Conventions = STANDARD_CONVENTIONS
 
     def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         """Start a query on this feed, or resume it from ``checkpoint``.
@@ -71,7 +72,7 @@ class ClaimFeed:
         rows = reader.load(self.folder)
         if self.file_format == "csv":
             rows = refuse_swallowed_records(rows)
-        return CLAIMS.silver(combine_in_task(rows, CLAIMS.columns))
+        return CLAIMS.silver(combine_in_task(rows, CLAIMS.columns), self.conventions)
 
 
 def member_month_subtotals(claims: DataFrame) -> DataFrame:
