@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,7 +23,7 @@ FILE_GROUP = "file_group"
 # Stores a table under a name, and returns a frame that reads what was stored.
 TableWriter = Callable[[str, DataFrame], DataFrame]
 
-# Properties of the namespace, one per table, that name its current version.
+# Properties of the namespace, one per table, that name the folder of its current version.
 _PIN = "coverlake.version."
 
 
@@ -68,7 +69,7 @@ class Layer:
         def read(name: str) -> DataFrame:
             if name not in pinned:
                 return self.spark.table(self._catalog_name(name))
-            return self.spark.read.parquet(self._folder(name, pinned[name])).drop(FILE_GROUP)
+            return self.spark.read.parquet(unquote(pinned[name])).drop(FILE_GROUP)
 
         return dict(zip(names, run_together(self.spark, read, names)))
 
@@ -150,7 +151,8 @@ class Layer:
     def _publish(self, columns: Mapping[str, list[str]], version: str) -> None:
         self._create_namespace()
         run_together(self.spark, lambda name: self._switch(name, columns[name], version), columns)
-        pins = ", ".join(f"{sql_text(_PIN + name)} = {sql_text(version)}" for name in columns)
+        folders = {_PIN + name: quote(self._folder(name, version)) for name in columns}
+        pins = ", ".join(f"{sql_text(key)} = {sql_text(folder)}" for key, folder in folders.items())
         self.spark.sql(f"ALTER NAMESPACE {self._catalog_name()} SET PROPERTIES ({pins})")
 
     def _switch(self, name: str, columns: list[str], version: str) -> None:
