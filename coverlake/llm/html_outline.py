@@ -21,7 +21,8 @@ _SILENT = frozenset(
     "audio button canvas datalist iframe label noscript object script select style svg template "
     "textarea title video".split()
 )
-_PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | {"blockquote", "p", "pre"}
 _BLOCK = _PROSE | frozenset(
     "address article aside body caption center dd details dialog div dl dt fieldset figcaption "
     "figure footer form header hgroup hr li main menu nav ol section summary table tbody td tfoot "
@@ -39,7 +40,8 @@ _IMPLIED_ENDS = {
 }
 
 # Tags, ARIA roles, and words in classes and ids, by which a page declares its own furniture.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_NEVER_WRAPPERS = frozenset("aside dialog footer header menu nav".split())
+_FURNITURE_TAGS = _NEVER_WRAPPERS | {"form"}
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment "
     "comments complementary consent contentinfo cookie cookies dialog footer header masthead menu "
@@ -49,6 +51,9 @@ _FURNITURE_WORDS = frozenset(
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 
+# A number that names no character, and that Python would refuse to convert.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 
 class Outline(NamedTuple):
     """What template removal needs to know of a page.
@@ -79,7 +84,7 @@ class _Element:
 def outline(html: str) -> Outline:
     """Read a page as leniently as a browser would; broken markup is never an error."""
     page = _PageReader()
-    page.feed(html)
+    page.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
     page.close()
     wanted, declared = _article_blocks(page)
     wanted_before = [0, *accumulate(wanted)]
@@ -118,7 +123,8 @@ def _article_blocks(page: _PageReader) -> tuple[list[bool], bool]:
 
     def wraps_page(element: _Element) -> bool:
         share = (chars[element.end] - chars[element.first]) / chars[-1]
-        return share > 0.5 and has_headline(element) and element.tag != "header"
+        is_central = has_headline(element) if headlines[-1] else share > 0.9
+        return share > 0.5 and is_central and element.tag not in _NEVER_WRAPPERS
 
     furniture = covered([e for e in of_kind("furniture") if not wraps_page(e)])
     for kind in ("article", "main"):
@@ -133,7 +139,7 @@ def _article_blocks(page: _PageReader) -> tuple[list[bool], bool]:
     return [not f and (not links or h > 0) for f, links, h in flags], False
 
 
-def _kind(tag: str, attributes: dict[str, str | None]) -> str:
+def _kind(tag: str, attributes: dict[str, str | None], in_code: bool) -> str:
     """``silent``, ``furniture``, ``article``, ``main``, or empty for an ordinary element."""
     if tag in _SILENT or "hidden" in attributes or attributes.get("aria-hidden") == "true":
         return "silent"
@@ -142,10 +148,10 @@ def _kind(tag: str, attributes: dict[str, str | None]) -> str:
     if tag == "main" or attributes.get("role") == "main":
         return "main"
     names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
-    hinted = tag not in ("html", "body") and any(
-        word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(names)
-    )
-    if hinted or tag in _FURNITURE_TAGS:
+    hinted = any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(names))
+    # The names of these describe their looks, as with a "comment" in highlighted source code.
+    is_exempt = in_code or tag in _HEADINGS or tag in ("html", "body")
+    if (hinted and not is_exempt) or tag in _FURNITURE_TAGS:
         return "furniture" if tag in _BLOCK else "silent"
     return "article" if tag == "article" else ""
 
@@ -173,7 +179,8 @@ class _PageReader(HTMLParser):
             self.handle_data(" ")
         if tag in _VOID:
             return
-        element = _Element(tag, _kind(tag, dict(attrs)), len(self.blocks))
+        in_code = bool(self._open_tags["pre"] or self._open_tags["code"])
+        element = _Element(tag, _kind(tag, dict(attrs), in_code), len(self.blocks))
         self._open.append(element)
         self._open_tags[tag] += 1
         self._silenced += element.kind == "silent"

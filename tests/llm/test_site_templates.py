@@ -42,10 +42,13 @@ def unmarked_page(body):
         ("<div class=has-sidebar><h1>T</h1>story<div class=sidebar>s</div></div>", "T story"),
         ("<main>a<span hidden>x</span>b<div style='display: none'>y</div></main>z", "ab"),
         ("<ul><li><a>Home</a><li><a>News</a></ul><p>See <a>this</a> story</p>", "See this story"),
+        ("<form id=page><article>no headline</article></form>", "no headline"),
+        ("<h2 class=header>Code</h2><pre>x <i class=comment># y</i></pre>", "Code x # y"),
+        (f"a &#{'1' * 5000}; b", "a \ufffd b"),
         ("<p>cut off <a href='x", "cut off"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(10),
+    ids=range(13),
 )
 def test_what_the_markup_alone_decides(page, text):
     assert " ".join(filter(None, outline(page).blocks)) == text
