@@ -27,8 +27,10 @@ ship_with_tasks(__name__)
 _WORD = re.compile(r"\w{1,40}")
 _PREFIX_LENGTHS = range(3, 8)
 
-# The log-likelihood ratio that a term's excess among the toxic examples must reach to be tried.
-_MIN_EVIDENCE = 3.0
+# A term is tried if too many toxic texts hold it at least once, twice or four times, by the sum of
+# three log-likelihood ratios. Repetition tells a rare insult from a word that is there by chance.
+_REPETITIONS = (1, 2, 4)
+_MIN_EVIDENCE = 6.0
 
 # A unit of weight on a term costs as much as this share of one missed toxic example.
 _SPARSITY = 0.15
@@ -44,11 +46,8 @@ class Vocabulary:
     def features(self, text: bytes) -> tuple[list[int], list[float]]:
         """The columns that are not zero for a text, and their values."""
         words, heads, head = _words(text), self._heads, _PREFIX_LENGTHS[0]
-        counts: Counter[int] = Counter()
-        for word, count in Counter([word for word in words if word[:head] in heads]).items():
-            for term in _terms(word):
-                if term in self.columns:
-                    counts[self.columns[term]] += count
+        found = _term_counts([word for word in words if word[:head] in heads])
+        counts = {self.columns[term]: n for term, n in found.items() if term in self.columns}
         values = [1.0, math.log1p(len(words) / 500), *(math.log2(1 + n) for n in counts.values())]
         return [0, 1, *counts], values
 
@@ -141,22 +140,28 @@ def _sample(docs: DataFrame, texts: DataFrame, n_positive: int, n_unlabelled: in
 def _telling_terms(sample: DataFrame, n_positive: int, n_unlabelled: int, limit: int) -> list[str]:
     """The terms whose excess among the positives is the hardest to put down to chance."""
 
-    def distinct_terms(positive: bool, unlabelled: bool, text: bytes) -> list[tuple]:
-        terms = {term for word in set(_words(text)) for term in _terms(word)}
-        return [(positive, unlabelled, list(terms))]
+    def counted_terms(positive: bool, unlabelled: bool, text: bytes) -> list[tuple]:
+        return [(positive, unlabelled, list(_term_counts(_words(text)).items()))]
 
-    held = flat_map(sample, distinct_terms, "positive boolean, unlabelled boolean, t array<string>")
-    shares = (
-        held.withColumn("term", F.explode("t"))
+    def texts_with(role: str, times: int) -> Column:
+        return F.count_if(F.col(role) & (F.col("count") >= times))
+
+    def excess(times: int) -> Column:
+        seen = texts_with("positive", times) / n_positive
+        usual = (texts_with("unlabelled", times) + 1) / (n_unlabelled + 2)
+        absence = F.zeroifnull((1 - seen) * F.log((1 - seen) / (1 - usual)))
+        return F.when(seen > usual, seen * F.log(seen / usual) + absence).otherwise(0.0)
+
+    columns = "positive boolean, unlabelled boolean, terms array<struct<term: string, count: int>>"
+    evidence = n_positive * sum(map(excess, _REPETITIONS))
+    telling = (
+        flat_map(sample, counted_terms, columns)
+        .select("positive", "unlabelled", F.inline("terms"))
         .groupBy("term")
-        .agg(*(F.count_if(F.col(role)).alias(role) for role in ("positive", "unlabelled")))
-        .where("positive > 1")
+        .agg(F.when(texts_with("positive", 1) > 1, evidence).alias("evidence"))
+        .where(F.col("evidence") >= _MIN_EVIDENCE)
     )
-    seen, usual = F.col("positive") / n_positive, (F.col("unlabelled") + 1) / (n_unlabelled + 2)
-    absence = F.zeroifnull((1 - seen) * F.log((1 - seen) / (1 - usual)))
-    evidence = n_positive * (seen * F.log(seen / usual) + absence)
-    telling = shares.where((seen > usual) & (evidence >= _MIN_EVIDENCE))
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").take(limit)]
+    return [row.term for row in telling.orderBy(F.desc("evidence"), "term").take(limit)]
 
 
 def _examples(sample: DataFrame, terms: list[str]) -> Examples:
@@ -184,5 +189,11 @@ def _words(text: bytes) -> list[str]:
     return _WORD.findall(text.decode(errors="replace").lower())
 
 
-def _terms(word: str) -> list[str]:
-    return [word, *(word[:length] + "*" for length in _PREFIX_LENGTHS if length < len(word))]
+def _term_counts(words: list[str]) -> dict[str, int]:
+    counts = dict(Counter(words))
+    for word, count in list(counts.items()):
+        for length in _PREFIX_LENGTHS:
+            if length < len(word):
+                prefix = word[:length] + "*"
+                counts[prefix] = counts.get(prefix, 0) + count
+    return counts
