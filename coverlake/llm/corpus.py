@@ -51,8 +51,10 @@ def pack(docs: DataFrame) -> DataFrame:
 
 
 def with_text(packed: DataFrame, text: Column) -> DataFrame:
-    """Undo :func:`pack`, with a new text and, where there is that column, a new ``n_chars``."""
-    docs = packed.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
-    if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Undo :func:`pack` with a new text. Any ``n_chars`` follows in the rows where it changed."""
+    fields, doc = packed.schema["doc"].dataType, F.col("doc").withField("text", F.col("text"))
+    if "n_chars" in fields.names:
+        length = F.length("text").cast(fields["n_chars"].dataType)
+        changed = F.col("text") != F.col("doc.text")
+        doc = doc.withField("n_chars", F.when(changed, length).otherwise(F.col("doc.n_chars")))
+    return packed.withColumn("text", text).select(doc.alias("doc")).select("doc.*")

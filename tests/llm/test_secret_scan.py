@@ -88,13 +88,13 @@ def test_only_candidates_are_verified_unless_a_rule_has_no_trigrams(spark):
 
 
 def test_redaction_leaves_no_secret_and_changes_nothing_else(spark):
-    docs = documents(spark, [(*row, len(row[1] or "")) for row in ROWS], "n_chars long")
+    docs = documents(spark, [(*row, -1) for row in ROWS], "n_chars long")
     redacted = redact_secrets(docs)
     assert redacted.dtypes == docs.dtypes
     rows = redacted.collect()
     assert len(rows) == len(ROWS) and {row[3:] for row in rows} == {tuple(CLASHING_NAMES)}
     assert not any(by_plain_matching(row.text) for row in rows)
-    assert all(row.n_chars == len(row.text) for row in rows if row.text is not None)
+    assert all(row.n_chars == (-1 if row[:2] in ROWS else len(row.text)) for row in rows)
     expected = TEXTS[2].replace(HEX, "[SECRET]").replace(ACCESS, "[SECRET]")
     assert {None, "", expected, "[SECRET] " * 3000} <= {row.text for row in rows}
 
