@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Mapping
 from datetime import date
 from functools import cached_property
@@ -20,7 +19,6 @@ from coverlake.plans.entities import (
     Entity,
 )
 from coverlake.plans.portfolio import DEFAULT_AS_OF, DEFAULT_CALENDAR, Portfolio
-from coverlake.sources.storage import materialize
 
 _DIMENSIONS = {COMPANIES: "dim_empresa", BROKERS: "dim_corretor"}
 _CONTRACT_DAYS = ("data_venda", "vigencia_inicio", "vigencia_fim")
@@ -45,21 +43,25 @@ class GoldPortfolio(Portfolio):
         super().__init__(spark, as_of, calendar, conventions)
         self.tables = tables
         self._fact_probes = {name: Probe(table) for name, table in tables.items()}
-        self._lock = threading.Lock()
 
     def silver(self, entity: Entity) -> DataFrame:
         raise TypeError(f"This needs {entity.silver_table}, for which gold cannot stand in.")
 
     def scan(self, entity: Entity) -> DataFrame:
         if entity == CONTRACTS:
-            with self._lock:
-                return self._sold_contracts
+            return self._sold_contracts
         return self.tables[_DIMENSIONS[entity]] if entity in _DIMENSIONS else self.silver(entity)
 
     def registry(self, entity: Entity, *columns: str) -> DataFrame:
         key, *others = entity.columns
         return self.scan(entity).select(key, *(columns or others))
 
+    def link(
+        self, rows: DataFrame, grain: Entity, parent: DataFrame, key: str, how: str = "left"
+    ) -> DataFrame:
+        # Natural ids take joins here, so no scan is a cheaper place to look for hot keys.
+        return lookup(rows, parent, key, how)
+
     @property
     def plans(self) -> DataFrame:
         return self.tables["dim_plano"].drop("sk_plano")
@@ -82,4 +84,4 @@ class GoldPortfolio(Portfolio):
         for dimension in ("dim_empresa", "dim_plano", "dim_corretor"):
             contracts = self.with_dimension(contracts, dimension, "fct_contratos")
         days = {day: date_of_key(f"sk_{day}") for day in _CONTRACT_DAYS}
-        return materialize(contracts.withColumns(days).select(*CONTRACTS.columns))
+        return contracts.withColumns(days)

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from coverlake import Lakehouse, reports
+from coverlake import Lakehouse, reports, scratch_scope
 from coverlake.definitions import definition
 from coverlake.jobs.reporting import GOLD_REPORTS, control_totals, publish_reports
 from coverlake.plans.entities import CLAIMS, COMPANIES, CONTRACTS, MEMBERS
@@ -54,6 +54,13 @@ def test_a_loss_ratio_reads_twelve_months_of_the_snapshot_and_no_claim(gold_only
     assert not any("utilizacao" in file for file in report.inputFiles())
 
 
+def test_a_portfolio_outlives_the_scopes_of_its_reports(gold_only):
+    gold = gold_only.gold_portfolio()
+    for _ in range(2):
+        with scratch_scope():
+            assert reports.expiring_contracts(gold_only.spark, gold).count() > 0
+
+
 def test_a_report_that_gold_cannot_answer_is_refused(gold_only):
     with pytest.raises(TypeError, match="silver_"):
         reports.exposure_adjusted_usage(gold_only.spark, gold_only.gold_portfolio())
