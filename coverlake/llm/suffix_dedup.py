@@ -39,7 +39,7 @@ ship_with_tasks(__name__)
 _PIECE = "anchor long, piece binary, anchor_at int, starts array<long>"
 
 # Small anchors share a suffix array until it has about this many symbols, and stays in the cache.
-_ARRAY_SYMBOLS = 50_000
+_ARRAY_SYMBOLS = 4_000
 
 
 def remove_repeated_bytes(
@@ -120,9 +120,11 @@ def _repeats_between(
     def variants_of(anchors: DataFrame) -> DataFrame:
         return variants.join(anchors.hint("merge"), "anchor", "left_semi")
 
+    # Sorting costs far more per byte than shuffling, so Spark must not merge these partitions.
+    partitions = int(variants.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spans = map_partitions(
         variants_of(contested.where(fitting))
-        .repartition(F.xxhash64("anchor"))
+        .repartition(partitions, F.xxhash64("anchor"))
         .sortWithinPartitions("anchor")
         .select("anchor", _variant_id(), "piece", "anchor_at"),
         lambda rows: _search_partition(rows, anchor_bytes, min_bytes),
