@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake.session import default_settings
-from coverlake.sources.storage import join_path, materialize
+from coverlake.sources.storage import join_path, scratch_folder, scratch_scope
 
 # A word is whatever ASCII white space separates, exactly as for ``bytes.split``.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,14 +41,30 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def store(df: DataFrame) -> DataFrame:
-    """Write a step to the shared checkpoint folder, free its shuffle files, and read it back.
+def stored_step(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a frame write its result to the shared checkpoint folder and read it back.
 
-    Spark would keep those files until its next garbage collection, so that a job of several steps
-    would need the disk of all of them at once.
+    The steps that it stored on the way are then removed, and so are its shuffle files. Spark would
+    keep those until its next garbage collection, so that a job would need the disk of all its steps
+    at once.
     """
-    with default_settings(df.sparkSession, _RELEASE_SHUFFLES):
-        return materialize(df, compression="zstd")
+
+    @wraps(build)
+    def run(df: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
+        spark = df.sparkSession
+        location = scratch_folder(spark, "step")
+        with scratch_scope(), default_settings(spark, _STEP_SETTINGS):
+            result = build(df, *arguments, **options)
+            result.write.parquet(location, compression="zstd")
+        return spark.read.schema(result.schema).parquet(location)
+
+    return run
+
+
+@stored_step
+def store(df: DataFrame) -> DataFrame:
+    """``df``, computed once into the shared checkpoint folder, where it outlives any executor."""
+    return df
 
 
 def pack(docs: DataFrame) -> DataFrame:

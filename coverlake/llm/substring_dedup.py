@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from coverlake.llm.batches import flat_map
-from coverlake.llm.corpus import store
+from coverlake.llm.corpus import store, stored_step
 from coverlake.llm.spans import SPANS, Span, cut_words, merged, true_runs
 from coverlake.llm.winnowing import (
     DOCUMENT_KEY,
@@ -59,6 +59,7 @@ def remove_repeats(docs: DataFrame, *, min_words: int = 13) -> DataFrame:
     return kept.withColumn("text", F.col("text").cast("string"))
 
 
+@stored_step
 def find_repeats(docs: DataFrame, *, min_words: int = 13) -> DataFrame:
     """Maximal repeats of ``min_words`` or more, which cover what :func:`remove_repeats` removes.
 
@@ -68,7 +69,7 @@ def find_repeats(docs: DataFrame, *, min_words: int = 13) -> DataFrame:
     """
     if min_words < 1:
         raise ValueError("min_words must be positive.")
-    occurrences = store(_passages(docs, min_words))
+    occurrences = _passages(docs, min_words)
     distinct = occurrences.groupBy("passage", "length", "seeds").agg(
         F.min("doc_id").alias("first_id")
     )
@@ -76,7 +77,7 @@ def find_repeats(docs: DataFrame, *, min_words: int = 13) -> DataFrame:
     passages = with_row_number(store(distinct.select("*", digest)), ["first_id", "digest"], "no")
 
     stride = passages.agg(F.max("length")).first()[0] or 1
-    by_anchor = store(_seed_and_extend(passages, passages, stride, min_words))
+    by_anchor = _seed_and_extend(passages, passages, stride, min_words)
     by_window = _seed_and_extend(by_anchor, passages, stride, min_words)
     repeats = by_anchor.union(by_window).select("no", F.inline("repeats"), "source_id")
 
@@ -92,6 +93,7 @@ def find_repeats(docs: DataFrame, *, min_words: int = 13) -> DataFrame:
     return copied.unionByName(extended).select(*DOCUMENT_KEY, *edges, "source_id")
 
 
+@stored_step
 def _passages(docs: DataFrame, min_words: int) -> DataFrame:
     """Each maximal stretch of windows whose anchors other documents hold too, with its seeds."""
 
@@ -116,6 +118,7 @@ def _passages(docs: DataFrame, min_words: int) -> DataFrame:
     return flat_map(candidates, passages_of, f"{columns}, seeds {_SEEDS}")
 
 
+@stored_step
 def _seed_and_extend(
     seeded: DataFrame, passages: DataFrame, stride: int, min_words: int
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.llm.batches import flat_map
-from coverlake.llm.corpus import store, utf8
+from coverlake.llm.corpus import store, stored_step, utf8
 from coverlake.operators.joins import join_on
 from coverlake.session import ship_with_tasks
 
@@ -85,20 +85,7 @@ def with_shared_anchors(texts: DataFrame, anchors_of: Callable[[bytes], np.ndarr
     """
     # Rows that happen to share this key only see each other's anchors, which does no harm.
     texts = texts.withColumn("holder", F.coalesce(*DOCUMENT_KEY))
-    listed = store(
-        flat_map(
-            texts.select("holder", "text"),
-            lambda holder, text: [(holder, anchors_of(text))],
-            "holder long, anchors array<long>",
-        )
-    ).select("holder", F.explode("anchors").alias("anchor"))
-    shared = store(listed.groupBy("anchor").count().where("count > 1").select("anchor"))
-    held = store(
-        listed.join(shared, "anchor", "left_semi")
-        .groupBy("holder")
-        .agg(F.sort_array(F.collect_set("anchor")).alias("shared"))
-    )
-    return texts.join(held, "holder").drop("holder")
+    return texts.join(_shared_anchors(texts, anchors_of), "holder").drop("holder")
 
 
 def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
@@ -108,6 +95,22 @@ def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     return joined.select("doc_id", "text", F.coalesce("spans", F.array()).alias("spans"))
 
 
+@stored_step
+def _shared_anchors(texts: DataFrame, anchors_of: Callable[[bytes], np.ndarray]) -> DataFrame:
+    anchors = flat_map(
+        texts.select("holder", "text"),
+        lambda holder, text: [(holder, anchors_of(text))],
+        "holder long, anchors array<long>",
+    )
+    listed = store(anchors).select("holder", F.explode("anchors").alias("anchor"))
+    shared = store(listed.groupBy("anchor").count().where("count > 1").select("anchor"))
+    return (
+        listed.join(shared, "anchor", "left_semi")
+        .groupBy("holder")
+        .agg(F.sort_array(F.collect_set("anchor")).alias("shared"))
+    )
+
+
 def _doubling_shifts(width: int) -> Iterator[int]:
     """Shifts by which to combine an array with itself until each entry spans ``width`` entries."""
     reach = 1
