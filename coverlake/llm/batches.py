@@ -17,7 +17,7 @@ from coverlake.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 # How many input and output rows exist as Python objects at a time.
-_ROWS_IN = 256
+_ROWS_IN = 64
 _ROWS_OUT = 20_000
 
 

@@ -18,6 +18,8 @@ SPACE = r"[\x20\x09-\x0D]+"
 
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the executor and its Python workers keep the memory of their largest batch for good.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
 
