@@ -62,11 +62,13 @@ class ToxicityModel:
 
     def score(self, column: str = "text") -> Column:
         """From 0 to 1, how likely each whole text is toxic. Null scores like the empty text."""
-        return map_values(self._score, utf8(column), "double")
+        vocabulary, weights = self._vocabulary, self._weights
 
-    def _score(self, text: bytes) -> float:
-        columns, values = self._vocabulary.features(text)
-        return float(sigmoid(self._weights[columns] @ values))
+        def probability(text: bytes) -> float:
+            columns, values = vocabulary.features(text)
+            return float(sigmoid(weights[columns] @ values))
+
+        return map_values(probability, utf8(column), "double")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, *, threshold: float = 0.5) -> DataFrame:
