@@ -7,8 +7,11 @@ the first slot of the suffix array that it will fill, so comparing names compare
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import chain
+from collections import Counter
+from collections.abc import Iterable
+from itertools import chain, compress
+
+import numpy as np
 
 from coverlake.session import ship_with_tasks
 
@@ -18,12 +21,12 @@ ship_with_tasks(__name__)
 _NONE = -1
 
 
-def suffix_array(symbols: Sequence) -> list[int]:
+def suffix_array(symbols: str) -> list[int]:
     """The starts of all suffixes of ``symbols``, smallest suffix first."""
     return _order_within_groups(*_group_by_lyndon_prefix(symbols))
 
 
-def _group_by_lyndon_prefix(symbols: Sequence) -> tuple[list[int], list[int]]:
+def _group_by_lyndon_prefix(symbols: str) -> tuple[list[int], list[int]]:
     """The group of each suffix, and the start of the nearest smaller suffix before it.
 
     Groups start out by first symbol and are visited in descending order. A visited group is final.
@@ -32,42 +35,56 @@ def _group_by_lyndon_prefix(symbols: Sequence) -> tuple[list[int], list[int]]:
     """
     group, members, size = _group_by_first_symbol(symbols)
     previous_smaller = [_NONE] * len(symbols)
-    for current in reversed(range(len(symbols))):
-        if current not in members:
-            continue
-        pointers: dict[int, int] = {}
-        for suffix in members.pop(current):
+
+    def split_off(moved: list[int]) -> None:
+        old = group[moved[0]]
+        size[old] -= len(moved)
+        new = old + size[old]
+        members[new], size[new] = moved, len(moved)
+        for suffix in moved:
+            group[suffix] = new
+
+    for current in compress(reversed(range(len(symbols))), reversed(members)):
+        pointed_to = []
+        for suffix in members[current]:
             if group[suffix] == current:
                 before = suffix - 1
                 while group[before] >= current:
                     before = previous_smaller[before]
-                previous_smaller[suffix] = before
-                pointers[before] = pointers.get(before, 0) + 1
-        pointers.pop(_NONE, None)
-
-        leaving: dict[tuple[int, int], list[int]] = {}
-        for suffix, count in pointers.items():
-            leaving.setdefault((count, group[suffix]), []).append(suffix)
-        for key in sorted(leaving, reverse=True):
-            old, moved = key[1], leaving[key]
-            size[old] -= len(moved)
-            new = old + size[old]
-            members[new], size[new] = moved, len(moved)
-            for suffix in moved:
-                group[suffix] = new
+                if before != _NONE:
+                    previous_smaller[suffix] = before
+                    pointed_to.append(before)
+        members[current] = None
+
+        if len(pointed_to) == 1:
+            split_off(pointed_to)
+        else:
+            for moved in _alike(pointed_to, group):
+                split_off(moved)
     return group, previous_smaller
 
 
-def _group_by_first_symbol(symbols: Sequence) -> tuple[list[int], dict[int, list[int]], list[int]]:
+def _alike(pointed_to: list[int], group: list[int]) -> Iterable[list[int]]:
+    """The suffixes that share a group and a number of pointers, those with the most first."""
+    alike: dict = {}
+    if len(set(pointed_to)) == len(pointed_to):
+        for suffix in pointed_to:
+            alike.setdefault(group[suffix], []).append(suffix)
+        return alike.values()
+    for suffix, count in Counter(pointed_to).items():
+        alike.setdefault((count, group[suffix]), []).append(suffix)
+    return map(alike.get, sorted(alike, reverse=True))
+
+
+def _group_by_first_symbol(symbols: str) -> tuple[list[int], list, list[int]]:
     """The group of each suffix, followed by a guard, and the members and size of each group."""
-    starts: dict = {symbol: [] for symbol in sorted(set(symbols))}
-    for position, symbol in enumerate(symbols):
-        starts[symbol].append(position)
-    names, members, size, slot = {}, {}, [0] * len(symbols), 0
-    for symbol, positions in starts.items():
-        names[symbol], members[slot], size[slot] = slot, positions, len(positions)
-        slot += len(positions)
-    return [*map(names.get, symbols), _NONE], members, size
+    codes = np.frombuffer(symbols.encode("utf-32-le", "surrogatepass"), "<u4")
+    counts = np.bincount(codes)
+    slots, order = counts.cumsum() - counts, codes.argsort(kind="stable").tolist()
+    members, size = [None] * len(codes), [0] * len(codes)
+    for slot, count in zip(slots[counts > 0].tolist(), counts[counts > 0].tolist()):
+        members[slot], size[slot] = order[slot : slot + count], count
+    return [*slots.astype(object)[codes].tolist(), _NONE], members, size
 
 
 def _order_within_groups(group: list[int], previous_smaller: list[int]) -> list[int]:

@@ -127,7 +127,7 @@ def _repeats_between(
         .repartition(partitions, F.xxhash64("anchor"))
         .sortWithinPartitions("anchor")
         .select("anchor", _variant_id(), "piece", "anchor_at"),
-        lambda rows: _search_partition(rows, anchor_bytes, min_bytes),
+        lambda rows: _search_partition(rows, min_bytes),
         "variant binary, start long, end long",
     )
     crowded = contested.where(~fitting)
@@ -160,44 +160,45 @@ def _pieces(
     return ((*piece, places) for piece, places in starts.items())
 
 
-def _search_partition(rows: Iterable[tuple], anchor_bytes: int, min_bytes: int) -> Iterator[tuple]:
+def _search_partition(rows: Iterable[tuple], min_bytes: int) -> Iterator[tuple]:
     """Search variants that are ordered by anchor, never parting those of one anchor."""
     shard: list[tuple] = []
     symbols = 0
     for _, same_anchor in groupby(rows, itemgetter(0)):
-        for _, variant, piece, anchor_at in same_anchor:
-            shard.append((variant, piece, anchor_at))
-            symbols += len(piece) - anchor_bytes
+        variants = [row[1:] for row in same_anchor]
+        # The *core* is the stretch around the anchor that every window of every variant holds.
+        before = min(min_bytes - (len(piece) - anchor_at) for _, piece, anchor_at in variants)
+        after = min(min_bytes - anchor_at for _, _, anchor_at in variants)
+        shard += ((variant, piece, at - before, at + after) for variant, piece, at in variants)
+        symbols += sum(len(piece) - before - after + 1 for _, piece, _ in variants)
         if symbols >= _ARRAY_SYMBOLS:
-            yield from _search_shard(shard, anchor_bytes, min_bytes)
+            yield from _search_shard(shard, min_bytes)
             shard, symbols = [], 0
-    yield from _search_shard(shard, anchor_bytes, min_bytes)
+    yield from _search_shard(shard, min_bytes)
 
 
-def _search_shard(shard: list[tuple], anchor_bytes: int, min_bytes: int) -> Iterator[tuple]:
+def _search_shard(shard: list[tuple], min_bytes: int) -> Iterator[tuple]:
     """Sort the suffixes of some variants, and yield the spans of windows with an equal neighbour.
 
-    Every window of a piece holds the whole anchor, so each distinct anchor is written as a single
-    symbol above the 256 bytes, which shortens the text to sort without changing any comparison.
+    No window starts or ends inside a core. So each distinct core is written as a single symbol
+    above the 256 bytes, which shortens the text to sort without changing any comparison.
     """
-    anchor_symbols: dict[str, str] = {}
+    core_symbols: dict[str, str] = {}
     parts, windows, offset = [], {}, 0
-    for variant, piece, anchor_at in shard:
-        letters, anchor_end = piece.decode("latin-1"), anchor_at + anchor_bytes
-        symbol = anchor_symbols.setdefault(
-            letters[anchor_at:anchor_end], chr(256 + len(anchor_symbols))
-        )
-        parts.append(letters[:anchor_at] + symbol + letters[anchor_end:])
+    for variant, piece, core_start, core_end in shard:
+        letters = piece.decode("latin-1")
+        symbol = core_symbols.setdefault(letters[core_start:core_end], chr(256 + len(core_symbols)))
+        parts.append(letters[:core_start] + symbol + letters[core_end:])
+        width = min_bytes - (core_end - core_start) + 1
         starts = range(offset, offset + len(piece) - min_bytes + 1)
-        windows.update(dict.fromkeys(starts, (variant, offset)))
+        windows.update(dict.fromkeys(starts, (variant, offset, width)))
         offset += len(parts[-1])
 
-    text, width = "".join(parts), min_bytes - anchor_bytes + 1
-    repeated = set()
+    text, repeated = "".join(parts), set()
     for one, other in pairwise(filter(windows.__contains__, suffix_array(text))):
-        if text.startswith(text[one : one + width], other):
+        if text.startswith(text[one : one + windows[one][-1]], other):
             repeated.update((one, other))
-    for (variant, offset), starts in groupby(sorted(repeated), windows.get):
+    for (variant, offset, _), starts in groupby(sorted(repeated), windows.get):
         # A piece is shorter than two windows, so its repeated windows all overlap.
         starts = list(starts)
         yield variant, starts[0] - offset, starts[-1] - offset + min_bytes
