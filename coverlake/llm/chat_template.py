@@ -43,12 +43,14 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"(?=[<\[])(?={_CONTROL_AHEAD})(.)\\", "$1")
 
 
-def render(turns: Column) -> Column:
+def render(turns: Column, *, continues: Column | bool = False) -> Column:
     """An array of non-null ``role`` and ``text`` as a struct of ``text`` and ``loss_spans``.
 
     There is one span per assistant turn. It covers that turn's escaped text and no marker, in code
-    points from ``start``, counted from 0, up to but without ``end``.
+    points from ``start``, counted from 0, up to but without ``end``. A text that ``continues``
+    another has no start marker, so the two can be joined as they are.
     """
+    start = F.when(F.lit(continues), "").otherwise(_START)
 
     def marked(turn: Column) -> Column:
         def enclosed(body: Column) -> Column:
@@ -62,14 +64,14 @@ def render(turns: Column) -> Column:
         return record(role=turn["role"], text=let(escape(turn["text"]), enclosed))
 
     def loss_span(part: Column, length_so_far: Column) -> Column:
-        (opening, closing), end = _MARKERS[_TRAINED_ROLE], len(_START) + length_so_far
+        (opening, closing), end = _MARKERS[_TRAINED_ROLE], F.length(start) + length_so_far
         span = record(start=end - F.length(part["text"]) + len(opening), end=end - len(closing))
         return F.when(part["role"] == _TRAINED_ROLE, span)
 
     def joined(parts: Column) -> Column:
         ends = running(F.transform(parts["text"], F.length))
         return record(
-            text=F.concat_ws("", F.lit(_START), parts["text"]),
+            text=F.concat_ws("", start, parts["text"]),
             loss_spans=F.array_compact(F.zip_with(parts, ends, loss_span)),
         )
 

@@ -47,13 +47,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
-    """Format a log of turns, and read each conversation and its loss mask back from the result."""
+    """Format a log of turns, and read each conversation and its loss mask back from the result.
+
+    A digest needs its whole text, so the parts of a long conversation are joined here.
+    """
     text = F.col("text")
-    read_back = format_best_branches(thread_turns(turns)).withColumns(
-        {
-            "turns": chat_template.parse(text),
-            "trained": F.array_join(chat_template.loss_texts(text, F.col("loss_spans")), ""),
-        }
+    trained = F.array_join(chat_template.loss_texts(text, F.col("loss_spans")), "").alias("trained")
+    read_back = (
+        format_best_branches(thread_turns(turns))
+        .groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(F.struct("part", text, trained))).alias("parts"))
+        .withColumns({name: F.array_join(f"parts.{name}", "") for name in ("text", "trained")})
+        .withColumn("turns", chat_template.parse(text))
     )
     lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     return read_back.select(

@@ -13,24 +13,29 @@ from pyspark.sql import functions as F
 
 from coverlake.functions.measures import named
 from coverlake.llm.chat_template import render
-from coverlake.llm.corpus import or_empty, store
+from coverlake.llm.corpus import or_empty, store, stored_step
 from coverlake.llm.expressions import record
+from coverlake.operators.ranking import with_row_number
+
+_PATH = ["conv_id", "branch", "leaf_id", "score"]
 
 
 def thread_turns(turns: DataFrame) -> DataFrame:
     """A log of ``conv_id``, ``turn``, ``role`` and ``text`` as trees that never branch.
 
     Each row answers the one before it by ``turn``, null last, with ties in the order of role and
-    text. Repeated rows stay, one after the other.
+    text. Repeated rows stay, one after the other. Rows are numbered across the whole log, which
+    spreads a long conversation over tasks; a first turn so names a parent that its own tree lacks.
     """
-    order = [F.asc_nulls_last("turn"), "role", "text"]
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    numbered = turns.select("conv_id", number.alias("message_id"), "role", "text")
-    parent = F.nullifzero(F.col("message_id") - 1)
-    return numbered.withColumns({"parent_id": parent, "score": F.lit(0.0)})
+    order = ["conv_id", F.asc_nulls_last("turn"), "role", "text"]
+    log = with_row_number(turns.select("conv_id", "turn", "role", "text"), order, "message_id")
+    return log.withColumns({"parent_id": F.col("message_id") - 1, "score": F.lit(0.0)})
 
 
-def format_best_branches(messages: DataFrame, *, branches: int = 1) -> DataFrame:
+@stored_step
+def format_best_branches(
+    messages: DataFrame, *, branches: int = 1, part_turns: int = 1024
+) -> DataFrame:
     """The best root-to-leaf paths of each conversation, each rendered with the chat template.
 
     Paths rank by the mean score of their messages, then the longer first, then by the id of their
@@ -42,12 +47,15 @@ def format_best_branches(messages: DataFrame, *, branches: int = 1) -> DataFrame
     Args:
         messages: ``conv_id``, ``message_id``, ``parent_id``, ``score``, ``role`` and ``text``.
         branches: how many paths to keep per conversation.
+        part_turns: the most turns in one row. The text of a longer path goes on in further rows.
 
     Returns:
-        Per path ``conv_id``, its rank as ``branch``, ``leaf_id``, ``score``, and the ``text`` and
-        ``loss_spans`` of :func:`~coverlake.llm.chat_template.render`.
+        Per path ``conv_id``, its rank as ``branch``, ``leaf_id`` and ``score``; and per ``part``,
+        from 0, the ``text`` and ``loss_spans`` of :func:`~coverlake.llm.chat_template.render`.
     """
-    nodes = store(_distinct_messages(messages))
+    rows = _keyed(messages)
+    number = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "up", "hash"))
+    nodes = store(rows.drop("role", "text").withColumn("number", number).where("number = 1"))
     pointers, paths = _climb(nodes)
 
     parents = nodes.select(F.col("up").alias("node")).dropna().distinct()
@@ -60,25 +68,26 @@ def format_best_branches(messages: DataFrame, *, branches: int = 1) -> DataFrame
     best_first = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("length"), "leaf_id")
     ranked = leaves.withColumn("branch", F.row_number().over(best_first))
 
-    steps = _spell_out(ranked.where(F.col("branch") <= branches), pointers)
-    turns = F.sort_array(F.collect_list(F.struct("length", "role", "text"))).alias("turns")
-    path = ["conv_id", "branch", "leaf_id", "score"]
-    return store(
-        steps.join(nodes.select("node", "role", "text").hint("merge"), "node")
-        .groupBy(*path)
-        .agg(turns)
-        .select(*path, render(F.col("turns")).alias("rendered"))
-    ).select(*path, "rendered.*")
+    return (
+        _spell_out(ranked.where(F.col("branch") <= branches), pointers)
+        .join(nodes.select("node", F.col("hash").alias("chosen")).hint("merge"), "node")
+        .join(rows.drop("up", "score").hint("merge"), "node")
+        .where("hash = chosen")
+        .groupBy(*_PATH, F.floor((F.col("length") - 1) / part_turns).alias("part"))
+        .agg(F.sort_array(F.collect_set(F.struct("length", "role", "text"))).alias("turns"))
+        .withColumn("rendered", render(F.col("turns"), continues=F.col("part") > 0))
+        .select(*_PATH, "part", "rendered.*")
+    )
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per ``node``, with the node ``up`` that it answers."""
+def _keyed(messages: DataFrame) -> DataFrame:
+    """Each row as a ``node``, with the node ``up`` that it answers and the ``hash`` of its turn."""
     id_type = messages.schema["message_id"].dataType
 
     def node(column: str) -> Column:
         return record(conv_id="conv_id", message_id=F.col(column).cast(id_type))
 
-    rows = messages.select(
+    return messages.select(
         *named(
             node=node("message_id"),
             up=F.when(F.isnotnull("parent_id"), node("parent_id")),
@@ -86,9 +95,7 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
             role=or_empty("role"),
             text=or_empty(),
         )
-    )
-    best_first = Window.partitionBy("node").orderBy(F.desc("score"), "up", "role", "text")
-    return rows.withColumn("rank", F.row_number().over(best_first)).where("rank = 1").drop("rank")
+    ).withColumn("hash", F.xxhash64("role", "text"))
 
 
 def _climb(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
@@ -121,7 +128,7 @@ def _spell_out(steps: DataFrame, pointers: list[DataFrame]) -> DataFrame:
         ancestor = record(node="up", length=F.col("length") - 2**level)
         steps = (
             steps.join(pointer.hint("merge"), "node", "left")
-            .select("conv_id", "branch", "leaf_id", "score", F.inline(F.array(own, ancestor)))
+            .select(*_PATH, F.inline(F.array(own, ancestor)))
             .where("length > 0")
         )
     return steps

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coverlake.llm.chat_template import CONTROL_STRINGS, escape, loss_texts, parse, render
 from coverlake.llm.corpus import read_table
 from coverlake.llm.queries import chat_round_trip
-from coverlake.llm.reply_trees import format_best_branches
+from coverlake.llm.reply_trees import format_best_branches, thread_turns
 from tests.llm.corpora import with_clashes
 from tests.support import assert_same_rows, evaluate, frame
 
@@ -74,7 +74,7 @@ def test_the_best_branches_match_a_walk_through_each_tree(spread_spark):
         ranked = sorted((-sum(scores[i] for i in p) / len(p), -len(p), p[-1]) for p in ends)
         for branch, (score, _, leaf) in enumerate(ranked[:3], 1):
             text = "<s>" + "".join(f"[INST]{i}[/INST]" for i in paths[leaf])
-            expected.append((conv_id, branch, leaf, -score, text, []))
+            expected.append((conv_id, branch, leaf, -score, 0, text, []))
     messages = frame(spread_spark, rows, MESSAGES).selectExpr("*", "1 AS node", "2 AS length")
     assert_same_rows(format_best_branches(messages, branches=3), expected)
 
@@ -85,15 +85,27 @@ def test_orphans_are_roots_cycles_are_left_out_and_the_best_repeat_stands(spark)
     rows += [(2, 1, 2, 9.0, "user", "a"), (2, 2, 1, 9.0, "user", "b"), (2, 3, 2, 9.0, "user", "c")]
     rows += [(None,) * 6]
     expected = [
-        (1, 1, 2, 2.0, "<s>[INST]orphan[/INST][ANSWER]better</s>", [(30, 36)]),
-        (None, 1, None, 0.0, "<s>[ROLE][TURN][/TURN]", []),
+        (1, 1, 2, 2.0, 0, "<s>[INST]orphan[/INST][ANSWER]better</s>", [(30, 36)]),
+        (None, 1, None, 0.0, 0, "<s>[ROLE][TURN][/TURN]", []),
     ]
     assert_same_rows(format_best_branches(frame(spark, rows, MESSAGES), branches=5), expected)
 
 
+def test_a_long_path_comes_in_parts_that_join_to_one_conversation(spark):
+    log = frame(spark, [(1, turn, "assistant", str(turn)) for turn in range(3)], TURNS)
+    parts = format_best_branches(thread_turns(log), part_turns=2)
+    assert_same_rows(
+        parts.select("part", "text", "loss_spans"),
+        [
+            (0, "<s>[ANSWER]0</s>[ANSWER]1</s>", [(11, 12), (24, 25)]),
+            (1, "[ANSWER]2</s>", [(8, 9)]),
+        ],
+    )
+
+
 def test_odd_logs_and_those_of_a_folder_survive_the_round_trip(spark, small_folder):
     rows = read_table(spark, small_folder, "conversations").collect()
-    rows += [(-1, 3 * i, ("user", "assistant")[i % 2], f"</s> {i}") for i in range(70)]
+    rows += [(-1, 3 * i, ("user", "assistant")[i % 2], f"</s> {i}") for i in range(1100)]
     rows += [(-2, 5, "assistant", "twice")] * 2 + [(-2, None, "assistant", "long " * 100_000)]
     rows += [(-2, 0, None, "no role"), (-2, 1, "assistant", None), (None, 0, "user", "")]
     found = chat_round_trip(with_clashes(frame(spark, rows, TURNS)))
