@@ -34,7 +34,7 @@ _TOLERANCE = 1e-9
 _MAX_STEPS = 200
 
 # The documents of a class are rounded in lanes of about this many, however many share one size.
-_LANE_DOCUMENTS = 4096
+_LANE_DOCUMENTS = 256
 
 
 def plan_mix(docs: DataFrame, weights: Weights, *, max_copies: int = 3) -> DataFrame:
@@ -77,9 +77,11 @@ def _planned(docs: DataFrame, weights: Weights, max_copies: int) -> DataFrame:
     classes = _class_rates(_with_targets(_histograms(sized), weights, max_copies), max_copies)
     rated = lookup(sized, classes, ["source", "size_class"], null_safe=True, probe=sized)
 
-    lane = F.pmod("draw", F.ceil(F.col("documents") / _LANE_DOCUMENTS))
+    # Rounding the running total gives each lane its share; staggered lanes keep that unbiased.
+    lanes = F.ceil(F.col("documents") / _LANE_DOCUMENTS)
+    lane, mean = F.pmod("draw", lanes), F.col("mean_copies")
     place = F.row_number().over(Window.partitionBy("source", "size_class", lane).orderBy("draw"))
-    so_far, before = (F.floor((F.col("place") - n) * F.col("mean_copies") + 0.5) for n in (0, 1))
+    so_far, before = (F.floor((F.col("place") - n) * mean + (lane + 0.5) / lanes) for n in (0, 1))
     return rated.withColumn("place", place).withColumn("copies", (so_far - before).cast("int"))
 
 

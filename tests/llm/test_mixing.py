@@ -52,6 +52,12 @@ def test_rates_are_exponential_in_size_and_meet_the_targets(spread_spark):
     assert_same_rows(plan_mix(docs.repartition(3), weights), plan)
 
 
+def test_a_thin_rate_over_many_equal_sizes_is_not_rounded_away(spark):
+    docs = sized_documents(spark, {"thin": [1] * 50_000, "rest": [50_000]})
+    plan = plan_mix(docs, {"thin": 50, "rest": 99_950}).collect()
+    assert totals(plan, lambda row: row.copies)["thin"] == pytest.approx(50, abs=5)
+
+
 def test_odd_rows_are_mixed_with_all_their_columns(spark):
     long = (4, "word " * 100_000, "a")
     rows = [(1, None, "a"), (2, "", "a"), (None, "x y", "a"), long, long, (5, "", "unweighted")]
