@@ -76,8 +76,8 @@ def trigram_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> D
         )
         return F.array_compact(F.array_distinct(ending))
 
-    listed = docs.select(_document().alias("document"), let(F.lower("text"), held).alias("held"))
-    return listed.select(F.explode("held").alias("trigram"), "document")
+    postings = F.explode(let(F.lower("text"), held))
+    return docs.select(postings.alias("trigram"), _document().alias("document"))
 
 
 def find_secrets(
