@@ -2,7 +2,8 @@
 
 Moderators confirm what is toxic but rarely certify what is not, so no document is used as a clean
 example. The features are the words of a whole text and their beginnings, which carry what is learnt
-over to other forms of a word, and the length of the text.
+over to other forms of a word, and the length of the text. A term weighs more in a short text, but
+no length dilutes it, so that an insult cannot hide at the end of a long one.
 """
 
 from __future__ import annotations
@@ -27,13 +28,22 @@ ship_with_tasks(__name__)
 _WORD = re.compile(r"\w{1,40}")
 _PREFIX_LENGTHS = range(3, 8)
 
-# A term is tried if too many toxic texts hold it at least once, twice or four times, by the sum of
-# three log-likelihood ratios. Repetition tells a rare insult from a word that is there by chance.
+# A term is tried if too many toxic texts hold it at least once, twice or four times, or hold it at
+# least once or twice and as one word in 200, by the sum of five log-likelihood ratios. Repetition
+# and density tell a rare insult from a word that is there by chance.
 _REPETITIONS = (1, 2, 4)
-_MIN_EVIDENCE = 6.0
+_DENSE_REPETITIONS, _DENSE_WORDS = (1, 2), 200
+_MIN_EVIDENCE = 7.0
+
+# A ratio counts only if it multiplies the odds by this much. In a large sample, even the slight
+# excess of an everyday word is significant.
+_MIN_ODDS_RATIO = 4
+
+# In a text that falls short of this many words, padding included, counts are scaled up to them.
+_USUAL_WORDS, _PADDING_WORDS = 300, 50
 
 # A unit of weight on a term costs as much as this share of one missed toxic example.
-_SPARSITY = 0.15
+_SPARSITY = 0.05
 
 
 class Vocabulary:
@@ -48,8 +58,9 @@ class Vocabulary:
         words, heads, head = _words(text), self._heads, _PREFIX_LENGTHS[0]
         found = _term_counts([word for word in words if word[:head] in heads])
         counts = {self.columns[term]: n for term, n in found.items() if term in self.columns}
-        values = [1.0, math.log1p(len(words) / 500), *(math.log2(1 + n) for n in counts.values())]
-        return [0, 1, *counts], values
+        scale = max(1.0, _USUAL_WORDS / (len(words) + _PADDING_WORDS))
+        values = (math.log2(1 + scale * n) for n in counts.values())
+        return [0, 1, *counts], [1.0, math.log1p(len(words) / 500), *values]
 
 
 class ToxicityModel:
@@ -143,24 +154,30 @@ def _telling_terms(sample: DataFrame, n_positive: int, n_unlabelled: int, limit:
     """The terms whose excess among the positives is the hardest to put down to chance."""
 
     def counted_terms(positive: bool, unlabelled: bool, text: bytes) -> list[tuple]:
-        return [(positive, unlabelled, list(_term_counts(_words(text)).items()))]
-
-    def texts_with(role: str, times: int) -> Column:
-        return F.count_if(F.col(role) & (F.col("count") >= times))
+        words = _words(text)
+        return [(positive, unlabelled, len(words), list(_term_counts(words).items()))]
 
-    def excess(times: int) -> Column:
-        seen = texts_with("positive", times) / n_positive
-        usual = (texts_with("unlabelled", times) + 1) / (n_unlabelled + 2)
+    def excess(holds: Column) -> Column:
+        seen = F.count_if(F.col("positive") & holds) / n_positive
+        usual = (F.count_if(F.col("unlabelled") & holds) + 1) / (n_unlabelled + 2)
         absence = F.zeroifnull((1 - seen) * F.log((1 - seen) / (1 - usual)))
-        return F.when(seen > usual, seen * F.log(seen / usual) + absence).otherwise(0.0)
-
-    columns = "positive boolean, unlabelled boolean, terms array<struct<term: string, count: int>>"
-    evidence = n_positive * sum(map(excess, _REPETITIONS))
+        is_marked = seen * (1 - usual) >= _MIN_ODDS_RATIO * usual * (1 - seen)
+        return F.when(is_marked, seen * F.log(seen / usual) + absence).otherwise(0.0)
+
+    count = F.col("count")
+    is_dense = count >= F.col("words") / _DENSE_WORDS
+    uses = [count >= n for n in _REPETITIONS]
+    uses += [is_dense & (count >= n) for n in _DENSE_REPETITIONS]
+    evidence = n_positive * sum(map(excess, uses))
+    columns = (
+        "positive boolean, unlabelled boolean, words int, "
+        "terms array<struct<term: string, count: int>>"
+    )
     telling = (
         flat_map(sample, counted_terms, columns)
-        .select("positive", "unlabelled", F.inline("terms"))
+        .select("positive", "unlabelled", "words", F.inline("terms"))
         .groupBy("term")
-        .agg(F.when(texts_with("positive", 1) > 1, evidence).alias("evidence"))
+        .agg(F.when(F.count_if("positive") > 1, evidence).alias("evidence"))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
     )
     return [row.term for row in telling.orderBy(F.desc("evidence"), "term").take(limit)]

@@ -11,7 +11,7 @@ import pytest
 from coverlake.llm import queries
 from coverlake.llm.corpus import read_table
 from coverlake.llm.pu_learning import Examples, logistic_loss, non_negative_risk, sigmoid_loss
-from coverlake.llm.toxicity import drop_toxic, train_toxicity
+from coverlake.llm.toxicity import Vocabulary, drop_toxic, train_toxicity
 from tests.llm.corpora import CLASHING_NAMES, documents, prose, with_clashes
 from tests.support import assert_same_rows, frame
 
@@ -62,6 +62,12 @@ def test_the_slope_is_the_derivative_of_the_risk(loss, margins):
     assert (np.array(nudged) - risk) * 1e6 == pytest.approx(slope, abs=1e-5)
 
 
+def test_a_term_weighs_more_in_a_short_text_and_is_not_diluted_in_a_long_one():
+    texts = (f"{INSULTS[0]} {'word ' * length}".encode() for length in (5, 100, 1_000, 100_000))
+    short, medium, long, longest = (Vocabulary(INSULTS).features(text)[1][-1] for text in texts)
+    assert short > medium > long == longest == 1
+
+
 def test_new_texts_are_told_apart_without_a_single_clean_label(spark, model):
     generator = random.Random(2)
     rows = [(i, made_up_text(generator, i % 2 == 0)) for i in range(200)]
