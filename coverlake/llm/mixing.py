@@ -7,13 +7,15 @@ carry most of a change, up or down, and as few documents as possible are touched
 
 Spark reduces the corpus to a histogram of sizes per source, of 1,700 classes at the most. The
 dual falls apart by source, so each source takes its Newton steps in the task that holds its
-histogram. Rates are then rounded to whole copies, class by class and document by document.
+histogram. Rates are then rounded to whole copies: each class rounds up the documents with the
+lowest hashes. That cut is found on the hashes alone, so no text is shuffled to be ranked.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from coverlake.functions.measures import count_sum, named
 from coverlake.llm.corpus import or_empty, pack, store, words
 from coverlake.llm.expressions import let, record
-from coverlake.operators.joins import lookup
+from coverlake.operators.joins import Probe, join_on, lookup
 from coverlake.operators.ranking import with_row_number
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -33,8 +35,10 @@ _CLASS_BITS = 7
 _TOLERANCE = 1e-9
 _MAX_STEPS = 200
 
-# The documents of a class are rounded in lanes of about this many, however many share one size.
-_LANE_DOCUMENTS = 256
+# Each round of the search for a class's cut settles this many bits of it.
+_DIGIT_BITS = 8
+
+_CLASS = ["source", "size_class"]
 
 
 def plan_mix(docs: DataFrame, weights: Weights, *, max_copies: int = 3) -> DataFrame:
@@ -54,8 +58,9 @@ def plan_mix(docs: DataFrame, weights: Weights, *, max_copies: int = 3) -> DataF
         Per row ``doc_id``, ``source``, its ``size`` in words, the source's ``source_size`` and
         ``target``, the tilted ``rate``, and ``copies``, which is that rate rounded up or down.
     """
-    columns = ["source", "size", "source_size", "target", "rate", "copies"]
-    return _planned(docs, weights, max_copies).select("doc.doc_id", *columns)
+    sizes = store(_sized(docs).select("doc.doc_id", *_CLASS, "size", "draw"))
+    plan = _with_copies(sizes, _class_plan(sizes, weights, max_copies), sizes)
+    return plan.select("doc_id", "source", "size", "source_size", "target", "rate", "copies")
 
 
 def mix_sources(docs: DataFrame, weights: Weights, *, max_copies: int = 3) -> DataFrame:
@@ -65,24 +70,65 @@ def mix_sources(docs: DataFrame, weights: Weights, *, max_copies: int = 3) -> Da
     """
     copies = F.posexplode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy_index", "zero")
     numbered = F.col("doc").withField("copy_index", F.col("copy_index")).alias("doc")
-    repeated = _planned(docs, weights, max_copies).select("doc", copies)
-    return repeated.select(numbered).select("doc.*")
+    sized = _sized(docs)
+    sizes = store(sized.drop("doc"))
+    plan = _with_copies(sized, _class_plan(sizes, weights, max_copies), sizes)
+    return plan.select("doc", copies).select(numbered).select("doc.*")
 
 
-def _planned(docs: DataFrame, weights: Weights, max_copies: int) -> DataFrame:
+def _class_plan(sizes: DataFrame, weights: Weights, max_copies: int) -> DataFrame:
+    """Per source and size class, its :func:`_class_rates` and its :func:`_cuts`, if it has one."""
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if max_copies < 1 or not values or min(values) < 0:
         raise ValueError("A mix needs weights, none negative, and max_copies of 1 or more.")
-    sized = _sized(docs)
-    classes = _class_rates(_with_targets(_histograms(sized), weights, max_copies), max_copies)
-    rated = lookup(sized, classes, ["source", "size_class"], null_safe=True, probe=sized)
+    classes = _class_rates(_with_targets(_histograms(sizes), weights, max_copies), max_copies)
+    cuts = reduce(DataFrame.union, _cuts(sizes, classes)).hint("merge")
+    return store(join_on(classes.drop("wanted"), cuts, _CLASS, "left", null_safe=True))
+
 
-    # Rounding the running total gives each lane its share; staggered lanes keep that unbiased.
-    lanes = F.ceil(F.col("documents") / _LANE_DOCUMENTS)
-    lane, mean = F.pmod("draw", lanes), F.col("mean_copies")
-    place = F.row_number().over(Window.partitionBy("source", "size_class", lane).orderBy("draw"))
-    so_far, before = (F.floor((F.col("place") - n) * mean + (lane + 0.5) / lanes) for n in (0, 1))
-    return rated.withColumn("place", place).withColumn("copies", (so_far - before).cast("int"))
+def _cuts(sizes: DataFrame, classes: DataFrame) -> Iterator[DataFrame]:
+    """Per class, the draw of the last row to round up, found digit by digit from counts.
+
+    If ``wanted`` is less than ``tied``, the ``cut`` falls among that many repeats of one row, and
+    only so many of them are rounded up.
+    """
+    probe, wanted, tied = Probe(sizes), F.col("wanted"), F.col("tied")
+    settled = (wanted == tied) | (F.col("low") == F.col("cut"))
+    earlier = F.sum(tied).over(Window.partitionBy(*_CLASS).orderBy("low")) - tied
+    every_draw = named(low=F.lit(-(2**63)), cut=F.lit(2**63 - 1))
+    ranges = classes.where(wanted > 0).select(*_CLASS, wanted, *every_draw)
+    for shift in range(64 - _DIGIT_BITS, -1, -_DIGIT_BITS):
+        narrowed = store(
+            lookup(sizes, ranges, _CLASS, "inner", null_safe=True, probe=probe)
+            .where(F.col("draw").between(F.col("low"), F.col("cut")))
+            .groupBy(*_CLASS, wanted, F.shiftright("draw", shift))
+            .agg(*named(tied=F.count("*"), low=F.min("draw"), cut=F.max("draw")))
+            .select(*_CLASS, (wanted - earlier).alias("wanted"), tied, "low", "cut")
+            .where(wanted.between(1, tied))
+        )
+        yield narrowed.where(settled).drop("low")
+        ranges = narrowed.where(~settled).drop("tied")
+        if ranges.isEmpty():
+            return
+
+
+def _with_copies(rows: DataFrame, classes: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each row with the plan of its class and its own number of ``copies``."""
+
+    def rounded(part: DataFrame, up: Column) -> DataFrame:
+        return part.withColumn("copies", (F.floor("rate") + F.when(up, 1).otherwise(0)).cast("int"))
+
+    rated = lookup(rows, classes, _CLASS, null_safe=True, probe=sizes)
+    within_cut, splits_repeats = F.col("draw") <= F.col("cut"), F.col("wanted") < F.col("tied")
+    if classes.where(splits_repeats).isEmpty():
+        return rounded(rated, within_cut)
+
+    # No hash tells repeats apart, so those on a cut are numbered, across tasks, one after another.
+    on_cut = F.col("draw").eqNullSafe(F.col("cut")) & splits_repeats
+    repeats = store(rated.where(on_cut).withColumn("row", F.monotonically_increasing_id()))
+    numbered = with_row_number(repeats, [*_CLASS, "row"], "place")
+    shared = rounded(numbered, F.col("place") % F.col("tied") < F.col("wanted"))
+    return rounded(rated.where(~on_cut), within_cut).unionByName(shared.drop("row", "place"))
 
 
 def _sized(docs: DataFrame) -> DataFrame:
@@ -95,9 +141,7 @@ def _sized(docs: DataFrame) -> DataFrame:
 
 def _histograms(sized: DataFrame) -> DataFrame:
     """One row per source: its ``source_size`` and its size ``classes``, the longest first."""
-    classes = sized.groupBy("source", "size_class").agg(
-        *named(documents=F.count("*"), words=F.sum("size"))
-    )
+    classes = sized.groupBy(*_CLASS).agg(*named(documents=F.count("*"), words=F.sum("size")))
     listed = F.sort_array(F.collect_list(F.struct("size_class", "documents", "words")), asc=False)
     return store(classes.groupBy("source").agg(*named(source_size=F.sum("words"), classes=listed)))
 
@@ -126,7 +170,7 @@ def _with_targets(sources: DataFrame, weights: Weights, max_copies: int) -> Data
 
 
 def _class_rates(sources: DataFrame, max_copies: int) -> DataFrame:
-    """Per source and size class, the tilted ``rate`` and the ``mean_copies`` after rounding."""
+    """Per source and size class, the tilted ``rate`` and the rows ``wanted`` rounded up."""
     rounded = let(_solved_tilt(max_copies), lambda tilt: _rounded_classes(tilt, max_copies))
     solved = store(sources.select("source", "source_size", "target", rounded.alias("classes")))
     return solved.select("source", "source_size", "target", F.inline("classes"))
@@ -182,15 +226,14 @@ def _rounded_classes(tilt: Column, max_copies: int) -> Column:
 
     def add(state: Column, group: Column) -> Column:
         documents, rate = group["documents"], _rate(tilt, group["size_class"], max_copies)
-        wanted = rate + F.zeroifnull(F.try_divide(state["owed"], group["words"]))
-        allowed = F.least(F.greatest(wanted, F.floor(rate)), F.ceil(rate))
-        mean_copies = F.round(allowed * documents) / documents
-        entry = record(
-            size_class=group["size_class"], documents=documents, rate=rate, mean_copies=mean_copies
-        )
-        owed = state["owed"] + (rate - mean_copies) * group["words"]
+        due = rate + F.zeroifnull(F.try_divide(state["owed"], group["words"]))
+        allowed = F.least(F.greatest(due, F.floor(rate)), F.ceil(rate))
+        copies = F.round(allowed * documents).cast("long")
+        rounded_up = copies - F.floor(rate) * documents
+        entry = record(size_class=group["size_class"], rate=rate, wanted=rounded_up)
+        owed = state["owed"] + (rate - copies / documents) * group["words"]
         return record(owed=owed, done=F.array_append(state["done"], entry))
 
-    fields = "size_class: long, documents: long, rate: double, mean_copies: double"
+    fields = "size_class: long, rate: double, wanted: long"
     start = record(owed=F.lit(0.0), done=F.array().cast(f"array<struct<{fields}>>"))
     return F.aggregate("classes", start, add)["done"]

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from coverlake.llm import queries
+from coverlake.llm.corpus import read_table
 from coverlake.llm.mixing import mix_sources, plan_mix
 from tests.llm.corpora import CLASHING_NAMES, documents
 from tests.support import assert_same_rows
@@ -58,6 +59,26 @@ def test_a_thin_rate_over_many_equal_sizes_is_not_rounded_away(spark):
     assert totals(plan, lambda row: row.copies)["thin"] == pytest.approx(50, abs=5)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_cut_among_the_repeats_of_one_row_rounds_up_only_some(spread_spark, doc_id):
+    rows = [*[(doc_id, "same", None)] * 600, *((i, "other", "b") for i in range(10, 410))]
+    docs = documents(spread_spark, rows, "source string")
+    mixed = mix_sources(docs, {None: 737, "b": 263}).collect()
+    assert Counter((row.source, row.copy_index) for row in mixed) == {
+        (None, 0): 600,
+        (None, 1): 137,
+        ("b", 0): 263,
+    }
+
+
+def test_texts_reach_the_mix_without_a_shuffle(spark, medium_folder):
+    docs = read_table(spark, medium_folder, "documents")
+    mixed = mix_sources(docs, (1, 2, 3))
+    assert "Exchange hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+    planned = Counter({row.doc_id: row.copies for row in plan_mix(docs, (1, 2, 3)).collect()})
+    assert Counter(row.doc_id for row in mixed.collect()) == planned
+
+
 def test_odd_rows_are_mixed_with_all_their_columns(spark):
     long = (4, "word " * 100_000, "a")
     rows = [(1, None, "a"), (2, "", "a"), (None, "x y", "a"), long, long, (5, "", "unweighted")]
