@@ -75,17 +75,18 @@ def drop_near_duplicates(
     """Keep exactly one row, with all its columns, of each :func:`near_duplicate_groups` group.
 
     It is the row with the smallest ``doc_id``, null last. Ties go by the hash of the text, and of
-    rows with the same id and text any one stays.
+    rows with the same id and text any one stays. Texts are joined with the keys of the rows that
+    go. They are shuffled, once, only if rows repeat or those keys exceed the broadcast limit.
     """
     grouped = _grouped(docs, shingle_words, max_distance, max_tree_size)
-    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT_KEY))
-    kept_key = F.concat_ws(":", first["doc_id"], first["text_hash"]).alias("key")
-    keepers = store(grouped.groupBy("group").agg(kept_key).select("key"))
-    key = F.concat_ws(":", F.col("doc.doc_id").cast("long"), F.xxhash64(utf8("doc.text")))
-    # The window thins out repeated rows before its shuffle, which the join then reuses.
-    number = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    distinct = pack(docs).withColumn("key", key).withColumn("number", number).where("number = 1")
-    return distinct.join(keepers, "key").select("doc.*")
+    surplus = _surplus(grouped)
+    rows = pack(docs).withColumn("key", _row_key(F.col("doc.doc_id"), F.xxhash64(utf8("doc.text"))))
+    if not surplus.where("count > 1").isEmpty():
+        # The window thins out repeated rows before its shuffle, which the join then reuses.
+        number = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+        rows = rows.withColumn("number", number).where("number = 1")
+    dropped = _by_size(surplus.where("NOT stays").select("key"))
+    return rows.join(dropped, "key", "left_anti").select("doc.*")
 
 
 def close_fingerprints(fingerprints: DataFrame, max_distance: int, max_tree_size: int) -> DataFrame:
@@ -105,8 +106,7 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int, max_tree_size
     forest = store(flat_map(shards, plant, trees))
     # Trees are broadcast while their files are within the session's limit. Beyond it, each one is
     # shuffled to the only task that probes it.
-    forest = F.broadcast(forest) if fits_broadcast(forest) else forest.hint("merge")
-    probed = shards.join(forest, _SHARD).select("members", "nodes", "parents")
+    probed = shards.join(_by_size(forest), _SHARD).select("members", "nodes", "parents")
     return flat_map(probed, search, "fingerprint long, other long")
 
 
@@ -124,6 +124,26 @@ def _grouped(docs: DataFrame, shingle_words: int, distance: int, max_tree_size:
     return store(rooted.withColumn("group", F.coalesce("root", "fingerprint")).drop("root"))
 
 
+def _surplus(grouped: DataFrame) -> DataFrame:
+    """Each ``key`` that has rows to lose, their ``count``, and whether one of them ``stays``."""
+    rank = F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT_KEY)
+    groups = grouped.groupBy("group").agg(F.min(rank).alias("first"), F.count("*").alias("rows"))
+    rivals = lookup(grouped, store(groups.where("rows > 1")), "group", "inner", probe=grouped)
+    key = _row_key(F.col("doc_id"), F.col("text_hash"))
+    counted = rivals.groupBy(key.alias("key"), (rank == F.col("first")).alias("stays")).count()
+    return store(counted.where("count > 1 OR NOT stays"))
+
+
+def _row_key(doc_id: Column, text_hash: Column) -> Column:
+    """``DOCUMENT_KEY`` as one value that is never null."""
+    return F.concat_ws(":", doc_id.cast("long"), text_hash)
+
+
+def _by_size(table: DataFrame) -> DataFrame:
+    """A stored table, to be broadcast if its files are within the session's limit, else merged."""
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
+
+
 def _shards(fingerprints: DataFrame, distance: int, max_size: int) -> DataFrame:
     """The ``members``, two to ``max_size``, of each shard: those with ``bits`` under ``mask``."""
     # Close fingerprints agree on two of these blocks at least.

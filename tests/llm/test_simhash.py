@@ -86,6 +86,14 @@ def test_long_chains_and_stars_contract_to_their_smallest_node(spark):
     assert_same_rows(connected_components(frame(spark, links, "a long, b long")), expected)
 
 
+@pytest.mark.parametrize("session", ["spark", "spread_spark"])
+def test_distinct_rows_are_shuffled_only_beyond_the_broadcast_limit(request, session):
+    rows = [(2, "a b c"), (None, "a b c"), (1, "A B  C"), (None, "other"), (4, None), (3, "")]
+    kept = drop_near_duplicates(documents(request.getfixturevalue(session), rows))
+    assert ("hashpartitioning" in physical_plan(kept, "simple")) == (session == "spread_spark")
+    assert_same_rows(kept.select("doc_id", "text"), [(1, "A B  C"), (None, "other"), (3, "")])
+
+
 def test_odd_rows_are_grouped_and_one_row_of_each_group_stays(spread_spark):
     long = prose(random.Random(4), 30_000)
     rows = [*repetitive_corpus(seed=5), (3001, long), (3000, f"Another {long}"), (None, "no id")]
