@@ -7,7 +7,6 @@ from decimal import Decimal
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
@@ -144,9 +143,15 @@ def test_scratch_space_is_in_the_configured_shared_folder(spark, tmp_path):
     assert first != second
 
 
-def test_a_scope_releases_the_steps_of_its_reports_and_nothing_else(spark, small_folder):
+@pytest.fixture
+def shared(tmp_path, monkeypatch) -> Path:
+    """A checkpoint folder that no other application on this machine writes to."""
+    monkeypatch.setattr("coverlake.sources.storage._scratch_root", lambda _: tmp_path.as_uri())
+    return tmp_path
+
+
+def test_a_scope_releases_the_steps_of_its_reports_and_nothing_else(spark, small_folder, shared):
     kept = materialize(spark.range(3))
-    shared = Path(urlparse(scratch_folder(spark, "unused")).path).parents[1]
     before = set(shared.iterdir())
     for report in (reports.cost_concentration, tables.fact_contracts):
         with scratch_scope():
