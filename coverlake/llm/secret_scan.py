@@ -8,7 +8,7 @@ rule without mandatory trigrams, such as a run of hexadecimal digits, runs on ev
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,12 +27,14 @@ class Rule:
             empty string. Its matches are taken leftmost and without overlap.
         group: the group that is the secret. It must end where the match ends.
         min_length: shorter secrets are dropped, though their match still uses up its text.
+        whole_match: whether the span also takes in what leads up to the secret, such as its name.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -57,6 +59,9 @@ DEFAULT_RULES = (
     Rule("url_password", r"://[^\s/:@]+:([^\s/@\[]+)(?=@)", group=1),
 )
 
+# An audit points at a whole assignment, name included, whereas redaction replaces only its value.
+AUDIT_RULES = tuple(replace(rule, whole_match=rule in BASE_RULES) for rule in DEFAULT_RULES)
+
 
 def trigram_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> DataFrame:
     """The postings ``(trigram, document)`` of the lower-cased texts: all, or those of ``trigrams``.
@@ -161,15 +166,18 @@ def _candidates(docs: DataFrame, queries: dict[int, Query], index: DataFrame | N
 def _matches(text: Column, number: int, rule: Rule) -> Column:
     """The secrets of one rule. Their places follow from the lengths of the matches and the gaps."""
 
-    def secret(value: Column, end: Column) -> Column:
-        start = end - F.length(value)
-        return record(start=start, rule=F.lit(number), end=end, kind=F.lit(rule.kind))
+    def span_length(match: Column, value: Column) -> Column:
+        spanned = match if rule.whole_match else value
+        return F.when(F.length(value) >= rule.min_length, F.length(spanned))
+
+    def secret(length: Column, end: Column) -> Column:
+        return record(start=end - length, rule=F.lit(number), end=end, kind=F.lit(rule.kind))
 
     def placed(matches: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
         ends = running(F.zip_with(gaps, matches, lambda gap, m: F.length(gap) + F.length(m)))
-        found = F.zip_with(extract(rule.group), ends, secret)
-        long_enough = F.filter(found, lambda s: s["end"] - s["start"] >= rule.min_length)
+        found = F.zip_with(F.zip_with(matches, extract(rule.group), span_length), ends, secret)
+        long_enough = F.filter(found, lambda s: s["start"].isNotNull())
         return F.when(F.size(matches) > 0, long_enough).otherwise(F.array())
 
     def extract(group: int) -> Column:

@@ -46,9 +46,12 @@ PATTERNS = st.recursive(
 )
 
 
-def by_plain_matching(text):
+def by_plain_matching(text, whole=()):
+    def start(match, rule):
+        return match.start(0 if rule.kind in whole else rule.group)
+
     found = [
-        (match.start(rule.group), number, match.end(rule.group), rule.kind)
+        (start(match, rule), number, match.end(rule.group), rule.kind)
         for number, rule in enumerate(DEFAULT_RULES)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -106,8 +109,17 @@ def test_no_rows_give_no_rows(spark):
 def test_the_audit_of_a_folder_matches_plain_matching(spark, medium_folder):
     expected = []
     for row in read_table(spark, medium_folder, "documents").collect():
-        found = by_plain_matching(row.text)
+        found = by_plain_matching(row.text, whole=["assign"])
         spans = ",".join(":".join(map(str, secret)) for secret in found)
         counts = [sum(s[0] == kind for s in found) for kind in ("assign", "access", "hex")]
         expected.append((row.doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans))
     assert_same_rows(queries.secret_spans(spark, medium_folder), expected)
+
+
+def test_the_audit_spans_an_assignment_from_its_name_on(spark, tmp_path):
+    # Made-up credentials. The first is too short, although its whole match is long enough.
+    text = f"\U0001f600 passwd=abcde Token: '{HEX}' db://me:made-up@host"
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    base = "assign:15:47,hex:23:47"
+    expected = (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},url_password:57:64")
+    assert_same_rows(queries.secret_spans(spark, str(tmp_path)), [expected])
