@@ -20,6 +20,8 @@ from coverlake.functions.measures import MONEY_TOTAL, count_sum, money_sum, name
 from coverlake.functions.quoting import quoted
 from coverlake.jobs.quarantine import SortedLines, line_audit, sort_lines
 from coverlake.jobs.results import store_result
+from coverlake.operators.dedup import count_copies
+from coverlake.operators.joins import fits_broadcast
 from coverlake.operators.profiling import profile_text_columns, with_inferred_types
 from coverlake.operators.summaries import labelled, literal_rows, stack
 from coverlake.plans.entities import CLAIMS, ENTITIES, STANDARD_CONVENTIONS, Conventions, Entity
@@ -34,6 +36,7 @@ from coverlake.plans.stored_gold import GoldPortfolio
 from coverlake.session import run_together
 from coverlake.sources.csv_files import extract_layout, require_closed_quotes
 from coverlake.sources.layer import FILE_GROUP, Layer, new_version
+from coverlake.sources.sizing import bulk_settings
 from coverlake.sources.storage import join_path, scratch_folder, scratch_scope
 
 logger = logging.getLogger(__name__)
@@ -188,12 +191,14 @@ class Lakehouse:
         counters = {entity.silver_table: Observation() for entity in ENTITIES}
 
         def cleaned(entity: Entity) -> DataFrame:
-            raw = self.bronze.table(entity.raw_table)
-            return _counted_silver(entity, raw, self.conventions, counters[entity.silver_table])
-
-        with _stage("silver"):
-            tables = run_together(self.spark, cleaned, ENTITIES)
-            self.silver.replace(dict(zip(SILVER_TABLES, tables)))
+            raw, counter = extracts[entity.raw_table], counters[entity.silver_table]
+            return _counted_silver(entity, raw, self.conventions, counter, self.silver)
+
+        with _stage("silver"), scratch_scope():
+            extracts = self.bronze.tables(BRONZE_TABLES)
+            with bulk_settings(*extracts.values()):
+                tables = run_together(self.spark, cleaned, ENTITIES)
+                self.silver.replace(dict(zip(SILVER_TABLES, tables)))
         return self._audit(
             counters,
             "rows_in bigint, rows_out bigint, null_values bigint, unreadable_values bigint",
@@ -209,9 +214,14 @@ class Lakehouse:
             null key, and a fact's ``total_amount``.
         """
         counters = {name: Observation() for name in GOLD_TABLES}
+
+        def store(name: str, rows: DataFrame) -> DataFrame:
+            return write(name, _counted_gold(name, rows, counters[name], self.gold))
+
         with _stage("gold"), scratch_scope(), self.gold.replacement() as write:
-            model = GoldModel(self.portfolio(as_of, calendar))
-            model.tables(lambda name, rows: write(name, _counted_gold(name, rows, counters[name])))
+            portfolio = self.portfolio(as_of, calendar)
+            with bulk_settings(*map(portfolio.scan, ENTITIES)):
+                GoldModel(portfolio).tables(store)
         return self._audit(
             counters, f"row_count bigint, unresolved_rows bigint, total_amount {MONEY_TOTAL}"
         )
@@ -318,31 +328,35 @@ def _stage(name: str) -> Iterator[None]:
         raise StageError(name) from error
 
 
-def _filed_by_date(claims: DataFrame, day: Column) -> DataFrame:
+def _filed_by_date(claims: DataFrame, day: Column, layer: Layer) -> DataFrame:
     """Claims laid out in sorted files of one quarter each, so that a report skips the other files.
 
-    Spark sizes the files, splitting a large quarter. Stray dates share the files of the nearest
+    Each task files the claims that it already holds. They are shuffled by quarter only if they are
+    few, or if a table format lays out the files. Stray dates share the files of the nearest
     quarter of ``_FILED_DAYS``, lest each mistyped year make a file of its own.
     """
     clipped = F.least(F.greatest(day, F.lit(_FILED_DAYS.start)), F.lit(_FILED_DAYS.end))
     grouped = claims.withColumn(FILE_GROUP, F.year(clipped) * 10 + F.quarter(clipped))
-    return grouped.hint("rebalance", FILE_GROUP).sortWithinPartitions(FILE_GROUP, day)
+    if layer.table_format or fits_broadcast(claims):
+        grouped = grouped.hint("rebalance", FILE_GROUP)
+    return grouped.sortWithinPartitions(FILE_GROUP, day)
 
 
 def _counted_silver(
-    entity: Entity, raw: DataFrame, conventions: Conventions, counter: Observation
+    entity: Entity, raw: DataFrame, conventions: Conventions, counter: Observation, layer: Layer
 ) -> DataFrame:
     """The silver table of an extract, with its audit taken in the same pass."""
     columns = [quoted(column) for column in raw.columns]
     null_cells = F.expr(" + ".join(f"int({column} IS NULL)" for column in columns))
-    distinct = raw.groupBy(*columns).agg(*named(_copies=F.count("*"), _raw_nulls=null_cells))
+    distinct = count_copies(raw, "_copies", entity.columns).withColumn("_raw_nulls", null_cells)
     extras = [quoted(column) for column in raw.columns if column not in entity.columns]
     cleaned = entity.clean(distinct, conventions)
     if conventions.merge_cleaned_copies:
         merged = named(_copies=F.sum("_copies"), _raw_nulls=F.min("_raw_nulls"))
         cleaned = cleaned.groupBy(*columns).agg(*merged)
     if entity == CLAIMS:
-        cleaned, extras = _filed_by_date(cleaned, F.col("data_evento")), [*extras, FILE_GROUP]
+        cleaned = _filed_by_date(cleaned, F.col("data_evento"), layer)
+        extras.append(FILE_GROUP)
     return (
         cleaned.withColumn("_nulls", null_cells)
         .observe(
@@ -358,11 +372,11 @@ def _counted_silver(
     )
 
 
-def _counted_gold(name: str, table: DataFrame, counter: Observation) -> DataFrame:
+def _counted_gold(name: str, table: DataFrame, counter: Observation, layer: Layer) -> DataFrame:
     keys = [column for column in table.columns if column.startswith("sk_")]
     amount = CONTROL_AMOUNTS.get(name)
     if "sk_data_evento" in keys:
-        table = _filed_by_date(table, date_of_key("sk_data_evento"))
+        table = _filed_by_date(table, date_of_key("sk_data_evento"), layer)
     return table.observe(
         counter,
         *named(

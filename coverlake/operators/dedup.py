@@ -1,12 +1,20 @@
-"""Choosing one row per key."""
+"""Choosing one row per key, or per set of exact copies."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coverlake.functions.quoting import quoted
+from coverlake.operators.joins import fits_broadcast
+from coverlake.sources.sizing import bulk_settings
+from coverlake.sources.storage import materialize
+
+# A fingerprint names one of the sieve's 2^20 words, and in its low bits three places in that word.
+_WORD_BITS, _PLACE_BITS = 20, 18
+
 
 def first_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """For each non-null ``key``, the row that sorts first by ``order``, with nulls last.
@@ -21,3 +29,41 @@ def first_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
         .where("_position = 1")
         .drop("_position")
     )
+
+
+def count_copies(df: DataFrame, name: str, hashed: Sequence[str]) -> DataFrame:
+    """Each distinct row, null equalling null, with how often it occurs in the column ``name``.
+
+    Of a large input, only short fingerprints are shuffled at first. Those that repeat are marked in
+    a sieve, a Bloom filter of bounded size. A row that the sieve does not hold has no copy and
+    stays where it is; the others are compared in full. A crowded sieve therefore costs a larger
+    shuffle, but never changes the result. ``df`` must give the same rows each time it is read.
+
+    Args:
+        hashed: the columns of the fingerprint. Any will do that tell most rows apart.
+    """
+    columns = [quoted(column) for column in df.columns]
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*columns).agg(F.count("*").alias(name))
+
+    if fits_broadcast(df):
+        return counted(df)
+
+    fingerprint = F.shiftrightunsigned(F.xxhash64(*hashed), 64 - _WORD_BITS - _PLACE_BITS)
+    marked = df.withColumn("_fingerprint", fingerprint)
+    word, places = F.shiftright("_fingerprint", _PLACE_BITS), _places("_fingerprint")
+    may_repeat = F.col("_places").bitwiseAND(places).eqNullSafe(places)
+    with bulk_settings(df):
+        repeated = marked.groupBy("_fingerprint").count().where("count > 1")
+        sieve = repeated.groupBy(word.alias("_word")).agg(F.bit_or(places).alias("_places"))
+        sifted = marked.join(F.broadcast(materialize(sieve)), word == F.col("_word"), "left")
+        compared = materialize(counted(sifted.where(may_repeat)))
+    single = sifted.where(~may_repeat).select(*columns, F.lit(1).cast("bigint").alias(name))
+    return single.union(compared)
+
+
+def _places(fingerprint: str) -> Column:
+    shifts = range(0, _PLACE_BITS, 6)
+    bits = (f"shiftleft(1L, int(shiftright({fingerprint}, {shift}) & 63))" for shift in shifts)
+    return F.expr(" | ".join(bits))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from coverlake.sources.sizing import input_bytes
 from coverlake.sources.storage import materialize, materialize_in_buckets
 
 # Hot keys are recognised in a sample of this share of the rows, from this many sightings on. The
@@ -103,9 +104,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     The size of the files is a fact, whereas Spark's estimate for a derived table is a guess.
     """
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
-    return size <= settings.autoBroadcastJoinThreshold()
+    return input_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
 def _fingerprint(keys: Sequence[StructField]) -> Column:

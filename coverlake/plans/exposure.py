@@ -89,7 +89,8 @@ def term_months(
 
     Members are never paired with months. Each adds one life in the month of enrolment and takes it
     away in the month after cancellation, so even millions of members come down to one list of net
-    changes per contract. Spark skips the members or the claims if their columns go unused.
+    changes per contract. The claims join a term before it is expanded as well, so its months are
+    never shuffled. Spark skips the members or the claims if their columns go unused.
 
     Args:
         claims: as from :func:`monthly_claims`.
@@ -97,11 +98,13 @@ def term_months(
     """
     terms = with_term_months(contracts, within).join(_life_changes(members), "contrato_id", "left")
     lives = F.expr("aggregate(changes, 0L, (n, step) -> n + if(step.month <= month, step.net, 0))")
+    entries = F.collect_list(F.struct("month", F.struct("claim_cost", "events")))
+    care = claims.groupBy("contrato_id").agg(F.map_from_entries(entries).alias("care"))
+    claimed = F.try_element_at("care", "month")
     return (
-        expand_months(terms)
-        .withColumn("lives", lives)
-        .drop("changes")
-        .join(claims, ["contrato_id", "month"], "left")
+        expand_months(terms.join(care, "contrato_id", "left"))
+        .withColumns({"lives": lives, "claim_cost": claimed.claim_cost, "events": claimed.events})
+        .drop("changes", "care")
         .withColumns({name: F.zeroifnull(name) for name in ("lives", "claim_cost", "events")})
     )
 

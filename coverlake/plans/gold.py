@@ -186,7 +186,9 @@ class GoldModel:
 
     @cached_property
     def _members(self) -> DataFrame:
-        return self._with_key(self.portfolio.members, "beneficiario_id", "sk_beneficiario")
+        registry = self.portfolio.registry(MEMBERS)
+        numbered = self._with_key(registry, "beneficiario_id", "sk_beneficiario")
+        return self.portfolio.with_member_status(numbered)
 
     @cached_property
     def _companies(self) -> DataFrame:
