@@ -82,15 +82,22 @@ def sql_over_gold(
 
 
 def result_csv_roundtrip(
-    spark: SparkSession, source: Source, export_folder: str | None = None
+    spark: SparkSession,
+    source: Source,
+    export_folder: str | None = None,
+    compression: str | None = "gzip",
 ) -> DataFrame:
     """Export the wide claims as CSV, and summarise each company name from the exported files.
 
     Branches that share a name take the sector and size of the one with the lowest key.
+
+    Args:
+        compression: the codec of the files; ``None`` for plain text. Every claim repeats the
+            attributes of its member, company and plan, so plain text is many times as large.
     """
     claims = GoldModel(open_portfolio(spark, source)).claims_wide()
     folder = export_folder or scratch_folder(spark, "export")
-    write_csv(claims, folder)
+    write_csv(claims, folder, compression)
     per_company = (
         read_csv(spark, folder, claims.schema)
         .dropna(subset="empresa_nome")

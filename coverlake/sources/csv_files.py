@@ -44,6 +44,8 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     # A file with line breaks inside values cannot be split, so readers need many small files.
     "maxRecordsPerFile": "1000000",
+    # For gzip, whose higher levels cost much time and save little more.
+    "zlib.compress.level": "BEST_SPEED",
 }
 
 # One field and its comma, directly after the one before: quoted, or not starting with a quote.
@@ -57,9 +59,13 @@ def text_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(column, StringType()) for column in columns])
 
 
-def write_csv(df: DataFrame, folder: str) -> None:
-    """Write a new CSV folder. An existing one is never overwritten."""
-    df.write.options(**WRITE_OPTIONS).mode("errorifexists").csv(folder)
+def write_csv(df: DataFrame, folder: str, compression: str | None = None) -> None:
+    """Write a new CSV folder. An existing one is never overwritten.
+
+    Args:
+        compression: a codec such as ``gzip``, which readers recognise by the names of the files.
+    """
+    df.write.options(**WRITE_OPTIONS).mode("errorifexists").csv(folder, compression=compression)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
