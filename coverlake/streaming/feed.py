@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -14,11 +13,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from coverlake.functions.dates import month_index
 from coverlake.functions.measures import MONEY_TOTAL, named
 from coverlake.plans.entities import CLAIMS, STANDARD_CONVENTIONS, Conventions
+from coverlake.session import default_settings
 from coverlake.sources.csv_files import READ_OPTIONS, refuse_swallowed_records, text_schema
 
-# The streams remember every distinct row that they have seen, which would outgrow the heap.
-_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STORE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    # The streams remember every distinct row that they have seen, which would outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": _STORE_ON_DISK,
+    # Counting the rows in the state, for a progress figure, takes a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -50,10 +54,7 @@ class ClaimFeed:
         session's settings as it starts, so the choice is needed for that moment only.
         """
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
-        with ExitStack() as restore:
-            if self.spark.conf.get(_STORE_SETTING, None) is None:
-                self.spark.conf.set(_STORE_SETTING, _STORE_ON_DISK)
-                restore.callback(self.spark.conf.unset, _STORE_SETTING)
+        with default_settings(self.spark, _STATE_SETTINGS):
             return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
     def claims(self) -> DataFrame:

@@ -179,3 +179,13 @@ def test_a_crash_between_write_and_commit_counts_nothing_twice(spark, inbox, one
     inbox.deliver([claim(1, "10"), claim(2, "0,50")])
     run(table)
     assert_same_rows(table.read(), [(2, "2025-01", Decimal("10.50"), 2)])
+
+
+def test_a_new_claim_is_looked_up_in_the_state_only_once(spark, inbox, one_company):
+    table = streaming.monthly_claims_table(spark, inbox.table)
+    inbox.deliver([claim(number, "1") for number in range(1000)])
+    query = streaming.start_monthly_claims(inbox.feed, one_company, table, inbox.checkpoint)
+    query.awaitTermination()
+    (seen,) = (step for step in query.lastProgress.stateOperators if step.operatorName == "dedupe")
+    assert seen.customMetrics["rocksdbGetCount"] == 1000
+    assert_same_rows(table.read(), [(2, "2025-01", 1000, 1000)])
