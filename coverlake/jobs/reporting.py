@@ -16,6 +16,7 @@ from coverlake.operators.summaries import labelled, stack
 from coverlake.plans.portfolio import DEFAULT_AS_OF, Source
 from coverlake.session import run_together
 from coverlake.sources.layer import Layer
+from coverlake.sources.sizing import bulk_settings
 from coverlake.sources.storage import join_path, scratch_scope
 
 Report = Callable[[SparkSession, Source], DataFrame]
@@ -71,7 +72,7 @@ def publish_reports(
     spark, gold = lakehouse.spark, lakehouse.gold_portfolio(as_of)
     namespace = f"{lakehouse.gold.namespace.rpartition('.')[2]}_reports"
     results = Layer(spark, namespace, location or join_path(lakehouse.root, "reports"))
-    with scratch_scope(), results.replacement() as write:
+    with scratch_scope(), bulk_settings(*gold.tables.values()), results.replacement() as write:
         run_together(spark, lambda name: write(name, chosen[name](spark, gold)), chosen)
     return results
 

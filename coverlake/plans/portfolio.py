@@ -28,7 +28,7 @@ from coverlake.plans.entities import (
     Entity,
 )
 from coverlake.sources.csv_files import text_schema
-from coverlake.sources.storage import join_path, materialize
+from coverlake.sources.storage import SharedSteps, join_path, materialize
 
 DEFAULT_AS_OF = date(2025, 6, 30)
 DEFAULT_CALENDAR = Period(date(2021, 1, 1), date(2027, 12, 31))
@@ -46,6 +46,7 @@ class Portfolio(ABC):
     Attributes:
         as_of: "today" for ages, tenures and trailing periods. The clock is never consulted.
         calendar: the days of the date dimension.
+        steps: what several reports on this portfolio have in common.
     """
 
     def __init__(
@@ -55,6 +56,7 @@ class Portfolio(ABC):
         self.as_of = as_of
         self.calendar = calendar
         self.conventions = conventions
+        self.steps = SharedSteps()
         self._probes: dict[Entity, Probe] = {}
 
     @abstractmethod

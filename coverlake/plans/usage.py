@@ -14,6 +14,7 @@ from coverlake.plans.entities import MEMBERS
 from coverlake.plans.gold import COMPANY_ATTRIBUTES, MEMBER_ATTRIBUTES, PLAN_ATTRIBUTES
 from coverlake.plans.portfolio import Portfolio
 from coverlake.plans.stored_gold import GoldPortfolio
+from coverlake.sources.storage import materialize
 
 # The labels of high-cost claimants and of all other members, and the customary size of the first.
 HIGH_COST, OTHERS = "HCC", "Demais"
@@ -26,7 +27,8 @@ def member_usage(portfolio: Portfolio, *attributes: str) -> DataFrame:
 
     ``cost`` adds up the amounts, ``claims`` counts them and ``ticket`` is their mean. ``rows``,
     ``avoidable_er``, ``admissions``, ``urgent``, ``elective`` and ``diagnostic`` count claims with
-    or without an amount. Spark computes only the measures that a caller goes on to use.
+    or without an amount. Spark computes only the measures that a caller goes on to use, except on
+    stored gold, where all of them are summed once for all reports.
     """
     usage = _usage(portfolio.claims, "beneficiario_id")
     return with_member_attributes(portfolio, usage, *attributes)
@@ -35,7 +37,7 @@ def member_usage(portfolio: Portfolio, *attributes: str) -> DataFrame:
 @member_usage.register
 def _stored_usage(portfolio: GoldPortfolio, *attributes: str) -> DataFrame:
     keys = ("sk_beneficiario", "sk_empresa", "sk_plano")
-    usage = _usage(portfolio.care, *keys)
+    usage = portfolio.steps.get("usage", lambda: materialize(_usage(portfolio.care, *keys)))
     rows = usage.join(portfolio.with_member_status(portfolio.tables["dim_beneficiario"]), keys[0])
     for dimension, offered in (("dim_empresa", COMPANY_ATTRIBUTES), ("dim_plano", PLAN_ATTRIBUTES)):
         if set(attributes) & set(offered):

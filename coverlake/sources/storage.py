@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -46,6 +47,22 @@ def scratch_scope() -> Iterator[None]:
             file_system.cancelDeleteOnExit(path)
 
 
+class SharedSteps:
+    """Frames that may read scratch folders. Each is built once per :func:`scratch_scope`."""
+
+    def __init__(self) -> None:
+        self._built: dict[str, tuple[object, DataFrame]] = {}
+        self._lock = threading.RLock()
+
+    def get(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The named frame. One from another scope is built anew, as its files may be gone."""
+        scope = _scoped_folders.get()
+        with self._lock:
+            if name not in self._built or self._built[name][0] is not scope:
+                self._built[name] = scope, build()
+            return self._built[name][1]
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused location, in a folder made for it inside the session's shared checkpoint folder.
 

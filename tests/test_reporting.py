@@ -11,6 +11,7 @@ from coverlake import Lakehouse, reports, scratch_scope
 from coverlake.definitions import definition
 from coverlake.jobs.reporting import GOLD_REPORTS, control_totals, publish_reports
 from coverlake.plans.entities import CLAIMS, COMPANIES, CONTRACTS, MEMBERS
+from coverlake.plans.usage import member_usage
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -61,6 +62,16 @@ def test_a_portfolio_outlives_the_scopes_of_its_reports(gold_only):
             assert reports.expiring_contracts(gold_only.spark, gold).count() > 0
 
 
+def test_reports_in_one_scope_share_the_sums_per_member(gold_only):
+    gold = gold_only.gold_portfolio()
+    for _ in range(2):
+        with scratch_scope():
+            first, second = member_usage(gold), member_usage(gold, "idade")
+            assert set(first.inputFiles()) == set(second.inputFiles())
+            assert not any("fct_utilizacao" in file for file in second.inputFiles())
+            assert second.count() > 0
+
+
 def test_a_report_that_gold_cannot_answer_is_refused(gold_only):
     with pytest.raises(TypeError, match="silver_"):
         reports.exposure_adjusted_usage(gold_only.spark, gold_only.gold_portfolio())
