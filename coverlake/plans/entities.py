@@ -18,6 +18,8 @@ from coverlake.functions.cleaning import (
     clean_sex,
     clean_state,
 )
+from coverlake.operators.dedup import count_copies
+from coverlake.operators.joins import fits_broadcast
 
 
 @dataclass(frozen=True)
@@ -79,8 +81,13 @@ class Entity:
     def silver(self, raw: DataFrame, conventions: Conventions = STANDARD_CONVENTIONS) -> DataFrame:
         """Drop exact copies, then clean. By default, rows that only cleaning makes equal stay."""
         if conventions.merge_cleaned_copies:
-            return self.clean(raw, conventions).dropDuplicates()
-        return self.clean(raw.dropDuplicates(), conventions)
+            return self._distinct(self.clean(raw, conventions))
+        return self.clean(self._distinct(raw), conventions)
+
+    def _distinct(self, rows: DataFrame) -> DataFrame:
+        if rows.isStreaming or fits_broadcast(rows):
+            return rows.dropDuplicates()
+        return count_copies(rows, "_copies", self.columns).drop("_copies")
 
 
 CLAIMS = Entity(

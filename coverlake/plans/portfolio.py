@@ -37,7 +37,7 @@ EVENT_LABELS = ("tipo_evento", "especialidade")
 
 
 class Portfolio(ABC):
-    """What every report reads. All its tables are lazy plans.
+    """What every report reads. No table is computed before it is asked for.
 
     ``claims`` holds every silver claim. The registries (``members``, ``contracts``, ``companies``,
     ``brokers``, ``plans``) hold exactly one row per id, so joining them never multiplies rows.
@@ -75,10 +75,11 @@ class Portfolio(ABC):
         """The distinct pairs of event type and specialty among the claims."""
         return self.scan(CLAIMS).select(*EVENT_LABELS).distinct()
 
-    @cached_property
+    @property
     def claims(self) -> DataFrame:
         """Silver claims with their event group and avoidable-visit flag."""
-        return with_event_classes(self.silver(CLAIMS).select(*CLAIMS.columns))
+        silver = self.silver(CLAIMS)
+        return self.steps.get("claims", lambda: with_event_classes(silver.select(*CLAIMS.columns)))
 
     @property
     def care(self) -> DataFrame:
@@ -173,7 +174,6 @@ class RawPortfolio(Portfolio):
     ) -> None:
         super().__init__(spark, as_of, calendar, conventions)
         self._extracts = extracts
-        self._silver: dict[Entity, DataFrame] = {}
         self._scans: dict[Entity, DataFrame] = {}
 
     def raw(self, entity: Entity, extra_columns: bool = True) -> DataFrame:
@@ -187,9 +187,9 @@ class RawPortfolio(Portfolio):
         return reader.parquet(parquet_extract(self._extracts, entity))
 
     def silver(self, entity: Entity) -> DataFrame:
-        if entity not in self._silver:
-            self._silver[entity] = entity.silver(self.raw(entity), self.conventions)
-        return self._silver[entity]
+        return self.steps.get(
+            entity.silver_table, lambda: entity.silver(self.raw(entity), self.conventions)
+        )
 
     def scan(self, entity: Entity) -> DataFrame:
         if entity not in self._scans:
