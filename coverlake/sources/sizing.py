@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 
 from coverlake.session import default_settings
 
+# Rows take ten times their stored size or more once they are sorted or hashed.
+_TASK_BYTES = 32 << 20
+
 
 def input_bytes(df: DataFrame) -> int:
     """The size of everything that ``df`` is read from. An unknown size counts as the greatest."""
@@ -19,5 +22,14 @@ def bulk_settings(*inputs: DataFrame) -> AbstractContextManager[None]:
     """Settings for a block that works through ``inputs``. Those that the user has chosen stay."""
     settings = {
         "spark.sql.parquet.compression.codec": "zstd",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_TASK_BYTES),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(_partitions(*inputs)),
     }
     return default_settings(inputs[0].sparkSession, settings)
+
+
+def _partitions(*inputs: DataFrame) -> int:
+    """Shuffle partitions in proportion to the inputs, which take twice their size in a shuffle."""
+    settings = inputs[0].sparkSession._jsparkSession.sessionState().conf()
+    known = (size for size in map(input_bytes, inputs) if size < settings.defaultSizeInBytes())
+    return max(settings.numShufflePartitions(), 2 * sum(known) // _TASK_BYTES)

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrameWriter
 from coverlake import Lakehouse
 from coverlake.plans.entities import CLAIMS, MEMBERS
 from coverlake.plans.portfolio import parquet_extract
+from coverlake.sources import sizing
 from tests.support import physical_plan, raw_rows, text_table, write_extracts
 
-ROWS = 3000
+ROWS, TASK_BYTES = 3000, 6000
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +35,7 @@ def refresh(spark, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "parquet", recorded)
+        patch.setattr(sizing, "_TASK_BYTES", TASK_BYTES)
         lakehouse.ingest_parquet(folder)
         lakehouse.rebuild()
     return lakehouse, plans
@@ -47,3 +49,11 @@ def test_whole_claims_are_shuffled_only_to_meet_their_members(refresh):
     assert fact.count() == ROWS
     assert all(file.endswith(".zstd.parquet") for file in fact.inputFiles())
     assert lakehouse.spark.conf.get("spark.sql.parquet.compression.codec", None) is None
+
+
+def test_the_tasks_of_gold_follow_the_size_of_silver(refresh):
+    lakehouse, _ = refresh
+    usual = int(lakehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = sum(map(sizing.input_bytes, lakehouse.silver.tables().values()))
+    tasks = len(lakehouse.gold.table("fct_utilizacao").inputFiles())
+    assert tasks == 2 * stored // TASK_BYTES > usual
