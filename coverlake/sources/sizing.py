@@ -22,6 +22,7 @@ def bulk_settings(*inputs: DataFrame) -> AbstractContextManager[None]:
     """Settings for a block that works through ``inputs``. Those that the user has chosen stay."""
     settings = {
         "spark.sql.parquet.compression.codec": "zstd",
+        "spark.sql.files.maxPartitionBytes": str(_TASK_BYTES),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_TASK_BYTES),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(_partitions(*inputs)),
     }

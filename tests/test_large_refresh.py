@@ -57,3 +57,11 @@ def test_the_tasks_of_gold_follow_the_size_of_silver(refresh):
     stored = sum(map(sizing.input_bytes, lakehouse.silver.tables().values()))
     tasks = len(lakehouse.gold.table("fct_utilizacao").inputFiles())
     assert tasks == 2 * stored // TASK_BYTES > usual
+
+
+def test_a_task_of_silver_takes_a_bounded_piece_of_an_extract(refresh):
+    lakehouse, _ = refresh
+    files = lakehouse.silver.table("silver_utilizacao").inputFiles()
+    sizes = [pq.read_metadata(file).num_rows for file in files]
+    assert sum(sizes) == ROWS and max(sizes) <= ROWS / 3
+    assert lakehouse.spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
